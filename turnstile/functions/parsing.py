@@ -72,32 +72,14 @@ def parse_month(col: Column) -> Column:
     return F.when(as_number != "", as_number.cast("int")).otherwise(F.try_element_at(names, key))
 
 
-def is_leap_year(year: Column) -> Column:
-    return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Number of days of a month in the proleptic Gregorian calendar."""
-    return (
-        F.when(month == 2, F.when(is_leap_year(year), 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
-def is_real_date(year: Column, month: Column, day: Column) -> Column:
-    """True when year (1-9999), month and day name a real calendar date; NULL-safe (NULL -> false)."""
-    ok = (
-        year.between(1, 9999)
-        & month.between(1, 12)
-        & day.between(1, days_in_month(year, month))
-    )
-    return F.coalesce(ok, F.lit(False))
-
-
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """Date from integer parts, NULL when they name no real date (never throws)."""
-    return F.when(is_real_date(year, month, day), F.make_date(year, month, day))
+    """Date from integer parts, NULL when they name no real date (never throws).
+
+    try_make_timestamp_ntz rejects impossible dates such as June 31 or
+    February 29 of a common year; years before 1 are rejected too.
+    """
+    made = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(year >= 1, made.cast("date"))
 
 
 def parse_timestamp(col: Column) -> Column:
