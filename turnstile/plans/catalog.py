@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import dashboard_jobs as d
+from turnstile.plans import feed_jobs as fj
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,3 +23,12 @@ JOBS: dict[str, Job] = {
         "weekday_profile", "month_profile", "month_profile_in_season", "media_detail", "trends_detail",
     )
 }
+JOBS.update({
+    name: getattr(fj, name)
+    for name in (
+        "load_games", "load_media", "load_search_trends", "quarantine_games", "quarantine_articles",
+        "quarantine_trends", "load_quality_report", "late_game_deliveries", "late_articles",
+        "duplicate_deliveries_report", "duplicate_articles_report", "corrections_audit",
+        "upsert_games", "upsert_articles", "export_clean_games",
+    )
+})

@@ -16,8 +16,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared relations, each defined over the raw tables or the ones before it.
 SHARED_RELATIONS = (
+    "game_parts", "media_parts", "trend_parts",
     "clean_games", "clean_media", "clean_trends", "eligible_games", "standard_selection",
-    "current_games", "team_headline_matches",
+    "current_games", "current_eligible_games", "team_headline_matches",
 )
 
 

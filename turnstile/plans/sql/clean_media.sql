@@ -1,15 +1,5 @@
--- Clean articles: a valid publication time (offset ignored), one mention each.
+-- Clean articles: a valid publication time, one mention each.
 SELECT id, published_at, title, media_name, url, 1 AS mentions,
        CAST(date_trunc('month', published_at) AS DATE) AS month, fetched_at
-FROM (
-    SELECT *,
-        CASE WHEN regexp_full_match(publish_date, '\s*[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\s*')
-                  AND NOT starts_with(trim(publish_date), '0000')
-             THEN TRY_CAST(
-                regexp_extract(publish_date, '^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) || ' ' ||
-                coalesce(NULLIF(regexp_extract(publish_date, '[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)', 1), ''), '00:00:00')
-                AS TIMESTAMP)
-        END AS published_at
-    FROM media_articles
-)
+FROM media_parts
 WHERE published_at IS NOT NULL
