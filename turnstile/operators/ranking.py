@@ -33,3 +33,31 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return ranked.withColumn(
         rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + pos + 1).cast("int")
     ).drop("_part", "_off", "_rid")
+
+
+def sequence_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
+                           seq_col: str = "seq") -> DataFrame:
+    """Append `seq_col` = 1, 2, ... numbering the rows of each group in `order` (a total order).
+
+    A window partitioned by the group would sort a hot group inside one task.
+    Instead the whole table is range-partitioned and sorted by (group, order),
+    which splits a hot group across many tasks. Each row's id encodes its
+    partition and position; the first id and row count of every
+    (partition, group) pair (at most partitions + groups pairs) give how many
+    rows of the group precede each partition, and the sequence number is that
+    count plus the row's place inside its partition.
+    """
+    keys = [F.col(c) for c in group_cols]
+    sorted_df = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+                 .withColumn("_rid", F.monotonically_increasing_id()))
+    sorted_df = sorted_df.checkpoint(eager=True)
+    part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
+    pieces = (sorted_df.groupBy(part.alias("_part"), *keys)
+              .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    # The window runs over (partition, group) pieces, one row each, not over input rows.
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_part", *group_cols, "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    out = sorted_df.withColumn("_part", part).join(pieces, ["_part", *group_cols])
+    return out.withColumn(seq_col, F.col("_before") + F.col("_rid") - F.col("_first") + 1) \
+        .drop("_part", "_rid", "_first", "_before")

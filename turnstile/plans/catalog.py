@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans import dashboard_jobs as d
+from turnstile.plans import analysis_jobs as aj
 from turnstile.plans import feed_jobs as fj
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,3 +33,20 @@ JOBS.update({
         "upsert_games", "upsert_articles", "export_clean_games",
     )
 })
+JOBS.update({
+    name: getattr(aj, name)
+    for name in (
+        "weekday_by_game_type", "season_calendar", "attendance_by_year_and_type",
+        "attendance_rollup", "team_home_away_summary", "arena_ranking",
+        "state_city_breakdown", "team_year_ranking", "yearly_change",
+        "monthly_change", "deseasonalized_monthly_attendance", "team_month_matrix",
+        "team_attendance_share", "attendance_percentiles", "approx_attendance_quantiles",
+        "head_to_head", "attendance_outliers", "team_rolling_attendance",
+        "team_attendance_trend", "team_matchup_components", "team_search_vs_attendance",
+        "outlet_ranking", "outlet_monthly_top", "daily_article_counts",
+        "monthly_mentions", "approx_distinct_articles_per_outlet", "approx_distinct_titles_per_month",
+        "approx_top_outlets", "team_media_mentions", "team_coverage_vs_attendance",
+        "term_monthly_interest", "term_peak_month", "series_summary",
+        "search_month_profile", "term_yearly_interest",
+    )
+})
