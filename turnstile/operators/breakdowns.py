@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from turnstile.functions import calendar as cal
 from turnstile.operators.ranking import global_rank
 
-_N = F.count(F.lit(1))
-_AVG = F.avg("attendance")
+
+
+def _rows():
+    return F.count(F.lit(1))
+
+
+def _avg():
+    return F.avg("attendance")
 
 
 def weekday_by_game_type(games: DataFrame) -> DataFrame:
     return (games.groupBy("game_type", cal.day_index(F.col("game_date")).alias("day_index"))
-            .agg(_N.alias("games"), _AVG.alias("avg_attendance")))
+            .agg(_rows().alias("games"), _avg().alias("avg_attendance")))
 
 
 def season_calendar(games: DataFrame) -> DataFrame:
@@ -30,13 +36,13 @@ def season_calendar(games: DataFrame) -> DataFrame:
 
 
 def attendance_by_year_and_type(games: DataFrame) -> DataFrame:
-    return games.groupBy("year", "game_type").agg(_N.alias("games"), _AVG.alias("avg_attendance"))
+    return games.groupBy("year", "game_type").agg(_rows().alias("games"), _avg().alias("avg_attendance"))
 
 
 def attendance_rollup(games: DataFrame) -> DataFrame:
     """Totals per (year, game type), subtotals per year (level 1) and a grand total (level 2)."""
     agg = games.rollup("year", "game_type").agg(
-        F.grouping_id().alias("_gid"), _N.alias("games"), F.sum("attendance").alias("total_attendance"))
+        F.grouping_id().alias("_gid"), _rows().alias("games"), F.sum("attendance").alias("total_attendance"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return agg.select(level.alias("level"), "year", "game_type", "games", "total_attendance",
                       (F.col("total_attendance") / F.col("games")).alias("avg_attendance"))
@@ -58,24 +64,24 @@ def team_home_away_summary(games: DataFrame) -> DataFrame:
 
 def arena_ranking(games: DataFrame) -> DataFrame:
     stats = games.where(F.col("arena").isNotNull()).groupBy("arena").agg(
-        _N.alias("games"), _AVG.alias("avg_attendance"), F.max("attendance").alias("max_attendance"))
+        _rows().alias("games"), _avg().alias("avg_attendance"), F.max("attendance").alias("max_attendance"))
     return global_rank(stats, [F.desc("avg_attendance"), F.asc("arena")], "arena_rank")
 
 
 def state_city_breakdown(games: DataFrame) -> DataFrame:
-    return games.groupBy("state", "city").agg(_N.alias("games"), _AVG.alias("avg_attendance"))
+    return games.groupBy("state", "city").agg(_rows().alias("games"), _avg().alias("avg_attendance"))
 
 
 def team_year_ranking(games: DataFrame) -> DataFrame:
     """Home teams ranked within each year by mean attendance; ties by name."""
     stats = games.where(F.col("home_team").isNotNull()).groupBy("year", "home_team").agg(
-        _N.alias("games"), _AVG.alias("avg_attendance"))
+        _rows().alias("games"), _avg().alias("avg_attendance"))
     w = Window.partitionBy("year").orderBy(F.desc("avg_attendance"), F.asc("home_team"))
     return stats.withColumn("year_rank", F.row_number().over(w))
 
 
 def _means(games: DataFrame, key: str) -> DataFrame:
-    return games.groupBy(key).agg(_AVG.alias("avg_attendance"))
+    return games.groupBy(key).agg(_avg().alias("avg_attendance"))
 
 
 def yearly_change(games: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def monthly_change(games: DataFrame) -> DataFrame:
 def deseasonalized_monthly_attendance(games: DataFrame) -> DataFrame:
     """Monthly mean beside the pooled mean of its calendar month, their difference and ratio."""
     monthly = _means(games, "month").withColumn("_m", F.month("month"))
-    seasonal = games.groupBy(F.month("game_date").alias("_m")).agg(_AVG.alias("seasonal_avg"))
+    seasonal = games.groupBy(F.month("game_date").alias("_m")).agg(_avg().alias("seasonal_avg"))
     out = monthly.join(seasonal, "_m")
     return out.select(
         "month", "avg_attendance", "seasonal_avg",
@@ -112,7 +118,7 @@ def team_month_matrix(games: DataFrame) -> DataFrame:
     """One row per home team, one column per calendar month (jan..dec) of mean home attendance."""
     names = [m.lower() for m in cal.MONTH_LABELS]
     staged = games.where(F.col("home_team").isNotNull()).withColumn("_m", F.month("game_date"))
-    wide = staged.groupBy("home_team").pivot("_m", list(range(1, 13))).agg(_AVG)
+    wide = staged.groupBy("home_team").pivot("_m", list(range(1, 13))).agg(_avg())
     return wide.select("home_team", *[F.col(str(i + 1)).alias(n) for i, n in enumerate(names)])
 
 
@@ -134,7 +140,7 @@ def attendance_percentiles(games: DataFrame, fractions: tuple[float, ...] = (0.5
     is a window over distinct values, not over game rows, and a year holding
     most of the rows is no harder than any other.
     """
-    counts = games.groupBy("year", "attendance").agg(_N.alias("_n"))
+    counts = games.groupBy("year", "attendance").agg(_rows().alias("_n"))
     running = Window.partitionBy("year").orderBy("attendance").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_n").over(running)) \
         .withColumn("_games", F.sum("_n").over(Window.partitionBy("year")))
@@ -146,5 +152,5 @@ def attendance_percentiles(games: DataFrame, fractions: tuple[float, ...] = (0.5
 def approx_attendance_quantiles(games: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile per year from a mergeable quantile sketch (rank error about 1/accuracy)."""
     q = F.percentile_approx("attendance", [0.5, 0.9], accuracy)
-    return games.groupBy("year").agg(_N.alias("games"), q.alias("_q")) \
+    return games.groupBy("year").agg(_rows().alias("games"), q.alias("_q")) \
         .select("year", "games", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

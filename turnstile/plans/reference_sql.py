@@ -41,6 +41,9 @@ def reference_sql(name: str) -> str:
     """One statement computing job `name`, with the shared relations as CTEs."""
     body = f"SELECT * FROM {name}" if name in SHARED_RELATIONS else _read(name)
     ctes = ",\n".join(f"{rel} AS (\n{_read(rel)}\n)" for rel in SHARED_RELATIONS if (SQL_DIR / f"{rel}.sql").exists())
-    if body.lstrip().upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body.lstrip()[5:]}"
+    head = body.lstrip()
+    if head.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes},\n{head[len('WITH RECURSIVE '):]}"
+    if head.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{head[5:]}"
     return f"WITH {ctes}\n{body}"
