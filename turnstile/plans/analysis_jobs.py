@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import breakdowns as bd
 from turnstile.operators import media as md
+from turnstile.operators import models as mo
 from turnstile.operators import search as se
 from turnstile.operators import selection as sl
 from turnstile.operators import teams as tm
+from turnstile.plans.dashboard import build_dashboard, dashboard_summary
 from turnstile.plans.feed_jobs import current_eligible_games
 from turnstile.plans.feeds import Feeds
 
@@ -175,3 +177,35 @@ def search_month_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_yearly_interest(spark: SparkSession, folder: str) -> DataFrame:
     return se.term_yearly_interest(Feeds(spark, folder).trends())
+
+
+# --- models and estimates ----------------------------------------------------------------------
+
+def attendance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict held-out games (game_id % 5 == 0) from a model fit on all other current games."""
+    train, test = mo.held_out_split(current_eligible_games(spark, folder))
+    return mo.predict_attendance(train, test)
+
+
+def interest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-month forecast of league-term search interest, one series per region."""
+    return mo.interest_forecast(Feeds(spark, folder).trends())
+
+
+def team_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Home teams grouped by the shape of their month-of-year attendance."""
+    return mo.team_clusters(_eligible(spark, folder))
+
+
+def sampled_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the standard selection estimated from a 10% sample."""
+    return mo.sampled_key_metrics(sl.selected(Feeds(spark, folder).games(), sl.STANDARD_SELECTION))
+
+
+SUMMARY_SCHEMA = "result string, item string, measure string, value double"
+
+
+def attendance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard result for the standard selection, flattened to (result, item, measure, value)."""
+    summary = dashboard_summary(build_dashboard(Feeds(spark, folder), sl.STANDARD_SELECTION))
+    return summary if summary is not None else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.plans import dashboard_jobs as d
 from turnstile.plans import analysis_jobs as aj
 from turnstile.plans import feed_jobs as fj
+from turnstile.plans import stream_jobs as sj
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,3 +51,9 @@ JOBS.update({
         "search_month_profile", "term_yearly_interest",
     )
 })
+JOBS.update({name: getattr(sj, name) for name in (
+    "stream_game_ingest", "stream_current_games", "stream_monthly_attendance", "stream_monthly_mentions",
+)})
+JOBS.update({name: getattr(aj, name) for name in (
+    "attendance_model", "interest_forecast", "team_clusters", "sampled_key_metrics", "attendance_dashboard",
+)})
