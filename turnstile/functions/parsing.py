@@ -39,12 +39,14 @@ TIMESTAMP_PATTERN = (
 # Groups: 1 the whole text (month or date), 2 the year-month part.
 PERIOD_PATTERN = r"^\s*(([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?)\s*$"
 
-_WHITESPACE_EDGES = r"(?U)^\s+|\s+$"
+# White space removed from both ends of a cell: ASCII space, tab, line breaks,
+# form feed, vertical tab, and the Unicode spaces a spreadsheet may leave.
+WHITESPACE = " \t\n\r\f\u000b\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\u0085"
 
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(col, _WHITESPACE_EDGES, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def parse_number(col: Column) -> Column:

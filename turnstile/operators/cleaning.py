@@ -79,7 +79,9 @@ def load_games(raw: DataFrame) -> DataFrame:
     rows and repeated game ids are kept.
     """
     parts = game_parts()
-    return raw.where(parts["reason"].isNull()).select(*clean_game_columns(parts["game_date"], parts["attendance"]))
+    # A real date implies numeric year and day and a valid month, so two tests suffice.
+    keep = parts["attendance"].isNotNull() & parts["game_date"].isNotNull()
+    return raw.where(keep).select(*clean_game_columns(parts["game_date"], parts["attendance"]))
 
 
 def quarantine_games(raw: DataFrame) -> DataFrame:
