@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Marks a quoted empty field while reading, so an empty string reads back as "" and an
+# unquoted empty field (how NULL is written) as NULL.
+EMPTY_MARK = "\u0001"
+
 # Timestamps are written with all six fraction digits so they read back exactly.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",  # an empty string is "" and a NULL is an empty field
+    # Values are quoted only when needed: an empty string is written "" and a NULL as an
+    # unquoted empty field, so the two stay apart.
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
@@ -33,8 +39,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fm
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Header CSV, one folder per partition value; rewriting replaces only the folders written.
 
-    Every value is quoted, so commas, quotes, newlines and leading or trailing
-    blanks survive, and an empty string stays distinct from NULL.
+    Commas, quotes and newlines are quoted, leading and trailing blanks are
+    kept, and an empty string stays distinct from NULL.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
     if partition_by:
@@ -45,10 +51,12 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a `write_csv` folder back by header name, converting each column to `schema`'s type."""
     raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-           .option("inferSchema", "false").csv(path))
+           .option("emptyValue", EMPTY_MARK).option("inferSchema", "false").csv(path))
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
+        if raw.schema[field.name].dataType == T.StringType():
+            c = F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
         if isinstance(field.dataType, T.TimestampNTZType):
             c = F.to_timestamp_ntz(c, F.lit(CSV_TIMESTAMP_FORMAT))
         elif raw.schema[field.name].dataType != field.dataType:
