@@ -27,88 +27,109 @@ def _eligible(spark: SparkSession, folder: str) -> DataFrame:
 # --- breakdowns over eligible games --------------------------------------------------
 
 def weekday_by_game_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Game count and mean attendance per game type and weekday."""
     return bd.weekday_by_game_type(_eligible(spark, folder))
 
 
 def season_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last game date, game days and games per year and game type."""
     return bd.season_calendar(_eligible(spark, folder))
 
 
 def attendance_by_year_and_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Game count and mean attendance per year and game type."""
     return bd.attendance_by_year_and_type(_eligible(spark, folder))
 
 
 def attendance_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance totals and means per year and game type, with year subtotals and a grand total."""
     return bd.attendance_rollup(_eligible(spark, folder))
 
 
 def team_home_away_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and mean attendance of every team at home and away."""
     return bd.team_home_away_summary(_eligible(spark, folder))
 
 
 def arena_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Arenas ranked by mean attendance, with game counts and the highest crowd."""
     return bd.arena_ranking(_eligible(spark, folder))
 
 
 def state_city_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Game count and mean attendance per state and city."""
     return bd.state_city_breakdown(_eligible(spark, folder))
 
 
 def team_year_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Home teams ranked within each year by mean attendance."""
     return bd.team_year_ranking(_eligible(spark, folder))
 
 
 def yearly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attendance per year and its change from the previous year."""
     return bd.yearly_change(_eligible(spark, folder))
 
 
 def monthly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean attendance beside the previous month's and the same month a year earlier."""
     return bd.monthly_change(_eligible(spark, folder))
 
 
 def deseasonalized_monthly_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean attendance beside the mean of its calendar month over all years."""
     return bd.deseasonalized_monthly_attendance(_eligible(spark, folder))
 
 
 def team_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Team by month-of-year table of mean home attendance."""
     return bd.team_month_matrix(_eligible(spark, folder))
 
 
 def team_attendance_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each home team's share of its year's total attendance."""
     return bd.team_attendance_share(_eligible(spark, folder))
 
 
 def attendance_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of attendance per year."""
     return bd.attendance_percentiles(_eligible(spark, folder))
 
 
 def approx_attendance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of attendance per year from a quantile sketch (rank error well under 1%)."""
     return bd.approx_attendance_quantiles(_eligible(spark, folder))
 
 
 # --- teams over current games ----------------------------------------------------------
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Meetings, home games and mean attendance per pair of teams (current games)."""
     return tm.head_to_head(current_eligible_games(spark, folder))
 
 
 def attendance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Games more than three standard deviations from their home team's mean attendance."""
     return tm.attendance_outliers(current_eligible_games(spark, folder))
 
 
 def team_rolling_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each home game's mean attendance over it and the team's four previous home games."""
     return tm.team_rolling_attendance(current_eligible_games(spark, folder))
 
 
 def team_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares attendance trend per home team (spectators per year)."""
     return tm.team_attendance_trend(current_eligible_games(spark, folder))
 
 
 def team_matchup_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Leagues found as connected groups of teams that played each other."""
     return tm.team_matchup_components(_eligible(spark, folder))
 
 
 def team_search_vs_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and month: mean home attendance beside search interest for the team's name."""
     f = Feeds(spark, folder)
     return tm.team_search_vs_attendance(sl.eligible(f.games()), f.trends())
 
@@ -116,30 +137,37 @@ def team_search_vs_attendance(spark: SparkSession, folder: str) -> DataFrame:
 # --- news coverage -----------------------------------------------------------------------
 
 def outlet_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlets ranked by article count, with first and last publication time."""
     return md.outlet_ranking(Feeds(spark, folder).media())
 
 
 def outlet_monthly_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the outlet with most articles and its share."""
     return md.outlet_monthly_top(Feeds(spark, folder).media())
 
 
 def daily_article_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles, distinct ids and distinct outlets per publication day."""
     return md.daily_article_counts(Feeds(spark, folder).media())
 
 
 def monthly_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles and distinct outlets per publication month over the whole feed."""
     return md.monthly_mentions(Feeds(spark, folder).media())
 
 
 def approx_distinct_articles_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct article ids per outlet estimated with HyperLogLog++ (within a few percent), beside exact row counts."""
     return md.approx_distinct_articles_per_outlet(Feeds(spark, folder).media())
 
 
 def approx_distinct_titles_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct headlines per month (trimmed, lower-cased) estimated with HyperLogLog++."""
     return md.approx_distinct_titles_per_month(Feeds(spark, folder).media())
 
 
 def approx_top_outlets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten outlets with most articles, with their counts."""
     return md.approx_top_outlets(Feeds(spark, folder).media())
 
 
@@ -149,10 +177,12 @@ def _team_matches(f: Feeds) -> DataFrame:
 
 
 def team_media_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly number of headlines naming each team."""
     return md.team_media_mentions(_team_matches(Feeds(spark, folder)))
 
 
 def team_coverage_vs_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and year: home games and mean attendance beside headlines naming the team."""
     f = Feeds(spark, folder)
     return md.team_coverage_vs_attendance(sl.eligible(f.games()), _team_matches(f))
 
@@ -160,22 +190,27 @@ def team_coverage_vs_attendance(spark: SparkSession, folder: str) -> DataFrame:
 # --- search series ---------------------------------------------------------------------------
 
 def term_monthly_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean search interest per series and month, repeated exports averaged."""
     return se.term_monthly_interest(Feeds(spark, folder).trends())
 
 
 def term_peak_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The month of highest interest of each search series."""
     return se.term_peak_month(se.term_monthly_interest(Feeds(spark, folder).trends()))
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Months covered, first and last month, mean and peak interest per search series."""
     return se.series_summary(Feeds(spark, folder).trends())
 
 
 def search_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean league-term search interest per month of the year, pooled over years and regions."""
     return se.search_month_profile(Feeds(spark, folder).trends())
 
 
 def term_yearly_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean search interest per series and year."""
     return se.term_yearly_interest(Feeds(spark, folder).trends())
 
 

@@ -44,11 +44,13 @@ def media_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def media_overlay_in_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The media overlay with November-April removed from both sides."""
     f = Feeds(spark, folder)
     return ov.media_overlay(f.games(), f.media(), sl.Selection().in_season())
 
 
 def media_overlay_selected(spark: SparkSession, folder: str) -> DataFrame:
+    """The media overlay with the attendance side limited to the standard selection."""
     f = Feeds(spark, folder)
     return ov.media_overlay(f.games(), f.media(), STANDARD.scoped_to_selection())
 
@@ -71,22 +73,27 @@ def interest_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
 # --- selection relations and option domains -------------------------------------
 
 def eligible_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean games without the all-star exhibition sides: the base of every selection."""
     return sl.eligible(Feeds(spark, folder).games())
 
 
 def eligible_games_in_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible games without November-April."""
     return sl.eligible(Feeds(spark, folder).games(), sl.Selection().in_season())
 
 
 def year_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Years of the clean games with the first and last year (the year slider's bounds)."""
     return sl.year_domain(Feeds(spark, folder).games())
 
 
 def game_type_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Game types offered for selection, each with the date it first appears."""
     return sl.game_type_domain(Feeds(spark, folder).games())
 
 
 def dimension_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Selectable values of home team, away team, city, state and arena (the selection lists)."""
     return sl.dimension_domains(Feeds(spark, folder).games())
 
 
@@ -97,43 +104,52 @@ def _standard(spark: SparkSession, folder: str, sel: sl.Selection = STANDARD) ->
 
 
 def game_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard selection's games, flagging those at its highest attendance."""
     return m.game_detail(_standard(spark, folder))
 
 
 def key_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the standard selection: games, mean, highest, lowest, and the mean as a label."""
     return m.key_metrics(_standard(spark, folder))
 
 
 def key_metrics_in_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the standard selection without November-April."""
     return m.key_metrics(_standard(spark, folder, STANDARD.in_season()))
 
 
 def trend_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attendance per game day of the standard selection."""
     return m.attendance_trend(_standard(spark, folder), "daily")
 
 
 def trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attendance per month of the standard selection."""
     return m.attendance_trend(_standard(spark, folder), "monthly")
 
 
 def trend_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attendance per year of the standard selection (the default trend)."""
     return m.attendance_trend(_standard(spark, folder), "yearly")
 
 
 def home_team_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Home teams of the standard selection ranked by mean attendance."""
     return m.home_team_ranking(_standard(spark, folder))
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean attendance per weekday of the standard selection, always seven rows."""
     return m.weekday_profile(spark, _standard(spark, folder))
 
 
 def month_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Default mode: every eligible game, whatever the selection."""
+    """Mean attendance per month of the year over every eligible game (the default mode ignores the selection)."""
     return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD))
 
 
 def month_profile_in_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-of-year mean attendance of the standard selection without November-April."""
     return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD.in_season()))
 
 

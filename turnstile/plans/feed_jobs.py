@@ -69,6 +69,7 @@ def quarantine_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept and rejected per reason for each raw feed, with shares."""
     f = Feeds(spark, folder)
     return cleaning.load_quality_report(f.games_raw(), f.media_raw(), f.trends_raw())
 
@@ -76,22 +77,27 @@ def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- delivery history ---------------------------------------------------------------
 
 def late_game_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean game deliveries that arrived more than 30 days after the game."""
     return dv.late_game_deliveries(Feeds(spark, folder).games(), 30)
 
 
 def late_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean articles fetched more than 30 days after publication."""
     return dv.late_articles(Feeds(spark, folder).media(), 30)
 
 
 def duplicate_deliveries_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids delivered more than once, with their versions and attendance texts."""
     return dv.duplicate_deliveries_report(Feeds(spark, folder).games_raw())
 
 
 def duplicate_articles_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Article ids fetched more than once, with how their copies differ."""
     return dv.duplicate_articles_report(Feeds(spark, folder).media_raw())
 
 
 def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Games whose attendance changed between their first and latest clean delivery."""
     return dv.corrections_audit(Feeds(spark, folder).games())
 
 
