@@ -28,6 +28,19 @@ RAW_MEDIA_COLUMNS = tuple(f.name for f in MEDIA_RAW_SCHEMA.fields)
 RAW_TREND_COLUMNS = tuple(f.name for f in TRENDS_RAW_SCHEMA.fields)
 
 
+def with_parsed(raw: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """`raw` plus the `parsed` values, each computed once per row.
+
+    Catalyst moves a filter below the projection that defines its columns by
+    copying their expressions into it, so filtering on a parsed value would
+    parse every row once per condition and again for the output. A one-row
+    `inline` generator is a boundary filters on its output cannot cross: the
+    parsed values are computed once, while filters on raw columns (teams,
+    game type) still reach the file scan and skip parsing rows they drop.
+    """
+    return raw.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in parsed.items()]))))
+
+
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first failing check, NULL when all pass."""
     expr = None
@@ -79,15 +92,16 @@ def load_games(raw: DataFrame) -> DataFrame:
     rows and repeated game ids are kept.
     """
     parts = game_parts()
+    staged = with_parsed(raw, {"_attendance": parts["attendance"], "_game_date": parts["game_date"]})
     # A real date implies numeric year and day and a valid month, so two tests suffice.
-    keep = parts["attendance"].isNotNull() & parts["game_date"].isNotNull()
-    return raw.where(keep).select(*clean_game_columns(parts["game_date"], parts["attendance"]))
+    keep = F.col("_attendance").isNotNull() & F.col("_game_date").isNotNull()
+    return staged.where(keep).select(*clean_game_columns(F.col("_game_date"), F.col("_attendance")))
 
 
 def quarantine_games(raw: DataFrame) -> DataFrame:
     """Raw game rows that cleaning rejects, unchanged, with the first failing rule."""
-    parts = game_parts()
-    return raw.select(*RAW_GAME_COLUMNS, parts["reason"].alias("reason")).where(F.col("reason").isNotNull())
+    staged = with_parsed(raw, {"reason": game_parts()["reason"]})
+    return staged.where(F.col("reason").isNotNull()).select(*RAW_GAME_COLUMNS, "reason")
 
 
 # --- articles ----------------------------------------------------------------
@@ -98,8 +112,9 @@ def load_media(raw: DataFrame) -> DataFrame:
     published_at is the wall-clock time as written (offsets ignored); month is
     the first day of its month. Other columns pass through untouched.
     """
-    published = p.parse_timestamp(F.col("publish_date"))
-    return raw.where(published.isNotNull()).select(
+    staged = with_parsed(raw, {"_published": p.parse_timestamp(F.col("publish_date"))})
+    published = F.col("_published")
+    return staged.where(published.isNotNull()).select(
         "id",
         published.alias("published_at"),
         "title", "media_name", "url",
@@ -111,8 +126,8 @@ def load_media(raw: DataFrame) -> DataFrame:
 
 def quarantine_media(raw: DataFrame) -> DataFrame:
     """Raw article rows without a usable publication time, reason 'publish_date'."""
-    published = p.parse_timestamp(F.col("publish_date"))
-    return raw.where(published.isNull()).select(*RAW_MEDIA_COLUMNS, F.lit("publish_date").alias("reason"))
+    staged = with_parsed(raw, {"_published": p.parse_timestamp(F.col("publish_date"))})
+    return staged.where(F.col("_published").isNull()).select(*RAW_MEDIA_COLUMNS, F.lit("publish_date").alias("reason"))
 
 
 # --- search interest ------------------------------------------------------------
@@ -127,15 +142,16 @@ def trend_parts() -> dict[str, Column]:
 def load_search_trends(raw: DataFrame) -> DataFrame:
     """Clean search rows: a valid month key and a numeric value; repeats kept."""
     parts = trend_parts()
-    return raw.where(parts["reason"].isNull()).select(
-        parts["period"].alias("period"), "term", "geo", parts["interest"].alias("interest")
-    )
+    staged = with_parsed(raw, {"_period": parts["period"], "_interest": parts["interest"]})
+    keep = F.col("_period").isNotNull() & F.col("_interest").isNotNull()
+    return staged.where(keep).select(F.col("_period").alias("period"), "term", "geo",
+                                     F.col("_interest").alias("interest"))
 
 
 def quarantine_trends(raw: DataFrame) -> DataFrame:
     """Raw search rows with a bad month ('month') or a non-numeric value ('value')."""
-    parts = trend_parts()
-    return raw.select(*RAW_TREND_COLUMNS, parts["reason"].alias("reason")).where(F.col("reason").isNotNull())
+    staged = with_parsed(raw, {"reason": trend_parts()["reason"]})
+    return staged.where(F.col("reason").isNotNull()).select(*RAW_TREND_COLUMNS, "reason")
 
 
 # --- load quality -------------------------------------------------------------
