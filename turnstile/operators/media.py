@@ -129,10 +129,16 @@ def headline_team_matches(media: DataFrame, teams: DataFrame) -> DataFrame:
     """
     articles = media.where(F.col("title").isNotNull()).select("title", "month")
     names_df = teams.select(F.col("team").cast("string")).where(F.col("team").isNotNull()).distinct()
-    total = names_df.count()
+    ordered = names_df.orderBy("team")
+    # One pass in the common case: fetch one name more than a chunk to learn whether more exist.
+    first = [r.team for r in ordered.limit(TEAM_CHUNK + 1).collect()]
+    chunks = [first[:TEAM_CHUNK]]
+    if len(first) > TEAM_CHUNK:
+        total = names_df.count()
+        chunks += [[r.team for r in ordered.offset(start).limit(TEAM_CHUNK).collect()]
+                   for start in range(TEAM_CHUNK, total, TEAM_CHUNK)]
     out = None
-    for start in range(0, max(total, 1), TEAM_CHUNK):
-        chunk = [r.team for r in names_df.orderBy("team").offset(start).limit(TEAM_CHUNK).collect()]
+    for chunk in chunks:
         part = articles.mapInPandas(_matcher(chunk), _MATCH_SCHEMA)
         out = part if out is None else out.unionByName(part)
     return out

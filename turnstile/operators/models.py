@@ -58,7 +58,11 @@ def predict_attendance(train: DataFrame, test: DataFrame, reg_param: float = 0.1
     Category labels unseen in training map to an extra bucket, so test rows
     never shape the encoding.
     """
-    model = attendance_model_pipeline(reg_param).fit(game_features(train))
+    features = game_features(train).persist()  # read by each fitted stage in turn
+    try:
+        model = attendance_model_pipeline(reg_param).fit(features)
+    finally:
+        features.unpersist()
     scored = model.transform(game_features(test))
     return scored.select("game_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
@@ -145,6 +149,7 @@ def team_clusters(games: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """k-means on month-of-year attendance profiles: home_team, games, cluster, distance to its centre."""
     prof = team_month_profiles(games)
     feats = VectorAssembler(inputCols=[f"m{m}" for m in range(1, 13)], outputCol="features").transform(prof)
+    feats = feats.persist()  # one row per team, read by every k-means pass
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = model.clusterCenters()
     scored = model.transform(feats).withColumn("_v", vector_to_array("features"))

@@ -29,6 +29,8 @@ def _reorder(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def load_games(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the game feed and write it partitioned by year; returns the written table."""
     out = f"{work_folder(spark, 'load_games')}/games"
+    # The feed is stored in delivery order, which follows game dates, so each
+    # task already writes few year folders; no extra shuffle before the write.
     sinks.write_table(Feeds(spark, folder).games(), out, ("year",))
     return _reorder(spark.read.parquet(out), cleaning.GAME_COLUMNS)
 
@@ -36,6 +38,7 @@ def load_games(spark: SparkSession, folder: str) -> DataFrame:
 def load_media(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the article feed and write it partitioned by month; returns the written table."""
     out = f"{work_folder(spark, 'load_media')}/articles"
+    # Stored in fetch order, which follows publication months: no shuffle before the write.
     sinks.write_table(Feeds(spark, folder).media(), out, ("month",))
     return _reorder(spark.read.parquet(out), cleaning.MEDIA_COLUMNS)
 

@@ -28,8 +28,17 @@ _CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
-    """Write `df` to `path`; rewriting replaces only the partitions present in `df`."""
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
+                cluster_by: tuple[str, ...] = ()) -> None:
+    """Write `df` to `path`; rewriting replaces only the partitions present in `df`.
+
+    With `cluster_by`, rows are first range-partitioned by (partition_by,
+    cluster_by): each task then writes a few contiguous partition folders
+    instead of a file in every folder, and a partition value holding a large
+    share of the rows is split across tasks by the cluster columns.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
