@@ -146,3 +146,32 @@ def test_media_overlays(feeds):
                    d("2024-04-01"): (3000.0, None), d("2024-05-01"): (6000.0, 1)}
     got = _overlay(ov.media_overlay(games, media, only_2024.in_season()), "total_mentions")
     assert got == {d("2024-05-01"): (6000.0, 1)}
+
+
+def test_dashboard_bundle_and_hiding_rules(spark, feeds):
+    from turnstile.plans.dashboard import build_dashboard, dashboard_summary
+
+    games, media, trends = feeds
+    full = build_dashboard(spark, games, media, trends, DEFAULT, term="WNBA")
+    assert set(full.results) == {"key_metrics", "trend", "home_team_ranking", "weekday_profile", "month_profile",
+                                 "search_overlay", "media_overlay", "game_detail", "media_detail", "trends_detail"}
+    summary = {(r.result, r.item, r.measure): r.value for r in dashboard_summary(full).collect()}
+    assert summary[("key_metrics", None, "total_games")] == 7
+    assert summary[("trend", "2024", "avg_attendance")] == 5000.0
+    assert summary[("game_detail", None, "rows")] == 7
+    assert summary[("media_detail", None, "rows")] == 6
+
+    empty = build_dashboard(spark, games, media, trends, sl.Selection(game_types=[], excluded_teams=STARS))
+    assert empty.results == {} and empty.notices == ["no games match the selection"]
+
+    no_signal = build_dashboard(spark, games, media, trends, sl.Selection(years=(2023, 2023), excluded_teams=STARS),
+                                term="no such term")
+    assert "search_overlay" not in no_signal.results and "media_overlay" in no_signal.results
+
+
+def test_none_in_a_value_list_matches_null_cells(spark):
+    df = spark.createDataFrame([("a",), (None,), ("b",)], "game_type string")
+    pick = sl.value_filter(df.game_type, ["a", None])
+    assert sorted(r.game_type or "" for r in df.where(pick).collect()) == ["", "a"]
+    assert df.where(sl.value_filter(df.game_type, [])).count() == 0
+    assert sl.value_filter(df.game_type, None) is None

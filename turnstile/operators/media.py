@@ -157,3 +157,17 @@ def team_coverage_vs_attendance(games: DataFrame, matches: DataFrame) -> DataFra
     out = game_side.join(media_side, ["team", "year"], "full")
     return out.select("team", "year", F.coalesce("home_games", F.lit(0)).cast("long").alias("home_games"),
                       "avg_attendance", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"))
+
+
+def outlet_share_trend(media: DataFrame) -> DataFrame:
+    """Each outlet's share of all clean articles per publication year (NULL outlets count in the total).
+
+    Shows whether coverage concentrates in a few outlets or spreads out over time.
+    """
+    per_outlet = media.groupBy(F.year("published_at").alias("year"), "media_name").agg(
+        F.count(F.lit(1)).alias("articles"))
+    # Summed over the (year, outlet) rows of each year, not over articles.
+    total = F.sum("articles").over(Window.partitionBy("year"))
+    out = per_outlet.withColumn("year_articles", total).where(F.col("media_name").isNotNull())
+    return out.select("year", "media_name", "articles", "year_articles",
+                      (F.col("articles") / F.col("year_articles")).alias("share"))

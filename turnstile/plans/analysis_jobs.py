@@ -242,5 +242,11 @@ SUMMARY_SCHEMA = "result string, item string, measure string, value double"
 
 def attendance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard result for the standard selection, flattened to (result, item, measure, value)."""
-    summary = dashboard_summary(build_dashboard(Feeds(spark, folder), sl.STANDARD_SELECTION))
+    f = Feeds(spark, folder)
+    summary = dashboard_summary(build_dashboard(spark, f.games(), f.media(), f.trends(), sl.STANDARD_SELECTION))
     return summary if summary is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def outlet_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outlet's share of the year's articles, to see coverage concentrating or spreading."""
+    return md.outlet_share_trend(Feeds(spark, folder).media())

@@ -57,3 +57,5 @@ JOBS.update({name: getattr(sj, name) for name in (
 JOBS.update({name: getattr(aj, name) for name in (
     "attendance_model", "interest_forecast", "team_clusters", "sampled_key_metrics", "attendance_dashboard",
 )})
+JOBS["outlet_share_trend"] = aj.outlet_share_trend
+JOBS["stream_current_articles"] = sj.stream_current_articles

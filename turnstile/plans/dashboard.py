@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import metrics as m
 from turnstile.operators import overlay as ov
 from turnstile.operators import selection as sl
-from turnstile.plans.feeds import Feeds
 
 
 @dataclass
@@ -32,9 +31,10 @@ class Dashboard:
     notices: list[str] = field(default_factory=list)
 
 
-def build_dashboard(feeds: Feeds, sel: sl.Selection = sl.STANDARD_SELECTION, grain: str = "yearly",
+def build_dashboard(spark: SparkSession, games: DataFrame, media: DataFrame, trends: DataFrame,
+                    sel: sl.Selection = sl.STANDARD_SELECTION, grain: str = "yearly", term: str = ov.LEAGUE_TERM,
                     persist: bool = False) -> Dashboard:
-    games = feeds.games()
+    """All results for `sel` from clean games, articles and search rows."""
     if persist:
         games = games.persist()
     selected = sl.selected(games, sel)
@@ -42,18 +42,17 @@ def build_dashboard(feeds: Feeds, sel: sl.Selection = sl.STANDARD_SELECTION, gra
     if selected.isEmpty():
         out.notices.append("no games match the selection")
         return out
-    media, trends = feeds.media(), feeds.trends()
     bounds = sl.year_bounds(games, sel)
     r = out.results
     r["key_metrics"] = m.key_metrics(selected)
     r["trend"] = m.attendance_trend(selected, grain)
     r["home_team_ranking"] = m.home_team_ranking(selected)
-    r["weekday_profile"] = m.weekday_profile(feeds.spark, selected)
+    r["weekday_profile"] = m.weekday_profile(spark, selected)
     r["month_profile"] = m.month_profile(sl.scoped(games, sel))
-    if ov.monthly_interest(trends, sel, bounds).isEmpty():
+    if ov.monthly_interest(trends, sel, bounds, term).isEmpty():
         out.notices.append("no search interest in the selected years")
     else:
-        r["search_overlay"] = ov.search_overlay(games, trends, sel)
+        r["search_overlay"] = ov.search_overlay(games, trends, sel, term)
     if ov.monthly_article_counts(media, sel, bounds).isEmpty():
         out.notices.append("no articles in the selected years")
     else:
@@ -66,9 +65,10 @@ def build_dashboard(feeds: Feeds, sel: sl.Selection = sl.STANDARD_SELECTION, gra
 
 DETAIL_RESULTS = ("game_detail", "media_detail", "trends_detail")
 
-# The column that names each row of an aggregated result.
+# The column that names each row of an aggregated result (None: a single unnamed row;
+# results not listed are named by their first column).
 ITEM_COLUMNS = {
-    "key_metrics": None, "trend": None, "home_team_ranking": "home_team", "weekday_profile": "day_of_week",
+    "key_metrics": None, "home_team_ranking": "home_team", "weekday_profile": "day_of_week",
     "month_profile": "month_name", "search_overlay": "month", "media_overlay": "month",
 }
 
@@ -82,11 +82,8 @@ def dashboard_summary(dash: Dashboard) -> DataFrame | None:
                 F.lit(name).alias("result"), F.lit(None).cast("string").alias("item"),
                 F.lit("rows").alias("measure"), "value"))
             continue
-        item_col = ITEM_COLUMNS.get(name) or df.columns[0]
-        if name == "key_metrics":
-            item = F.lit(None).cast("string")
-        else:
-            item = F.col(item_col).cast("string")
+        item_col = ITEM_COLUMNS.get(name, df.columns[0])
+        item = F.lit(None).cast("string") if item_col is None else F.col(item_col).cast("string")
         numeric = [c for c, t in df.dtypes if c != item_col and t in ("double", "bigint", "int")]
         wide = df.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in numeric])
         long = wide.unpivot(["item"], numeric, "measure", "value")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import cleaning
-from turnstile.plans.feed_jobs import games_table
+from turnstile.plans.feed_jobs import articles_table, games_table
 from turnstile.plans.feeds import GAMES_TABLE, MEDIA_TABLE
 from turnstile.session import work_folder
 from turnstile.sources.feeds import table_path
@@ -45,3 +45,11 @@ def stream_monthly_mentions(spark: SparkSession, folder: str) -> DataFrame:
     sj.monthly_mentions(spark, table_path(folder, MEDIA_TABLE), f"{root}/table",
                         f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/table").select("month", "media_name", "mentions")
+
+
+def stream_current_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The current articles table (latest fetch per id) kept up to date from the article stream."""
+    root = work_folder(spark, "stream_current_articles")
+    sj.current_articles(spark, table_path(folder, MEDIA_TABLE), f"{root}/table",
+                        f"{root}/checkpoint").awaitTermination()
+    return articles_table(spark, f"{root}/table").current().select(*cleaning.MEDIA_COLUMNS)
