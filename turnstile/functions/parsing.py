@@ -91,13 +91,10 @@ def parse_timestamp(col: Column) -> Column:
     'yyyy-MM-dd HH:mm:ss[.ffffff]' and cast, which rejects impossible dates
     and times (February 30, hour 24, second 60). Year 0000 is rejected.
     """
-    date_part = F.regexp_extract(col, TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(col, TIMESTAMP_PATTERN, 2)
-    fraction = F.regexp_extract(col, TIMESTAMP_PATTERN, 3)
-    normalised = F.concat(
-        date_part, F.lit(" "), F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part), fraction
-    )
-    valid = col.rlike(TIMESTAMP_PATTERN) & ~date_part.startswith("0000")
+    # Two regex passes: a match test, then one rewrite to 'date time[.fraction]'
+    # (Spark's cast reads a bare date as midnight and ignores surrounding blanks).
+    normalised = F.regexp_replace(col, TIMESTAMP_PATTERN, "$1 $2$3")
+    valid = col.rlike(TIMESTAMP_PATTERN) & ~normalised.startswith("0000")
     return F.when(valid, normalised.try_cast("timestamp_ntz"))
 
 
