@@ -3,12 +3,14 @@
 Both sides are aggregated to one row per month first (partial aggregation,
 then a small shuffle), then full-outer-joined on the month, so a month present
 on one side only keeps a NULL on the other (never a zero). The signal side is
-clipped to the selection's year range with a date range on the month key.
+clipped to the selection's year range, or, when the selection sets none, to
+the first..last year of all clean games, taken from the month-level rows so
+the games are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators import selection as sl
@@ -42,9 +44,40 @@ def monthly_article_counts(media: DataFrame, sel: sl.Selection, bounds: tuple[Co
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("total_mentions"))
 
 
+def _overlay_with_game_years(games: DataFrame, sel: sl.Selection, signal: DataFrame, signal_col: str) -> DataFrame:
+    """Overlay whose signal is clipped to the first..last year of all clean games.
+
+    One pass over the games: every clean game is aggregated by month, with
+    sums and counts taken over the scoped rows only. The year range then
+    comes from the month-level rows (a few hundred, bounded by the calendar),
+    so the games are not read a second time for it. The signal arrives
+    aggregated per month over all years and is clipped after the join.
+    """
+    scoped_pred = sl.scoped_predicate(sel)
+    in_scope = F.col("attendance") if scoped_pred is None else F.when(scoped_pred, F.col("attendance"))
+    months = games.groupBy("month").agg(F.sum(in_scope).alias("_sum"), F.count(in_scope).alias("_n"),
+                                        F.lit(True).alias("_games"))
+    joined = months.join(signal, "month", "full")
+    # Over month-level rows only: the range of years that have clean games.
+    everything = Window.partitionBy()
+    game_year = F.when(F.col("_games"), F.year("month"))
+    lo, hi = F.min(game_year).over(everything), F.max(game_year).over(everything)
+    ranged = joined.withColumn("_in_range", F.year("month").between(lo, hi))
+    kept = ranged.where(F.col("_in_range") & ((F.col("_n") > 0) | F.col(signal_col).isNotNull()))
+    return kept.select("month", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_attendance"),
+                       signal_col)
+
+
+def _any_year() -> tuple[Column, Column]:
+    return F.lit(1), F.lit(9999)
+
+
 def search_overlay(games: DataFrame, trends: DataFrame, sel: sl.Selection = sl.Selection(),
                    term: str = LEAGUE_TERM) -> DataFrame:
     """Monthly mean attendance beside monthly mean search interest for `term`."""
+    if sel.years is None:
+        sig = monthly_interest(trends, sel, _any_year(), term)
+        return _overlay_with_game_years(games, sel, sig, "avg_interest")
     att = monthly_attendance(sl.scoped(games, sel))
     sig = monthly_interest(trends, sel, sl.year_bounds(games, sel), term)
     return att.join(sig, "month", "full").select("month", "avg_attendance", "avg_interest")
@@ -52,6 +85,9 @@ def search_overlay(games: DataFrame, trends: DataFrame, sel: sl.Selection = sl.S
 
 def media_overlay(games: DataFrame, media: DataFrame, sel: sl.Selection = sl.Selection()) -> DataFrame:
     """Monthly mean attendance beside the monthly number of articles."""
+    if sel.years is None:
+        sig = monthly_article_counts(media, sel, _any_year())
+        return _overlay_with_game_years(games, sel, sig, "total_mentions")
     att = monthly_attendance(sl.scoped(games, sel))
     sig = monthly_article_counts(media, sel, sl.year_bounds(games, sel))
     return att.join(sig, "month", "full").select("month", "avg_attendance", "total_mentions")

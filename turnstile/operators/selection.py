@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.calendar import OFFSEASON_MONTHS
@@ -86,12 +86,16 @@ def offseason(d: Column, months: Sequence[int] = OFFSEASON_MONTHS) -> Column:
     return F.month(d).isin(*months)
 
 
-def eligible(games: DataFrame, sel: Selection = Selection()) -> DataFrame:
-    """Clean games without excluded teams on either side (and without the offseason if excluded)."""
+def eligible_predicate(sel: Selection = Selection()) -> Column:
     pred = not_excluded(F.col("home_team"), sel.excluded_teams) & not_excluded(F.col("away_team"), sel.excluded_teams)
     if not sel.include_offseason:
         pred = pred & ~offseason(F.col("game_date"), sel.offseason_months)
-    return games.where(pred)
+    return pred
+
+
+def eligible(games: DataFrame, sel: Selection = Selection()) -> DataFrame:
+    """Clean games without excluded teams on either side (and without the offseason if excluded)."""
+    return games.where(eligible_predicate(sel))
 
 
 def _and(preds: list[Column | None]) -> Column | None:
@@ -122,6 +126,13 @@ def selected(games: DataFrame, sel: Selection) -> DataFrame:
     return base if pred is None else base.where(pred)
 
 
+def scoped_predicate(sel: Selection) -> Column:
+    """The condition `scoped` applies to clean games."""
+    if sel.include_offseason and sel.scope == "default":
+        return eligible_predicate(sel)
+    return _and([eligible_predicate(sel), selection_predicate(sel)])
+
+
 def scoped(games: DataFrame, sel: Selection) -> DataFrame:
     """Games behind the monthly overlays and the month profile.
 
@@ -152,9 +163,11 @@ DIMENSIONS = ("home_team", "away_team", "city", "state", "arena")
 
 def year_domain(games: DataFrame) -> DataFrame:
     """Distinct years of clean games with the overall first and last year (the year slider)."""
-    years = games.groupBy("year").agg(F.lit(1).alias("_one")).select("year")
-    lo, hi = games.agg(F.min("year")).scalar(), games.agg(F.max("year")).scalar()
-    return years.select("year", lo.alias("min_year"), hi.alias("max_year"))
+    years = games.groupBy("year").agg(F.lit(1).alias("_one"))
+    # One row per year: the window spans the calendar, not the games.
+    everything = Window.partitionBy()
+    return years.select("year", F.min("year").over(everything).alias("min_year"),
+                        F.max("year").over(everything).alias("max_year"))
 
 
 def game_type_domain(games: DataFrame) -> DataFrame:
