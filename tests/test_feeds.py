@@ -24,7 +24,7 @@ def test_missing_required_column_names_it(spark, tmp_path):
     trends = tmp_path / "t.csv"
     trends.write_text("Month,Other\n2020-05,3\n")
     with pytest.raises(src.MissingColumnError, match="value"):
-        src.read_trends(spark, str(trends), value_col="WNBA", month_col="Month")
+        src.read_trends(spark, str(trends), value_col="League", month_col="Month")
 
 
 def test_columns_bound_by_name_and_quoted_newlines(spark, tmp_path):

@@ -1,10 +1,10 @@
-"""A small invented scenario, read from CSV files with the dashboard's original headers.
+"""A small invented scenario, read from CSV files with the dashboard's CSV export headers.
 
 All rows below are made up for this test. Games: the last five rows must be
 dropped (thousands separator, blank attendance, June 31, blank month,
 non-numeric year). Articles: a duplicate counted twice, a bad date, a year
 outside the games' range. Search: a repeated month (averaged), '<1' and a
-bad month. The all-star sides here are 'Team Delle Donne' and 'Team WNBA'.
+bad month. The all-star sides here are 'Team South' and 'Team North'.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ GAMES_CSV = """Year,Month,Day,Game Type,Home Team,Away Team,City,State,Arena,Att
 2023,May,19,Regular Season,Owls,Foxes,Alton,AA,North Hall,8000
 2023,May,19,Regular Season,Foxes,Bears,Brill,BB,South Hall,6000
 2023,May,21,Regular Season,Owls,Bears,Alton,AA,North Hall,10000
-2023,July,15,All-Star,Team WNBA,Owls,Alton,AA,North Hall,15000
+2023,July,15,All-Star,Team North,Owls,Alton,AA,North Hall,15000
 2024,April,30,Preseason,Bears,Owls,Corby,AA,East Hall,3000
 2024,May,14,Regular Season,Bears,Foxes,Corby,AA,East Hall,12000
 2024,May,18,Regular Season,Owls,Foxes,Alton,AA,North Hall,0
-2024,July,20,All-Star,Owls,Team Delle Donne,Alton,AA,North Hall,16000
+2024,July,20,All-Star,Owls,Team South,Alton,AA,North Hall,16000
 2024,June,1,Regular Season,Owls,Foxes,Alton,AA,North Hall,"9,500"
 2024,June,2,Regular Season,Owls,Foxes,Alton,AA,North Hall,
 2024,June,31,Regular Season,Owls,Foxes,Alton,AA,North Hall,7000
@@ -43,7 +43,7 @@ MEDIA_CSV = """id,publish_date,title,media_name,url
 6,2024-05-15 18:30:00,Sellout,Daily B,http://b.example/6
 """
 
-TRENDS_CSV = """Month,WNBA
+TRENDS_CSV = """Month,League
 2023-05,10
 2023-05,20
 2023-06,<1
@@ -52,7 +52,7 @@ TRENDS_CSV = """Month,WNBA
 bad,7
 """
 
-STARS = ("Team Delle Donne", "Team WNBA")
+STARS = ("Team South", "Team North")
 DEFAULT = sl.Selection(excluded_teams=STARS)
 
 
@@ -63,11 +63,11 @@ def d(s: str) -> dt.date:
 @pytest.fixture(scope="module")
 def feeds(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("golden")
-    for name, text in (("games.csv", GAMES_CSV), ("media.csv", MEDIA_CSV), ("google.csv", TRENDS_CSV)):
+    for name, text in (("games.csv", GAMES_CSV), ("media.csv", MEDIA_CSV), ("search.csv", TRENDS_CSV)):
         (folder / name).write_text(text)
     games = cleaning.load_games(src.read_games(spark, str(folder / "games.csv"), rename=src.DASHBOARD_GAME_HEADERS))
     media = cleaning.load_media(src.read_media(spark, str(folder / "media.csv")))
-    trends = cleaning.load_search_trends(src.read_trends(spark, str(folder / "google.csv"), value_col="WNBA",
+    trends = cleaning.load_search_trends(src.read_trends(spark, str(folder / "search.csv"), value_col="League",
                                                          month_col="Month"))
     return games, media, trends
 
@@ -121,7 +121,7 @@ def test_max_flag_and_options(feeds):
     order = [r.game_type for r in sl.game_type_domain(games).orderBy("first_date", "game_type").collect()]
     assert order == ["Regular Season", "All-Star", "Playoffs", "Preseason"]
     homes = sorted(r.value for r in sl.dimension_domains(games).where("dimension = 'home_team'").collect())
-    assert homes == ["Bears", "Foxes", "Owls", "Team WNBA"]
+    assert homes == ["Bears", "Foxes", "Owls", "Team North"]
 
 
 def _overlay(df, signal):
@@ -130,7 +130,7 @@ def _overlay(df, signal):
 
 def test_search_overlay(feeds):
     games, _, trends = feeds
-    got = _overlay(ov.search_overlay(games, trends, DEFAULT, term="WNBA"), "avg_interest")
+    got = _overlay(ov.search_overlay(games, trends, DEFAULT, term="League"), "avg_interest")
     assert got == {d("2023-05-01"): (8000.0, 15.0), d("2023-10-01"): (12000.0, None),
                    d("2024-01-01"): (None, 5.0), d("2024-04-01"): (3000.0, None), d("2024-05-01"): (6000.0, 90.0)}
 
@@ -152,7 +152,7 @@ def test_dashboard_bundle_and_hiding_rules(spark, feeds):
     from turnstile.plans.dashboard import build_dashboard, dashboard_summary
 
     games, media, trends = feeds
-    full = build_dashboard(spark, games, media, trends, DEFAULT, term="WNBA")
+    full = build_dashboard(spark, games, media, trends, DEFAULT, term="League")
     assert set(full.results) == {"key_metrics", "trend", "home_team_ranking", "weekday_profile", "month_profile",
                                  "search_overlay", "media_overlay", "game_detail", "media_detail", "trends_detail"}
     summary = {(r.result, r.item, r.measure): r.value for r in dashboard_summary(full).collect()}

@@ -39,7 +39,7 @@ MEDIA_REQUIRED = ("publish_date",)
 TRENDS_RAW_SCHEMA = T.StructType([T.StructField(c, _TEXT) for c in ("month", "term", "geo", "value")])
 TRENDS_REQUIRED = ("month", "value")
 
-# Header names of the dashboard's original game CSV, mapped to ours.
+# Header names of the dashboard's game CSV export, mapped to the feed's column names.
 DASHBOARD_GAME_HEADERS = {
     "Year": "year", "Month": "month", "Day": "day", "Game Type": "game_type",
     "Home Team": "home_team", "Away Team": "away_team", "City": "city",
