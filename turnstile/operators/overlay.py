@@ -111,19 +111,24 @@ def overlay_correlation(overlay: DataFrame, signal_col: str) -> DataFrame:
 def interest_lead_lag(overlay: DataFrame, max_lag: int = 3) -> DataFrame:
     """Correlation of attendance in month m with interest in month m + lag, lag in [-max_lag, max_lag].
 
-    The overlay has one row per month, so the shifted self-join pairs at most
-    (2 * max_lag + 1) rows per month.
+    One pass over the overlay: every row sends, for each lag, its attendance
+    under month + lag and its interest under its own month; grouping by
+    (lag, month) brings each pair together (at most two rows per group), and
+    a second group-by on the lag correlates the pairs.
     """
     lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
-    att = overlay.where(F.col("avg_attendance").isNotNull()).select("month", "avg_attendance", lags)
-    att = att.withColumn("target", F.add_months("month", F.col("lag")))
-    sig = overlay.where(F.col("avg_interest").isNotNull()).select(
-        F.col("month").alias("target"), "avg_interest")
-    pairs = att.join(sig, "target")
-    stats = pairs.groupBy("lag").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        _pearson(F.col("avg_attendance"), F.col("avg_interest")).alias("correlation"),
-    )
+    sides = overlay.select("month", "avg_attendance", "avg_interest", lags).select(
+        "lag",
+        F.explode(F.array(
+            F.struct(F.add_months("month", F.col("lag")).alias("target"),
+                     F.col("avg_attendance").alias("x"), F.lit(None).cast("double").alias("y")),
+            F.struct(F.col("month").alias("target"), F.lit(None).cast("double").alias("x"),
+                     F.col("avg_interest").alias("y")),
+        )).alias("s"))
+    pairs = sides.groupBy("lag", "s.target").agg(F.max("s.x").alias("x"), F.max("s.y").alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("pairs"), _pearson(F.col("x"), F.col("y")).alias("correlation"))
     all_lags = overlay.sparkSession.range(-max_lag, max_lag + 1).select(F.col("id").cast("int").alias("lag"))
+    # At most 2 * max_lag + 1 rows on each side.
     return (all_lags.join(F.broadcast(stats), "lag", "left")
             .select("lag", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "correlation"))
