@@ -2,7 +2,10 @@
 
 The data folder holds the raw feeds as tables named game_attendance,
 media_articles and search_interest. Each job returns a lazy DataFrame; the
-caller decides whether to show, write or count it.
+caller decides whether to show, write or count it. Aggregated results come in
+the order the dashboard shows them (time, rank, weekday, month); a sort of a
+few hundred aggregated rows is cheap. The detail tables are as large as the
+feeds and stay unsorted; sort them on request.
 """
 
 from __future__ import annotations
@@ -22,52 +25,58 @@ STANDARD = sl.STANDARD_SELECTION
 def search_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean attendance beside league search interest, default settings (the flagship)."""
     f = Feeds(spark, folder)
-    return ov.search_overlay(f.games(), f.trends(), sl.Selection())
+    return ov.search_overlay(f.games(), f.trends(), sl.Selection()).orderBy("month")
 
 
 def search_overlay_in_season(spark: SparkSession, folder: str) -> DataFrame:
     """The search overlay with November-April removed from both sides."""
     f = Feeds(spark, folder)
-    return ov.search_overlay(f.games(), f.trends(), sl.Selection().in_season())
+    return ov.search_overlay(f.games(), f.trends(), sl.Selection().in_season()).orderBy("month")
 
 
 def search_overlay_selected(spark: SparkSession, folder: str) -> DataFrame:
     """The search overlay with the attendance side limited to the standard selection."""
     f = Feeds(spark, folder)
-    return ov.search_overlay(f.games(), f.trends(), STANDARD.scoped_to_selection())
+    return ov.search_overlay(f.games(), f.trends(), STANDARD.scoped_to_selection()).orderBy("month")
 
 
 def media_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean attendance beside the monthly article count, default settings."""
     f = Feeds(spark, folder)
-    return ov.media_overlay(f.games(), f.media(), sl.Selection())
+    return ov.media_overlay(f.games(), f.media(), sl.Selection()).orderBy("month")
 
 
 def media_overlay_in_season(spark: SparkSession, folder: str) -> DataFrame:
     """The media overlay with November-April removed from both sides."""
     f = Feeds(spark, folder)
-    return ov.media_overlay(f.games(), f.media(), sl.Selection().in_season())
+    return ov.media_overlay(f.games(), f.media(), sl.Selection().in_season()).orderBy("month")
 
 
 def media_overlay_selected(spark: SparkSession, folder: str) -> DataFrame:
     """The media overlay with the attendance side limited to the standard selection."""
     f = Feeds(spark, folder)
-    return ov.media_overlay(f.games(), f.media(), STANDARD.scoped_to_selection())
+    return ov.media_overlay(f.games(), f.media(), STANDARD.scoped_to_selection()).orderBy("month")
+
+
+def _default_search_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return ov.search_overlay(f.games(), f.trends(), sl.Selection())
 
 
 def overlay_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of monthly attendance and league search interest."""
-    return ov.overlay_correlation(search_overlay(spark, folder), "avg_interest")
+    return ov.overlay_correlation(_default_search_overlay(spark, folder), "avg_interest")
 
 
 def media_overlay_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of monthly attendance and monthly article count."""
-    return ov.overlay_correlation(media_overlay(spark, folder), "total_mentions")
+    f = Feeds(spark, folder)
+    return ov.overlay_correlation(ov.media_overlay(f.games(), f.media(), sl.Selection()), "total_mentions")
 
 
 def interest_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Attendance against search interest shifted -3..3 months."""
-    return ov.interest_lead_lag(search_overlay(spark, folder))
+    return ov.interest_lead_lag(_default_search_overlay(spark, folder)).orderBy("lag")
 
 
 # --- selection relations and option domains -------------------------------------
@@ -84,17 +93,17 @@ def eligible_games_in_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Years of the clean games with the first and last year (the year slider's bounds)."""
-    return sl.year_domain(Feeds(spark, folder).games())
+    return sl.year_domain(Feeds(spark, folder).games()).orderBy("year")
 
 
 def game_type_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Game types offered for selection, each with the date it first appears."""
-    return sl.game_type_domain(Feeds(spark, folder).games())
+    return sl.game_type_domain(Feeds(spark, folder).games()).orderBy("first_date", "game_type")
 
 
 def dimension_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Selectable values of home team, away team, city, state and arena (the selection lists)."""
-    return sl.dimension_domains(Feeds(spark, folder).games())
+    return sl.dimension_domains(Feeds(spark, folder).games()).orderBy("dimension", "value")
 
 
 # --- headline numbers, trends, breakdowns ----------------------------------------
@@ -120,37 +129,37 @@ def key_metrics_in_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attendance per game day of the standard selection."""
-    return m.attendance_trend(_standard(spark, folder), "daily")
+    return m.attendance_trend(_standard(spark, folder), "daily").orderBy("game_date")
 
 
 def trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attendance per month of the standard selection."""
-    return m.attendance_trend(_standard(spark, folder), "monthly")
+    return m.attendance_trend(_standard(spark, folder), "monthly").orderBy("month")
 
 
 def trend_yearly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attendance per year of the standard selection (the default trend)."""
-    return m.attendance_trend(_standard(spark, folder), "yearly")
+    return m.attendance_trend(_standard(spark, folder), "yearly").orderBy("year")
 
 
 def home_team_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Home teams of the standard selection ranked by mean attendance."""
-    return m.home_team_ranking(_standard(spark, folder))
+    return m.home_team_ranking(_standard(spark, folder)).orderBy("team_rank")
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attendance per weekday of the standard selection, always seven rows."""
-    return m.weekday_profile(spark, _standard(spark, folder))
+    return m.weekday_profile(spark, _standard(spark, folder)).orderBy("day_index")
 
 
 def month_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean attendance per month of the year over every eligible game (the default mode ignores the selection)."""
-    return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD))
+    return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD)).orderBy("month_index")
 
 
 def month_profile_in_season(spark: SparkSession, folder: str) -> DataFrame:
     """Month-of-year mean attendance of the standard selection without November-April."""
-    return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD.in_season()))
+    return m.month_profile(sl.scoped(Feeds(spark, folder).games(), STANDARD.in_season())).orderBy("month_index")
 
 
 def media_detail(spark: SparkSession, folder: str) -> DataFrame:
