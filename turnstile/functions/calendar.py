@@ -43,7 +43,3 @@ def month_label_of_index(idx: Column) -> Column:
 def weekday_name_of_index(idx: Column) -> Column:
     """English weekday name for a Monday-first index 0-6."""
     return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), idx + 1)
-
-
-def in_months(d: Column, months) -> Column:
-    return F.month(d).isin(*months)

@@ -15,7 +15,7 @@ no predicate, so Catalyst can push what is left to the file scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,15 +52,12 @@ class Selection:
     scope: str = "default"
 
     def in_season(self) -> Selection:
-        return _replace(self, include_offseason=False)
+        """The same selection with the offseason months removed."""
+        return replace(self, include_offseason=False)
 
     def scoped_to_selection(self) -> Selection:
-        return _replace(self, scope="selected")
-
-
-def _replace(sel: Selection, **changes) -> Selection:
-    from dataclasses import replace
-    return replace(sel, **changes)
+        """The same selection, applied to the overlays and month profile too."""
+        return replace(self, scope="selected")
 
 
 # The selection used by the detail, headline and trend results: 2008-2018,
