@@ -51,7 +51,18 @@ class CurrentTable:
             return []
         return sorted(r.version for r in marks.select("version").distinct().collect())
 
+    def _is_committed(self, version: int) -> bool:
+        try:
+            self.spark.read.schema("version long").json(f"{self.root}/commits/{version:020d}").schema
+            return True
+        except AnalysisException:
+            return False
+
     def _latest_below(self, version: int | None) -> int | None:
+        # Batches commit in order, so the previous batch is almost always the
+        # newest committed version: check it directly before listing them all.
+        if version is not None and version > 0 and self._is_committed(version - 1):
+            return version - 1
         done = [v for v in self.committed_versions() if version is None or v < version]
         return done[-1] if done else None
 
