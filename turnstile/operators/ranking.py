@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.session import reliable_checkpoint
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Append `rank_col` = 1, 2, ... following `order`, which must be a total order."""
     sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = reliable_checkpoint(sorted_df)
     part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
     pos = F.col("_rid") - F.shiftleft(part, _PARTITION_SHIFT)
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -50,7 +52,7 @@ def sequence_within_groups(df: DataFrame, group_cols: list[str], order: list[Col
     keys = [F.col(c) for c in group_cols]
     sorted_df = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
                  .withColumn("_rid", F.monotonically_increasing_id()))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = reliable_checkpoint(sorted_df)
     part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
     pieces = (sorted_df.groupBy(part.alias("_part"), *keys)
               .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators.ranking import sequence_within_groups
+from turnstile.session import reliable_checkpoint
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
@@ -94,14 +95,14 @@ def team_matchup_components(games: DataFrame, max_rounds: int = 100) -> DataFram
     shared checkpoint folder, so lineage stays short and a lost executor
     recomputes at most one round.
     """
-    edges = team_edges(games).checkpoint(eager=True)
+    edges = reliable_checkpoint(team_edges(games))
     teams = games.select(F.col("home_team").alias("team")).unionByName(
         games.select(F.col("away_team").alias("team"))).where(F.col("team").isNotNull()).distinct()
-    labels = teams.select("team", F.col("team").alias("component")).checkpoint(eager=True)
+    labels = reliable_checkpoint(teams.select("team", F.col("team").alias("component")))
     for _ in range(max_rounds):
         offered = edges.join(labels, edges.src == labels.team).select(F.col("dst").alias("team"), "component")
         updated = labels.unionByName(offered).groupBy("team").agg(F.min("component").alias("component"))
-        updated = updated.checkpoint(eager=True)
+        updated = reliable_checkpoint(updated)
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "team") \
             .where(F.col("component") != F.col("_old")).limit(1).count()
         labels = updated

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew-join splitting, and broadcast of a join side only once its measured
@@ -36,20 +37,31 @@ def build_session(master: str | None = None, app_name: str = "turnstile",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    Jobs that cut lineage or keep state write only below it, never to a
-    machine-local folder. Raises when the session names none.
+    Jobs that cut lineage or keep state write only below it. When the session
+    names none: in local mode (one machine, whose disk every task shares) a
+    fresh temporary folder is used; on a cluster this raises, since a
+    machine-local folder would not be seen by other executors.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-checkpoints-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/turnstile/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder and cut its lineage (never a local checkpoint)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
