@@ -62,6 +62,21 @@ def test_batch_split_order_and_replay_do_not_matter(spark, tmp_path):
         assert current.columns == list(cleaning.GAME_COLUMNS)
 
 
+def test_snapshots_fold_batches_without_changing_the_result(spark, tmp_path):
+    table = games_table(spark, str(tmp_path / "t"))
+    table.compact_every = 2
+    for version, rows in enumerate([B2, B1, B1, B2, B1]):
+        table.merge(raw(spark, rows), version)
+        seen = set(B2 if version in (0, 3) else B1) | (set(B1 + B2) if version else set())
+        assert table.current().count() == cleaning.load_games(dv.latest_per_key(
+            raw(spark, list(seen)), "game_id", "ingested_at")).count()
+    done = table.commits()
+    assert done["batch"] == [0, 1, 2, 3, 4] and done["snapshot"] == [1, 3]
+    assert attendance_by_game(table.current()) == WANT
+    assert table.compact() == 4
+    assert attendance_by_game(table.current()) == WANT
+
+
 def test_rerunning_a_batch_rewrites_its_version(spark, tmp_path):
     table = games_table(spark, str(tmp_path / "t"))
     table.merge(raw(spark, B1), 0)

@@ -28,7 +28,9 @@ def stream_current_games(spark: SparkSession, folder: str) -> DataFrame:
     """The current games table kept up to date from the delivery stream."""
     root = work_folder(spark, "stream_current_games")
     sj.current_games(spark, table_path(folder, GAMES_TABLE), f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return games_table(spark, f"{root}/table").current().select(*cleaning.GAME_COLUMNS)
+    table = games_table(spark, f"{root}/table")
+    table.compact()
+    return table.current().select(*cleaning.GAME_COLUMNS)
 
 
 def stream_monthly_attendance(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +54,6 @@ def stream_current_articles(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "stream_current_articles")
     sj.current_articles(spark, table_path(folder, MEDIA_TABLE), f"{root}/table",
                         f"{root}/checkpoint").awaitTermination()
-    return articles_table(spark, f"{root}/table").current().select(*cleaning.MEDIA_COLUMNS)
+    table = articles_table(spark, f"{root}/table")
+    table.compact()
+    return table.current().select(*cleaning.MEDIA_COLUMNS)

@@ -2,23 +2,28 @@
 
 Layout under the table's root folder:
 
-    versions/<n>/state   latest raw delivery per key after batch n (Parquet)
-    versions/<n>/table   the published table: `state` cleaned (Parquet)
-    commits/<n>          written last; a version without it is ignored
-
-Merging is "latest per key" over the previous state plus the batch, an
-aggregate that is commutative and idempotent: the result does not depend on
-how deliveries are split into batches or in what order batches arrive, and
-replaying a batch changes nothing. Batch n always merges into the newest
-committed version below n, so re-running batch n after a crash rewrites the
-same version; nothing is lost or applied twice. Keeping the raw latest
-delivery (not only clean rows) means a key whose newest delivery fails
-cleaning disappears from the published table, with no fallback to an older
-delivery.
+    batches/<n>            latest raw delivery per key within batch n (Parquet)
+    snapshots/<n>/state    latest raw delivery per key over every batch up to n
+    snapshots/<n>/table    the published table: that state, cleaned
+    commits/batch-<n>      written after batches/<n>; a batch without it is ignored
+    commits/snapshot-<n>   written after snapshots/<n>
+
+A merge writes only its own batch, so its cost grows with the batch, not with
+the table. Every `compact_every` batches a snapshot folds the batches since
+the previous snapshot into a new full state and published table. Reading the
+current table takes the newest snapshot plus the batches committed after it.
+
+"Latest per key" is an aggregate that is commutative and idempotent, so the
+result does not depend on how deliveries are split into batches or in what
+order batches arrive, and replaying a batch changes nothing: batch n always
+rewrites batches/<n>. Keeping the raw latest delivery (not only clean rows)
+means a key whose newest delivery fails cleaning disappears from the table,
+with no fallback to an older delivery.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,6 +34,8 @@ from pyspark.sql import types as T
 
 from turnstile.operators.deliveries import latest_per_key
 
+_MARK = re.compile(r"/commits/(batch|snapshot)-(\d+)(/|$)")
+
 
 @dataclass
 class CurrentTable:
@@ -38,53 +45,80 @@ class CurrentTable:
     order_col: str
     raw_schema: T.StructType
     clean: Callable[[DataFrame], DataFrame]
+    compact_every: int = 16
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/versions/{version:020d}"
+    # --- commit markers ----------------------------------------------------------
 
-    def committed_versions(self) -> list[int]:
-        """Committed batch numbers (one small row per batch)."""
-        try:
-            marks = (self.spark.read.schema("version long").option("recursiveFileLookup", "true")
-                     .json(f"{self.root}/commits"))
-        except AnalysisException:
-            return []
-        return sorted(r.version for r in marks.select("version").distinct().collect())
+    def _commit(self, kind: str, n: int) -> None:
+        (self.spark.createDataFrame([(n,)], "version long").coalesce(1)
+         .write.mode("overwrite").json(f"{self.root}/commits/{kind}-{n:020d}"))
 
-    def _is_committed(self, version: int) -> bool:
+    def commits(self) -> dict[str, list[int]]:
+        """Committed batch and snapshot numbers (one tiny marker file each)."""
+        found: dict[str, set[int]] = {"batch": set(), "snapshot": set()}
         try:
-            self.spark.read.schema("version long").json(f"{self.root}/commits/{version:020d}").schema
-            return True
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .option("pathGlobFilter", "*.json").load(f"{self.root}/commits").select("path").collect())
         except AnalysisException:
-            return False
+            files = []
+        for row in files:
+            m = _MARK.search(row.path)
+            if m:
+                found[m.group(1)].add(int(m.group(2)))
+        return {k: sorted(v) for k, v in found.items()}
+
+    def committed_versions(self) -> list[int]:
+        return self.commits()["batch"]
+
+    # --- paths -----------------------------------------------------------------------
+
+    def _batch(self, n: int) -> str:
+        return f"{self.root}/batches/{n:020d}"
+
+    def _snapshot(self, n: int) -> str:
+        return f"{self.root}/snapshots/{n:020d}"
 
-    def _latest_below(self, version: int | None) -> int | None:
-        # Batches commit in order, so the previous batch is almost always the
-        # newest committed version: check it directly before listing them all.
-        if version is not None and version > 0 and self._is_committed(version - 1):
-            return version - 1
-        done = [v for v in self.committed_versions() if version is None or v < version]
-        return done[-1] if done else None
+    def _rows(self, snapshot: int | None, batches: list[int]) -> DataFrame:
+        paths = ([f"{self._snapshot(snapshot)}/state"] if snapshot is not None else []) + \
+                [self._batch(b) for b in batches]
+        return self.spark.read.schema(self.raw_schema).parquet(*paths)
 
-    def state(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self._version_dir(version)}/state")
+    # --- writing ---------------------------------------------------------------------
 
-    def merge(self, batch_raw: DataFrame, version: int) -> None:
-        """Merge one batch of raw deliveries as version `version` and commit it."""
+    def merge(self, batch_raw: DataFrame, n: int) -> None:
+        """Record batch `n` of raw deliveries; fold into a new snapshot every `compact_every` batches."""
         batch = batch_raw.select(*[F.col(f.name).cast(f.dataType) for f in self.raw_schema.fields])
-        prev = self._latest_below(version)
-        rows = batch if prev is None else self.state(prev).unionByName(batch)
-        merged = latest_per_key(rows, self.key, self.order_col)
-        target = self._version_dir(version)
+        latest_per_key(batch, self.key, self.order_col).write.mode("overwrite").parquet(self._batch(n))
+        self._commit("batch", n)
+        if len(self._pending(self.commits())[1]) >= self.compact_every:
+            self.compact()
+
+    @staticmethod
+    def _pending(done: dict[str, list[int]]) -> tuple[int | None, list[int]]:
+        last = max(done["snapshot"], default=None)
+        return last, [b for b in done["batch"] if last is None or b > last]
+
+    def compact(self) -> int | None:
+        """Write a snapshot (full state and published table) covering every committed batch."""
+        last, pending = self._pending(self.commits())
+        if not pending:
+            return last
+        n = max(pending)
+        target = self._snapshot(n)
+        merged = latest_per_key(self._rows(last, pending), self.key, self.order_col)
         merged.write.mode("overwrite").parquet(f"{target}/state")
-        self.clean(self.spark.read.parquet(f"{target}/state")).write.mode("overwrite").parquet(f"{target}/table")
-        (self.spark.createDataFrame([(version,)], "version long")
-         .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{version:020d}"))
-
-    def current(self, empty_schema: T.StructType | None = None) -> DataFrame:
-        """The published table of the newest committed version (empty if none)."""
-        latest = self._latest_below(None)
-        if latest is None:
-            schema = empty_schema or self.clean(self.spark.createDataFrame([], self.raw_schema)).schema
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self._version_dir(latest)}/table")
+        state = self.spark.read.schema(self.raw_schema).parquet(f"{target}/state")
+        self.clean(state).write.mode("overwrite").parquet(f"{target}/table")
+        self._commit("snapshot", n)
+        return n
+
+    # --- reading ---------------------------------------------------------------------
+
+    def current(self) -> DataFrame:
+        """The current table: newest snapshot plus the batches committed after it."""
+        last, pending = self._pending(self.commits())
+        if not pending:
+            if last is None:
+                return self.clean(self.spark.createDataFrame([], self.raw_schema))
+            return self.spark.read.parquet(f"{self._snapshot(last)}/table")
+        return self.clean(latest_per_key(self._rows(last, pending), self.key, self.order_col))
