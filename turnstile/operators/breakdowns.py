@@ -154,3 +154,18 @@ def approx_attendance_quantiles(games: DataFrame, accuracy: int = 10_000) -> Dat
     q = F.percentile_approx("attendance", [0.5, 0.9], accuracy)
     return games.groupBy("year").agg(_rows().alias("games"), q.alias("_q")) \
         .select("year", "games", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def arena_utilisation(games: DataFrame) -> DataFrame:
+    """Per arena and year: games, mean attendance, the arena's record crowd over all years, and their ratio.
+
+    Shows how full each arena runs relative to its best-attended game.
+    """
+    per_year = games.where(F.col("arena").isNotNull()).groupBy("arena", "year").agg(
+        _rows().alias("games"), _avg().alias("avg_attendance"), F.max("attendance").alias("_max"))
+    # Over one arena's years (bounded by the calendar), not over games.
+    record = F.max("_max").over(Window.partitionBy("arena"))
+    out = per_year.withColumn("record_attendance", record)
+    return out.select("arena", "year", "games", "avg_attendance", "record_attendance",
+                      F.when(F.col("record_attendance") > 0,
+                             F.col("avg_attendance") / F.col("record_attendance")).alias("utilisation"))

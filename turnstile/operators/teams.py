@@ -127,3 +127,32 @@ def team_search_vs_attendance(games: DataFrame, trends: DataFrame) -> DataFrame:
     searches = trends.withColumn("_key", F.lower("term")).join(teams, "_key") \
         .groupBy("team", F.col("period").alias("month")).agg(F.avg("interest").alias("avg_interest"))
     return att.join(searches, ["team", "month"], "full").select("team", "month", "avg_attendance", "avg_interest")
+
+
+def team_search_lead_lag(team_months: DataFrame, max_lag: int = 3) -> DataFrame:
+    """Per team, correlation of monthly home attendance in month m with name searches in month m + lag.
+
+    `team_months` is the output of team_search_vs_attendance. One pass: each
+    row sends, for every lag, its attendance under month + lag and its
+    interest under its own month; grouping by (team, lag, month) pairs them
+    (at most two rows per group). Every team gets all 2 * max_lag + 1 lags.
+    """
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
+    sides = team_months.select("team", "month", "avg_attendance", "avg_interest", lags).select(
+        "team", "lag",
+        F.explode(F.array(
+            F.struct(F.add_months("month", F.col("lag")).alias("target"),
+                     F.col("avg_attendance").alias("x"), F.lit(None).cast("double").alias("y")),
+            F.struct(F.col("month").alias("target"), F.lit(None).cast("double").alias("x"),
+                     F.col("avg_interest").alias("y")),
+        )).alias("s"))
+    pairs = sides.groupBy("team", "lag", "s.target").agg(F.max("s.x").alias("x"), F.max("s.y").alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    n = F.count(F.lit(1))
+    stats = pairs.groupBy("team", "lag").agg(
+        n.alias("pairs"),
+        F.when((n >= 2) & (F.var_pop("x") > 0) & (F.var_pop("y") > 0), F.corr("x", "y")).alias("correlation"))
+    every = team_months.select("team").distinct().select("team", lags)
+    return every.join(stats, ["team", "lag"], "left").select(
+        "team", F.col("lag").cast("int").alias("lag"),
+        F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "correlation")

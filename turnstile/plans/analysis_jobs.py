@@ -250,3 +250,14 @@ def attendance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def outlet_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's share of the year's articles, to see coverage concentrating or spreading."""
     return md.outlet_share_trend(Feeds(spark, folder).media())
+
+
+def arena_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arena and year, mean attendance relative to the arena's record crowd."""
+    return bd.arena_utilisation(_eligible(spark, folder))
+
+
+def team_search_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team, monthly home attendance against searches for the team's name shifted -3..3 months."""
+    f = Feeds(spark, folder)
+    return tm.team_search_lead_lag(tm.team_search_vs_attendance(sl.eligible(f.games()), f.trends()))

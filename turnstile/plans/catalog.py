@@ -91,6 +91,8 @@ JOBS: dict[str, Job] = {
     "search_month_profile": analysis_jobs.search_month_profile,
     "term_yearly_interest": analysis_jobs.term_yearly_interest,
     "outlet_share_trend": analysis_jobs.outlet_share_trend,
+    "arena_utilisation": analysis_jobs.arena_utilisation,
+    "team_search_lead_lag": analysis_jobs.team_search_lead_lag,
     "attendance_model": analysis_jobs.attendance_model,
     "interest_forecast": analysis_jobs.interest_forecast,
     "team_clusters": analysis_jobs.team_clusters,
