@@ -110,3 +110,16 @@ def test_sample_estimates_are_close(spark):
     assert abs(r.est_total_games - exact.n) <= 0.1 * exact.n
     assert r.avg_ci_low - 2 * r.avg_std_error <= exact.a <= r.avg_ci_high + 2 * r.avg_std_error
     assert pd.notna(r.sample_max_attendance)
+
+
+def test_clusters_are_a_k_means_fixed_point(spark):
+    games = sl.eligible(Feeds(spark, data_folder("sf0.01")).games())
+    out = mo.team_clusters(games, k=3).toPandas().set_index("home_team")
+    prof = mo.team_month_profiles(games).toPandas().set_index("home_team")
+    x = prof[[f"m{m}" for m in range(1, 13)]].loc[out.index].to_numpy()
+    labels = out.cluster.to_numpy()
+    centres = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+    for i, team in enumerate(out.index):
+        dists = {c: float(np.linalg.norm(x[i] - v)) for c, v in centres.items()}
+        assert dists[labels[i]] == pytest.approx(out.distance.iloc[i], abs=1e-6)
+        assert dists[labels[i]] <= min(dists.values()) + 1e-9
