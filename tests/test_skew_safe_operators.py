@@ -42,3 +42,15 @@ def test_rolling_attendance_matches_a_window(spark):
     want = {r.game_id: (r.a, r.n) for r in ref.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k][0] - want[k][0]) < 1e-6 and got[k][1] == want[k][1] for k in want)
+
+
+def test_running_total_within_groups_with_a_hot_group(spark):
+    from turnstile.operators.ranking import running_total_within_groups
+
+    # Made-up counts: one group holds most rows.
+    rows = [("hot" if i % 5 else f"g{i % 7}", i, (i * 37) % 11) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, pos int, n long").repartition(6)
+    got = {r.pos: r.running_total for r in running_total_within_groups(df, ["grp"], [F.col("pos")], "n").collect()}
+    w = Window.partitionBy("grp").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r.pos: r.t for r in df.select("pos", F.sum("n").over(w).alias("t")).collect()}
+    assert got == want

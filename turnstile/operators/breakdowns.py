@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import calendar as cal
-from turnstile.operators.ranking import global_rank
+from turnstile.operators.ranking import global_rank, running_total_within_groups
 
 
 
@@ -136,14 +136,14 @@ def team_attendance_share(games: DataFrame) -> DataFrame:
 def attendance_percentiles(games: DataFrame, fractions: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
     """Exact nearest-rank percentiles per year: the smallest value with at least q * games rows at or below it.
 
-    Rows are first counted per (year, attendance value), so the running count
-    is a window over distinct values, not over game rows, and a year holding
-    most of the rows is no harder than any other.
+    Rows are first counted per (year, attendance value); the running count
+    over those distinct values is range-partitioned, so a year holding most
+    of the rows (or most of the distinct values) is split across tasks.
     """
     counts = games.groupBy("year", "attendance").agg(_rows().alias("_n"))
-    running = Window.partitionBy("year").orderBy("attendance").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_n").over(running)) \
-        .withColumn("_games", F.sum("_n").over(Window.partitionBy("year")))
+    counts = running_total_within_groups(counts, ["year"], [F.col("attendance")], "_n", "_cum")
+    totals = counts.groupBy("year").agg(F.sum("_n").alias("_games"))
+    counts = counts.join(totals, "year")
     aggs = [F.min(F.when(F.col("_cum") >= q * F.col("_games"), F.col("attendance"))).alias(f"p{round(q * 100)}")
             for q in fractions]
     return counts.groupBy("year").agg(F.max("_games").alias("games"), *aggs)

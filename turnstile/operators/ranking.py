@@ -63,3 +63,29 @@ def sequence_within_groups(df: DataFrame, group_cols: list[str], order: list[Col
     out = sorted_df.withColumn("_part", part).join(pieces, ["_part", *group_cols])
     return out.withColumn(seq_col, F.col("_before") + F.col("_rid") - F.col("_first") + 1) \
         .drop("_part", "_rid", "_first", "_before")
+
+
+def running_total_within_groups(df: DataFrame, group_cols: list[str], order: list[Column], value_col: str,
+                                total_col: str = "running_total") -> DataFrame:
+    """Append `total_col` = sum of `value_col` over the rows of the group up to and including this one.
+
+    Like `sequence_within_groups`, the table is range-partitioned by (group,
+    order), so a hot group spans many tasks. Each partition's slice of a group
+    is summed on its own (a window keyed by partition and group, bounded by
+    the partition's size), and the totals of the group's slices in earlier
+    partitions (one row per partition and group) are added.
+    """
+    keys = [F.col(c) for c in group_cols]
+    sorted_df = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+                 .withColumn("_rid", F.monotonically_increasing_id()))
+    sorted_df = reliable_checkpoint(sorted_df)
+    part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
+    staged = sorted_df.withColumn("_part", part)
+    inside = Window.partitionBy("_part", *group_cols).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_inside", F.sum(value_col).over(inside))
+    pieces = staged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_piece"))
+    # Over (partition, group) pieces, one row each.
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_part", *group_cols, F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_before"))
+    out = staged.join(pieces, ["_part", *group_cols])
+    return out.withColumn(total_col, F.col("_before") + F.col("_inside")).drop("_part", "_rid", "_inside", "_before")
