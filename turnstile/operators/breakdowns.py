@@ -125,9 +125,8 @@ def team_month_matrix(games: DataFrame) -> DataFrame:
 def team_attendance_share(games: DataFrame) -> DataFrame:
     """Each home team's share of its year's total attendance (NULL home teams count in the total)."""
     per_team = games.groupBy("year", "home_team").agg(F.sum("attendance").alias("team_attendance"))
-    # Summed over the aggregated (year, team) rows of each year.
-    year_total = F.sum("team_attendance").over(Window.partitionBy("year"))
-    out = per_team.withColumn("year_attendance", year_total).where(F.col("home_team").isNotNull())
+    per_year = per_team.groupBy("year").agg(F.sum("team_attendance").alias("year_attendance"))
+    out = per_team.where(F.col("home_team").isNotNull()).join(per_year, "year")
     return out.select("year", "home_team", "team_attendance", "year_attendance",
                       F.when(F.col("year_attendance") != 0,
                              F.col("team_attendance") / F.col("year_attendance")).alias("share"))

@@ -166,8 +166,7 @@ def outlet_share_trend(media: DataFrame) -> DataFrame:
     """
     per_outlet = media.groupBy(F.year("published_at").alias("year"), "media_name").agg(
         F.count(F.lit(1)).alias("articles"))
-    # Summed over the (year, outlet) rows of each year, not over articles.
-    total = F.sum("articles").over(Window.partitionBy("year"))
-    out = per_outlet.withColumn("year_articles", total).where(F.col("media_name").isNotNull())
+    per_year = per_outlet.groupBy("year").agg(F.sum("articles").alias("year_articles"))
+    out = per_outlet.where(F.col("media_name").isNotNull()).join(per_year, "year")
     return out.select("year", "media_name", "articles", "year_articles",
                       (F.col("articles") / F.col("year_articles")).alias("share"))
