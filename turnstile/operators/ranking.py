@@ -1,12 +1,18 @@
-"""Dense 1..n numbering of a whole table by a sort order, without a single-task window.
+"""Numbering and running totals without single-task windows.
 
-`row_number()` over an unpartitioned window moves every row into one task.
+`row_number()` over an unpartitioned window moves every row into one task,
+and a window partitioned by a hot key moves a third of the table into one.
 Here the table is range-partitioned by the sort key and sorted within each
-partition (a distributed sort); each row takes an id from its partition index
-and position, the per-partition row counts (one row per partition) give each
-partition's offset, and the rank is offset + position. The sorted table is
-checkpointed to the session's reliable checkpoint folder so both passes see
-the same rows in the same places, even if an executor is lost in between.
+partition (a distributed sort that splits hot keys); each row takes an id from
+its partition index and position, small per-partition (or per partition and
+group) counts give each partition's offset, and the result is offset plus the
+row's place inside its partition. The sorted table is checkpointed to the
+session's reliable checkpoint folder so both passes see the same rows in the
+same places, even if an executor is lost in between.
+
+- `global_rank`: 1..n over the whole table.
+- `sequence_within_groups`: 1..n within each group.
+- `running_total_within_groups`: cumulative sum within each group.
 """
 
 from __future__ import annotations
