@@ -116,3 +116,44 @@ def test_streams_resume_from_checkpoint_and_apply_each_row_once(spark, tmp_path)
     assert attendance_by_game(games_table(spark, f"{root}/current").current()) == WANT
     monthly = spark.read.parquet(f"{root}/monthly").collect()
     assert [(r.month, r.games) for r in monthly] == [(dt.date(2020, 6, 1), 8)]
+
+
+# Made-up article fetches: article 10 is refetched with an updated title; article 11's
+# latest fetch has an unusable date; article 12 is published long before it is fetched.
+A1 = [
+    (10, "2021-05-01 09:00:00", "Opener", "Daily A", "http://a.example/10", t(1)),
+    (11, "2021-05-02", "Trade", "Daily B", "http://b.example/11", t(1)),
+]
+A2 = [
+    (10, "2021-05-01T09:00:00Z", "Opener (updated)", "Daily A", "http://a.example/10", t(2)),
+    (11, "not a date", "Trade", "Daily B", "http://b.example/11", t(2)),
+    (12, "2019-06-03 10:00:00", "Archive", None, None, t(3)),
+]
+
+
+def test_article_streams_resume_and_count_each_row_once(spark, tmp_path):
+    from turnstile.plans.feed_jobs import articles_table
+
+    source = tmp_path / "fetches"
+    os.makedirs(source)
+
+    def write(rows, path):
+        pdf = spark.createDataFrame(rows, src.MEDIA_RAW_SCHEMA).toPandas()
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), path, coerce_timestamps="us")
+
+    write(A1, source / "part-1.parquet")
+    root = str(tmp_path / "work")
+    runs = [
+        lambda: sj.current_articles(spark, str(source), f"{root}/current", f"{root}/ck_current"),
+        lambda: sj.monthly_mentions(spark, str(source), f"{root}/mentions", f"{root}/ck_mentions"),
+    ]
+    for run in runs:
+        run().awaitTermination()
+    write(A2, source / "part-2.parquet")
+    for run in runs:
+        run().awaitTermination()
+
+    current = {r.id: r.title for r in articles_table(spark, f"{root}/current").current().collect()}
+    assert current == {10: "Opener (updated)", 12: "Archive"}
+    counts = {(str(r.month), r.media_name): r.mentions for r in spark.read.parquet(f"{root}/mentions").collect()}
+    assert counts == {("2021-05-01", "Daily A"): 2, ("2021-05-01", "Daily B"): 1, ("2019-06-01", None): 1}
