@@ -27,6 +27,30 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per `key`: the row with the smallest `order_col` (an aggregate, like `latest_per_key`)."""
+    cols = list(df.columns)
+    packed = F.struct(*[F.col(c) for c in cols])
+    first = df.groupBy(key).agg(F.min_by(packed, F.col(order_col)).alias("_row"))
+    return first.select(*[F.col("_row")[c].alias(c) for c in cols])
+
+
+def first_delivered_games(raw_games: DataFrame) -> DataFrame:
+    """One clean row per game from its first delivery; absent when that delivery fails cleaning."""
+    return cleaning.load_games(earliest_per_key(raw_games, "game_id", "ingested_at"))
+
+
+def delivery_impact(first: DataFrame, current: DataFrame) -> DataFrame:
+    """Per game month: games and mean attendance as first delivered beside the current view, and the change."""
+    a = first.groupBy("month").agg(F.count(F.lit(1)).alias("first_games"), F.avg("attendance").alias("first_avg"))
+    b = current.groupBy("month").agg(F.count(F.lit(1)).alias("current_games"),
+                                     F.avg("attendance").alias("current_avg"))
+    out = a.join(b, "month", "full")
+    return out.select("month", F.coalesce("first_games", F.lit(0)).alias("first_games"), "first_avg",
+                      F.coalesce("current_games", F.lit(0)).alias("current_games"), "current_avg",
+                      (F.col("current_avg") - F.col("first_avg")).alias("change"))
+
+
 def current_games(raw_games: DataFrame) -> DataFrame:
     """One clean row per game from its latest delivery; a game whose latest delivery fails cleaning is absent."""
     return cleaning.load_games(latest_per_key(raw_games, "game_id", "ingested_at"))

@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "upsert_games": feed_jobs.upsert_games,
     "upsert_articles": feed_jobs.upsert_articles,
     "export_clean_games": feed_jobs.export_clean_games,
+    "late_delivery_impact": feed_jobs.late_delivery_impact,
     # breakdowns, team and coverage analyses, search series, models
     "weekday_by_game_type": analysis_jobs.weekday_by_game_type,
     "season_calendar": analysis_jobs.season_calendar,

@@ -143,3 +143,9 @@ def export_clean_games(spark: SparkSession, folder: str) -> DataFrame:
 def current_eligible_games(spark: SparkSession, folder: str) -> DataFrame:
     """Current games (latest delivery per game) without all-star sides; lazy, nothing written."""
     return sl.eligible(dv.current_games(Feeds(spark, folder).games_raw()))
+
+
+def late_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, eligible games' mean attendance as first delivered beside the current view."""
+    raw = Feeds(spark, folder).games_raw()
+    return dv.delivery_impact(sl.eligible(dv.first_delivered_games(raw)), sl.eligible(dv.current_games(raw)))
