@@ -19,13 +19,26 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for a cluster session: shuffles start wide enough for very large
+# inputs and adaptive execution coalesces them to about 128 MB per task, so the
+# same jobs neither spill on huge shuffles nor schedule thousands of empty tasks
+# on small ones.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "turnstile",
                   shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; `master` None keeps the cluster's own."""
+    """A session with the recommended settings; `master` None keeps the cluster's own (and adds CLUSTER_CONF)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if not master:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
