@@ -32,19 +32,24 @@ CLUSTER_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "turnstile",
                   shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; `master` None keeps the cluster's own (and adds CLUSTER_CONF)."""
+    """A session with the recommended settings; `master` None keeps the deployment's own.
+
+    CLUSTER_CONF is added when the session turns out not to run in local mode.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    if not master:
-        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local") and not shuffle_partitions:
+        for k, v in CLUSTER_CONF.items():
+            spark.conf.set(k, v)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
