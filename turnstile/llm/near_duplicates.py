@@ -9,10 +9,12 @@
    `coordinates - matches + 1` pairs, so only these (the prefix) are merged;
    the longer posting lists are skipped and looked at for candidates alone.
 3. In each posting list all entries are first held against one of them, the
-   leader. Links that pass are joined into components. Then only entries
-   outside a list's largest component are held against the rest of the list.
-   So a group of thousands of near copies costs about one comparison per copy,
-   and no link between components is missed.
+   leader: the one whose coordinates have the most company over all lists, which
+   is the text that a family of edited copies comes from, or the nearest to it. Links that pass are joined into components. Then only entries
+   outside a list's largest component are held against the rest of the list, and
+   only where their sketches allow it. A sketch has one bit per shingle hash, set
+   if an odd number of shingles fall on it. Two sketches never differ in more
+   bits than their sets do in shingles, so this drops no true link.
 4. A candidate pair that collides often enough is confirmed on its full
    shingle sets.
 """
@@ -31,6 +33,17 @@ from turnstile.operators.components import connected_components
 from turnstile.session import reliable_checkpoint
 
 
+SKETCH_WORDS = 16
+
+
+def _sketches(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per set, 64 * SKETCH_WORDS bits that say whether an odd number of its hashes fall on them."""
+    texts = len(bounds) - 1
+    bit = np.repeat(np.arange(texts), np.diff(bounds)) * (64 * SKETCH_WORDS) + (mix(found) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    odd = np.bincount(bit, minlength=texts * 64 * SKETCH_WORDS).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<i8")
+
+
 def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -44,7 +57,7 @@ def _set_ids(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int, coordinates: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, postings): postings holds one hash per (coordinate, MinHash value)."""
+    """(doc_id, n_shingles, set_id, postings, sketch): postings holds one hash per (coordinate, MinHash value)."""
     salts = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64))
     flips, factors = salts[:coordinates], salts[coordinates:] | np.uint64(1)
 
@@ -64,11 +77,13 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int, coordi
             ends = np.concatenate([[0], np.cumsum((sizes > 0) * coordinates)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(_set_ids(found, bounds)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(posts.view(np.int64).ravel()))],
-                ["doc_id", "n_shingles", "set_id", "postings"])
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(posts.view(np.int64).ravel())),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_WORDS),
+                                         pa.array(_sketches(found, bounds)))],
+                ["doc_id", "n_shingles", "set_id", "postings", "sketch"])
 
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return picked.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, postings array<long>")
+    return picked.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, postings array<long>, sketch array<long>")
 
 
 def _confirm(pairs: DataFrame, shared: DataFrame, texts: DataFrame, shingle: int, matches: int,
@@ -131,17 +146,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = posted.join(counts, "key").groupBy("set_id", "doc_id") \
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("posts")).where(F.size("posts") >= matches)
-    shared = reliable_checkpoint(shared.select("set_id", "doc_id", F.col("posts.key").alias("keys")))
-    prefix = shared.select("set_id", F.explode(F.slice("keys", F.lit(1), F.size("keys") - matches + 1)).alias("key"))
+    company = F.aggregate("posts.n", F.lit(0).cast("long"), lambda total, n: total + n)
+    shared = reliable_checkpoint(shared.select("set_id", "doc_id", F.col("posts.key").alias("keys"), company.alias("company")))
+    prefix = shared.select("set_id", "company", F.explode(F.slice("keys", F.lit(1), F.size("keys") - matches + 1)).alias("key"))
     prefix = reliable_checkpoint(prefix)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    leaders = prefix.groupBy("key").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = prefix.groupBy("key").agg(F.max(F.struct("company", "set_id")).alias("top"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("key", F.col("top.set_id").alias("a"))
     led = prefix.join(leaders, "key").where(F.col("a") != F.col("set_id")) \
         .select("a", F.col("set_id").alias("b")).distinct()
     links = _confirm(led, shared, texts, shingle, matches, percent)
 
-    rest = _across_components(prefix, connected_components(links, "a", "b")).join(
+    sketches = full.join(shared.select("set_id"), "set_id", "left_semi").select("set_id", "n_shingles", "sketch") \
+        .dropDuplicates(["set_id"])
+    rest = _across_components(prefix, connected_components(links, "a", "b"), sketches, percent).join(
         led.select("a", "b"), ["a", "b"], "left_anti")
     links = links.unionByName(_confirm(rest, shared, texts, shingle, matches, percent))
 
@@ -161,16 +180,22 @@ def _own(alone: Column) -> Column:
     return F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
 
 
-def _across_components(prefix: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a < b) of entries in one posting list but in different components."""
+def _across_components(prefix: DataFrame, components: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of entries in one posting list but in different components, unless their sketches differ too much."""
     placed = prefix.join(components.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")) \
         .where("parts > 1").select("key", F.col("top.component").alias("main"))
-    mixed = reliable_checkpoint(placed.join(largest, "key"))
-    outside = mixed.where("component != main").select("key", F.col("set_id").alias("x"), F.col("component").alias("cx"))
-    return outside.join(mixed, "key").where("component != cx AND (component = main OR x < set_id)") \
+    mixed = reliable_checkpoint(placed.join(largest, "key").join(sketches, "set_id"))
+    outside = mixed.where("component != main").select(
+        "key", F.col("set_id").alias("x"), F.col("component").alias("cx"), F.col("n_shingles").alias("nx"),
+        F.col("sketch").alias("sx"))
+    bits = sum((F.bit_count(F.col("sx")[i].bitwiseXOR(F.col("sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # At a similarity of p, the sets differ in at most (1 - p) / (1 + p) of their sizes' sum.
+    near = bits * (100 + percent) <= (F.col("nx") + F.col("n_shingles")) * (100 - percent)
+    apart = (F.col("component") != F.col("cx")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("set_id")))
+    return outside.join(mixed.withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & apart & near) \
         .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
 
 
