@@ -141,11 +141,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     signed = reliable_checkpoint(signatures(docs, id_col, text_col, shingle, coordinates))
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    entries = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("postings").alias("postings"))
-    posted = entries.select("set_id", "doc_id", F.explode("postings").alias("key"))
+    entries = full.groupBy("set_id").agg(F.first("postings").alias("postings"))
+    posted = entries.select("set_id", F.explode("postings").alias("key"))
     counts = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = posted.join(counts, "key").groupBy("set_id", "doc_id") \
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("posts")).where(F.size("posts") >= matches)
+    shared = posted.join(counts, "key").groupBy("set_id") \
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("posts")).where(F.size("posts") >= matches) \
+        .join(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id")
     company = F.aggregate("posts.n", F.lit(0).cast("long"), lambda total, n: total + n)
     shared = reliable_checkpoint(shared.select("set_id", "doc_id", F.col("posts.key").alias("keys"), company.alias("company")))
     prefix = shared.select("set_id", "company", F.explode(F.slice("keys", F.lit(1), F.size("keys") - matches + 1)).alias("key"))
