@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.words import find_words, mix, slices, text_bytes, windows
 
 WINDOW = 8
+SLICE_BYTES = 1 << 20  # small enough for the processor's cache
 LEAST_WORDS = 5
 FILTER_BITS = 1 << 24
 UNITS = ("mm cm m km in ft yd mi g kg mg lb oz t ml l cl s sec min h hr hours minutes seconds days weeks months years "
@@ -65,9 +66,9 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sentence = opens.copy()
     sentence[1:] |= stop[words.begin[1:]] > stop[words.end[:-1]]
     number = letters[words.end] == letters[words.begin]
-    unit = np.isin(words.hashes, UNIT_HASHES)
-    unit[1:] &= number[:-1]
-    unit &= ~opens
+    unit = np.zeros(len(number), bool)
+    after = np.flatnonzero(number[:-1] & ~opens[1:]) + 1
+    unit[after] = np.isin(words.hashes[after], UNIT_HASHES)
     # One capital at the front; a text all in capitals has no names to tell.
     name = capital[words.begin] & (capitals[words.end] - capitals[words.begin] == 1) & (words.end - words.begin > 2)
     name &= ~sentence & ~unit
@@ -96,7 +97,7 @@ def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None)
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 kind, value, bounds = templates(part.column("text"))
                 length = np.diff(bounds)
                 for size in sizes:

@@ -28,7 +28,7 @@ from turnstile.llm.ngram_trie import DECODED, SuccessorTrie
 from turnstile.llm.words import mix, slices, text_bytes, word_hashes
 from turnstile.session import reliable_checkpoint
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 SHARD_WORDS = 4_000_000
 SPREAD = 4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -54,6 +54,11 @@ def _unpack(data: bytes, dtype: type, length: int) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(size, length).T).view(dtype).ravel()
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """One block at a time, as each is large."""
+    return (batch.slice(n, 1).to_pylist()[0] for n in range(batch.num_rows))
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -98,7 +103,7 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
     """What each block asks of each shard: words and pairs with their counts in the block's training documents."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 block = Block(row, shards)
                 counts = np.bincount(block.ids[block.trained], minlength=len(block.words)).astype(np.uint32)
                 places = np.searchsorted(block.pairs, np.sort(block.tokens[block.trained]))
@@ -169,7 +174,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 block = Block(row, shards)
                 counts, codes = np.zeros(len(block.words), np.uint64), np.zeros(len(block.pairs), np.uint8)
                 for part in row["answers"]:
