@@ -28,8 +28,8 @@ from turnstile.llm.ngram_trie import DECODED, SuccessorTrie
 from turnstile.llm.words import mix, slices, text_bytes, word_hashes
 from turnstile.session import reliable_checkpoint
 
-BLOCK_BYTES = 16 << 20
-SHARD_WORDS = 4_000_000
+BLOCK_BYTES = 12 << 20
+SHARD_WORDS = 2_000_000
 SPREAD = 4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 DISCOUNT = 0.75
