@@ -21,13 +21,21 @@ def _star_step(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
     least = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("_least"))
     large = both.join(least, "hi").where(F.col("lo") > F.col("hi")) \
-        .select(F.col("lo").alias("hi"), F.col("_least").alias("lo")).distinct()
+        .select(F.col("lo").alias("hi"), F.col("_least").alias("lo")).repartition("hi").distinct()
     least = large.groupBy("hi").agg(F.min("lo").alias("_least"))
     moved = large.join(least, "hi").where(F.col("lo") != F.col("_least")) \
         .select(F.col("lo").alias("hi"), F.col("_least").alias("lo"))
     return moved.unionByName(least.withColumnRenamed("_least", "lo")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to exactly one."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("up")).unionByName(
+        links.select(F.col("lo").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")) \
+        .where("up > 1 OR (up = 1 AND low = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest node reachable.
 
@@ -39,8 +47,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
     pairs = reliable_checkpoint(pairs)
     links = pairs.where("hi != lo")
-    while not links.join(links.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty() \
-            or not links.groupBy("hi").count().where("count > 1").isEmpty():
+    while not _settled(links):
         links = reliable_checkpoint(_star_step(links))
     centres = pairs.select(F.col("lo").alias("node")).unionByName(pairs.select(F.col("hi").alias("node"))).distinct()
     return centres.join(links.withColumnRenamed("hi", "node"), "node", "left") \
