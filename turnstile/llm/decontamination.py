@@ -138,7 +138,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     windows lie in it one after the other, with consistent slots. `at` is the
     template word where the item would begin, and changed_slots counts the
     item's numbers, names and units that have other values in the document (0:
-    a plain copy).
+    a plain copy). In a text all in capitals names can't be told from other
+    words, so only items without names are found there.
 
     Items of fewer than five words can't be told from ordinary phrases and match
     nothing, nor do null or empty texts. Rows without an id can't be reported.
@@ -172,5 +173,5 @@ def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns; rows without an id all stay."""
-    leaks = benchmark_leaks(docs, benchmark, id_col, **options).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(leaks, F.col(id_col) == F.col("_leak_id"), "left_anti")
+    leaks = benchmark_leaks(docs, benchmark, id_col, **options).select("doc_id").distinct()
+    return docs.join(leaks, docs[id_col] == leaks["doc_id"], "left_anti")

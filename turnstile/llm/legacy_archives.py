@@ -116,7 +116,7 @@ def write_warc(records: DataFrame, folder: str, revisit_bytes: int = 100, file_b
     not the payload.
     """
     seen = reliable_checkpoint(records.select("record_id", "digest", "n_bytes", "key"))
-    files = math.ceil((seen.agg(F.sum("n_bytes")).first()[0] or 0) / file_bytes) or 1
+    mean = seen.agg(F.avg("n_bytes")).first()[0] or 0
     order = F.struct(F.col("key").isNull(), "key", "record_id", "url", "date")
     firsts = records.where(F.col("n_bytes") >= revisit_bytes).groupBy("digest") \
         .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -143,9 +143,9 @@ def write_warc(records: DataFrame, folder: str, revisit_bytes: int = 100, file_b
         line("WARC-Refers-To-Date", iso("origin_date")), line("WARC-Profile", F.when(again, F.lit(REVISIT_PROFILE))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    records.repartition(files, "record_id").join(revisits.repartition(files, "record_id"), "record_id", "left") \
+    records.join(revisits, "record_id", "left") \
         .select(F.concat(F.encode(head, "UTF-8"), block).cast("string").alias("value")) \
-        .write.option("lineSep", "\r\n\r\n").text(folder)  # two line breaks end every record
+        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", math.ceil(file_bytes / (mean + 1000))).text(folder)  # two line breaks end every record
 
 
 def warc_records(content: bytes) -> Iterator[tuple[str, memoryview]]:

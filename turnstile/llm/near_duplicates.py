@@ -206,9 +206,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of rows that repeat an id and text one stays. Rows without an id all stay.
     """
     kept = near_duplicates(docs, id_col, text_col, **options).where(F.col("kept") & F.col("doc_id").isNotNull()) \
-        .select(F.col("doc_id").alias("_kept_id")).distinct()
-    once = docs.join(kept, F.col(id_col) == F.col("_kept_id"), "left_semi") \
-        .withColumn("_digest", F.xxhash64(text_col)).dropDuplicates([id_col, "_digest"]).drop("_digest")
+        .select("doc_id").distinct()
+    digest = max(docs.columns, key=len) + "_digest"  # longer than any column, so it clashes with none
+    once = docs.join(kept, docs[id_col] == kept["doc_id"], "left_semi") \
+        .withColumn(digest, F.xxhash64(text_col)).dropDuplicates([id_col, digest]).drop(digest)
     return once.unionByName(docs.where(F.col(id_col).isNull()))
 
 
