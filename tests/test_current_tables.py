@@ -55,35 +55,35 @@ def test_latest_delivery_wins_in_one_pass(spark):
 def test_batch_split_order_and_replay_do_not_matter(spark, tmp_path):
     for i, batches in enumerate(([B1 + B2], [B1, B2], [B2, B1], [B1, B2, B1, B2])):
         table = games_table(spark, str(tmp_path / f"t{i}"))
-        for version, rows in enumerate(batches):
-            table.merge(raw(spark, rows), version)
+        for rows in batches:
+            table.merge(raw(spark, rows))
         current = table.current()
         assert attendance_by_game(current) == WANT
         assert current.columns == list(cleaning.GAME_COLUMNS)
 
 
-def test_snapshots_fold_batches_without_changing_the_result(spark, tmp_path):
+def test_batches_merged_after_a_snapshot_count(spark, tmp_path):
     table = games_table(spark, str(tmp_path / "t"))
-    table.compact_every = 2
-    for version, rows in enumerate([B2, B1, B1, B2, B1]):
-        table.merge(raw(spark, rows), version)
-        seen = set(B2 if version in (0, 3) else B1) | (set(B1 + B2) if version else set())
-        assert table.current().count() == cleaning.load_games(dv.latest_per_key(
-            raw(spark, list(seen)), "game_id", "ingested_at")).count()
-    done = table.commits()
-    assert done["batch"] == [0, 1, 2, 3, 4] and done["snapshot"] == [1, 3]
-    assert attendance_by_game(table.current()) == WANT
-    assert table.compact() == 4
-    assert attendance_by_game(table.current()) == WANT
-
-
-def test_rerunning_a_batch_rewrites_its_version(spark, tmp_path):
-    table = games_table(spark, str(tmp_path / "t"))
-    table.merge(raw(spark, B1), 0)
-    table.merge(raw(spark, B2), 1)
-    table.merge(raw(spark, B2), 1)  # the same batch again, as after a crash before its commit was seen
-    assert table.committed_versions() == [0, 1]
-    assert attendance_by_game(table.current()) == WANT
+    assert table.current().count() == 0
+    table.merge(raw(spark, B2))
+    table.compact()
+    late = (6, *ROW, "600", t(1))  # an old delivery of a game not seen so far
+    table.merge(raw(spark, B1 + [late]))
+    assert attendance_by_game(table.current()) == WANT | {6: 600.0}
+    table.compact()
+    table.compact()
+    assert table.pending()[2] == [] and attendance_by_game(table.current()) == WANT | {6: 600.0}
+
+
+def test_a_stream_with_a_new_checkpoint_adds_to_the_table(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for n, rows in enumerate((B1, B2)):
+        source = tmp_path / f"deliveries-{n}"
+        os.makedirs(source)
+        _write_file(spark, rows, source / "part.parquet")
+        sj.current_games(spark, str(source), root, str(tmp_path / f"checkpoint-{n}")).awaitTermination()
+        games_table(spark, root).compact()
+    assert attendance_by_game(games_table(spark, root).current()) == WANT
 
 
 def _write_file(spark, rows, path):

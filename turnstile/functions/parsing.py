@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In all patterns (?U) lets \s match Unicode spaces as well, such as a no-break space.
+
 # A number: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent, surrounded by optional white space. Thousands
 # separators, words, NaN, infinity and trailing letters do not match.
-NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A month written as a number 1-12, leading zeros allowed.
 MONTH_NUMBER_PATTERN = r"^0*([1-9]|1[0-2])$"
@@ -31,13 +33,13 @@ MONTH_NAMES = {
 # optional 1-6 digit fraction and an optional 'Z' or +HH:MM / -HH:MM offset.
 # Groups: 1 date, 2 time, 3 fraction. The offset is matched and ignored.
 TIMESTAMP_PATTERN = (
-    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\s*$"
 )
 
 # A month key: YYYY-MM or YYYY-MM-DD, surrounded by optional white space.
 # Groups: 1 the whole text (month or date), 2 the year-month part.
-PERIOD_PATTERN = r"^\s*(([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?)\s*$"
+PERIOD_PATTERN = r"(?U)^\s*(([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?)\s*$"
 
 # White space removed from both ends of a cell: ASCII space, tab, line breaks,
 # form feed, vertical tab, and the Unicode spaces a spreadsheet may leave.
@@ -52,10 +54,12 @@ def strip(col: Column) -> Column:
 def parse_number(col: Column) -> Column:
     """Text to double when the trimmed text is a plain decimal number, else NULL.
 
-    One regex pass: the extract is empty exactly when the text does not match.
+    One regex pass: the extract is empty, and so no number, when the text does not
+    match. A number too large for a double is NULL as well.
     """
     text = F.regexp_extract(col, NUMBER_PATTERN, 1)
-    return F.when(text != "", text.cast("double"))
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def truncate_to_int(num: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions import calendar as cal
-from turnstile.operators.ranking import global_rank, running_total_within_groups
+from turnstile.operators.ranking import global_rank, running_total_within_groups, sequence_within_groups
 
 
 
@@ -76,8 +76,8 @@ def team_year_ranking(games: DataFrame) -> DataFrame:
     """Home teams ranked within each year by mean attendance; ties by name."""
     stats = games.where(F.col("home_team").isNotNull()).groupBy("year", "home_team").agg(
         _rows().alias("games"), _avg().alias("avg_attendance"))
-    w = Window.partitionBy("year").orderBy(F.desc("avg_attendance"), F.asc("home_team"))
-    return stats.withColumn("year_rank", F.row_number().over(w))
+    ranked = sequence_within_groups(stats, ["year"], [F.desc("avg_attendance"), F.asc("home_team")], "year_rank")
+    return ranked.withColumn("year_rank", F.col("year_rank").cast("int"))
 
 
 def _means(games: DataFrame, key: str) -> DataFrame:

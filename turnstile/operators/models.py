@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,9 @@ FORECAST_SCHEMA = T.StructType([
 ])
 
 
+PRIOR_SPREAD = 10.0  # interest runs from 0 to 100
+
+
 def _fit_seasonal_trend(horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
@@ -97,13 +100,17 @@ def _fit_seasonal_trend(horizon: int):
             return np.column_stack([seasonal, (tt - t0) / 12.0])
 
         x = design(t)
-        coef, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ coef
-        dof = max(len(y) - np.linalg.matrix_rank(x), 1)
-        sigma = float(np.sqrt((resid ** 2).sum() / dof))
+        # The month levels are pulled towards the series' mean and the trend towards none,
+        # by as much as one and twelve observations, so that any history gives a forecast.
+        middle, pull = y.mean(), np.diag([1.0] * 12 + [12.0])
+        solve = np.linalg.solve(x.T @ x + pull, x.T)
+        coef = solve @ (y - middle)
+        free = len(y) - np.trace(x @ solve)
+        # One more observation that is PRIOR_SPREAD off keeps short series' intervals open.
+        sigma = float(np.sqrt((((y - middle - x @ coef) ** 2).sum() + PRIOR_SPREAD ** 2) / (free + 1)))
         last = t.max()
         future = last + np.arange(1, horizon + 1)
-        pred = design(future) @ coef
+        pred = middle + design(future) @ coef
         years, months = (future // 12).astype(int), (future % 12).astype(int) + 1
         return pd.DataFrame({
             "term": pdf["term"].iloc[0], "geo": pdf["geo"].iloc[0],
@@ -115,20 +122,16 @@ def _fit_seasonal_trend(horizon: int):
     return fit
 
 
-def interest_forecast(trends: DataFrame, horizon: int = 12, term: str = LEAGUE_TERM,
-                      min_history: int = 24) -> DataFrame:
-    """Next `horizon` months of mean interest for each series of `term` (one per region).
+def interest_forecast(trends: DataFrame, horizon: int = 12, term: str = LEAGUE_TERM) -> DataFrame:
+    """Next `horizon` months of mean interest for each series of `term` (one per region), whatever its length.
 
-    Per series: monthly means (repeated exports averaged), then least squares
-    on twelve month-of-year levels plus a linear trend; lower and upper are
-    the forecast +/- 1.96 residual standard deviations. Series with fewer
-    than `min_history` months are skipped.
+    Per series: monthly means (repeated exports averaged), then penalised least
+    squares on twelve month-of-year levels plus a linear trend; lower and upper
+    are the forecast +/- 1.96 residual standard deviations.
     """
-    monthly = (trends.where(F.col("term") == term)
-               .groupBy("term", "geo", "period").agg(F.avg("interest").alias("avg_interest")))
-    sized = monthly.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("term", "geo")))
-    return (sized.where(F.col("_n") >= min_history).drop("_n")
-            .groupBy("term", "geo").applyInPandas(_fit_seasonal_trend(horizon), FORECAST_SCHEMA))
+    return trends.where(F.col("term") == term) \
+        .groupBy("term", "geo", "period").agg(F.avg("interest").alias("avg_interest")) \
+        .groupBy("term", "geo").applyInPandas(_fit_seasonal_trend(horizon), FORECAST_SCHEMA)
 
 
 # --- team clusters ---------------------------------------------------------------------------

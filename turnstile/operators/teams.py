@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.components import connected_components
 from turnstile.operators.ranking import sequence_within_groups
-from turnstile.session import reliable_checkpoint
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
@@ -78,38 +78,13 @@ def team_attendance_trend(games: DataFrame, base_year: int = 2000) -> DataFrame:
                         F.when(fit, F.col("_my") - slope * F.col("_mx")).alias("intercept"))
 
 
-def team_edges(games: DataFrame) -> DataFrame:
-    """Distinct undirected team pairs that met (both directions listed)."""
-    pairs = games.where(F.col("home_team").isNotNull() & F.col("away_team").isNotNull()) \
-        .select(F.col("home_team").alias("src"), F.col("away_team").alias("dst")).distinct()
-    return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def team_matchup_components(games: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected groups of teams linked by having played each other.
-
-    Minimum-label propagation over the distinct team pairs: every team starts
-    as its own label and repeatedly takes the smallest label among itself and
-    its opponents until nothing changes; rounds grow with the graph's
-    diameter, not its size. Each round's labels are checkpointed to the
-    shared checkpoint folder, so lineage stays short and a lost executor
-    recomputes at most one round.
-    """
-    edges = reliable_checkpoint(team_edges(games))
-    teams = games.select(F.col("home_team").alias("team")).unionByName(
-        games.select(F.col("away_team").alias("team"))).where(F.col("team").isNotNull()).distinct()
-    labels = reliable_checkpoint(teams.select("team", F.col("team").alias("component")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges.src == labels.team).select(F.col("dst").alias("team"), "component")
-        updated = labels.unionByName(offered).groupBy("team").agg(F.min("component").alias("component"))
-        updated = reliable_checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "team") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"team components did not settle within {max_rounds} rounds")
+def team_matchup_components(games: DataFrame) -> DataFrame:
+    """Connected groups of teams linked by having played each other, however long the chain between them."""
+    pairs = games.select("home_team", "away_team").distinct()
+    linked = connected_components(pairs, "home_team", "away_team")
+    teams = pairs.select(F.explode(F.array("home_team", "away_team")).alias("team")).where("team IS NOT NULL").distinct()
+    labels = teams.join(linked.withColumnRenamed("node", "team"), "team", "left") \
+        .select("team", F.coalesce("component", "team").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("team", "component", "component_size")
 

@@ -29,18 +29,17 @@ def _reorder(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def load_games(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the game feed and write it partitioned by year; returns the written table."""
     out = f"{work_folder(spark, 'load_games')}/games"
-    # The feed is stored in delivery order, which follows game dates, so each
-    # task already writes few year folders; no extra shuffle before the write.
-    sinks.write_table(Feeds(spark, folder).games(), out, ("year",))
-    return _reorder(spark.read.parquet(out), cleaning.GAME_COLUMNS)
+    clean = Feeds(spark, folder).games()
+    sinks.write_table(clean, out, ("year",))
+    return _reorder(spark.read.schema(clean.schema).parquet(out), cleaning.GAME_COLUMNS)
 
 
 def load_media(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the article feed and write it partitioned by month; returns the written table."""
     out = f"{work_folder(spark, 'load_media')}/articles"
-    # Stored in fetch order, which follows publication months: no shuffle before the write.
-    sinks.write_table(Feeds(spark, folder).media(), out, ("month",))
-    return _reorder(spark.read.parquet(out), cleaning.MEDIA_COLUMNS)
+    clean = Feeds(spark, folder).media()
+    sinks.write_table(clean, out, ("month",))
+    return _reorder(spark.read.schema(clean.schema).parquet(out), cleaning.MEDIA_COLUMNS)
 
 
 def load_search_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +118,7 @@ def articles_table(spark: SparkSession, root: str) -> CurrentTable:
 def upsert_games(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered game records into a fresh current games table; returns that table."""
     table = games_table(spark, work_folder(spark, "upsert_games"))
-    table.merge(Feeds(spark, folder).games_raw(), 0)
+    table.merge(Feeds(spark, folder).games_raw())
     table.compact()
     return _reorder(table.current(), cleaning.GAME_COLUMNS)
 
@@ -127,7 +126,7 @@ def upsert_games(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the fetched articles into a fresh current articles table; returns that table."""
     table = articles_table(spark, work_folder(spark, "upsert_articles"))
-    table.merge(Feeds(spark, folder).media_raw(), 0)
+    table.merge(Feeds(spark, folder).media_raw())
     table.compact()
     return _reorder(table.current(), cleaning.MEDIA_COLUMNS)
 

@@ -2,28 +2,27 @@
 
 Layout under the table's root folder:
 
-    batches/<n>            latest raw delivery per key within batch n (Parquet)
-    snapshots/<n>/state    latest raw delivery per key over every batch up to n
-    snapshots/<n>/table    the published table: that state, cleaned
-    commits/batch-<n>      written after batches/<n>; a batch without it is ignored
-    commits/snapshot-<n>   written after snapshots/<n>
+    batches/<name>           latest raw delivery per key within one merge (Parquet)
+    snapshots/<name>/state   latest raw delivery per key over the batches it covers
+    snapshots/<name>/table   the published table: that state, cleaned
+    commits                  one JSON row per finished batch or snapshot
 
-A merge writes only its own batch, so its cost grows with the batch, not with
-the table. Every `compact_every` batches a snapshot folds the batches since
-the previous snapshot into a new full state and published table. Reading the
-current table takes the newest snapshot plus the batches committed after it.
+Every merge and snapshot writes a folder of its own and counts only once its
+row is in commits, so a stopped or repeated attempt never harms what is there.
+A snapshot's row names the batches it covers. Whatever else is committed is
+pending, and the current table is the newest snapshot plus all pending batches.
 
 "Latest per key" is an aggregate that is commutative and idempotent, so the
 result does not depend on how deliveries are split into batches or in what
-order batches arrive, and replaying a batch changes nothing: batch n always
-rewrites batches/<n>. Keeping the raw latest delivery (not only clean rows)
-means a key whose newest delivery fails cleaning disappears from the table,
-with no fallback to an older delivery.
+order batches arrive, and merging a batch again changes nothing. Keeping the
+raw latest delivery (not only clean rows) means a key whose newest delivery
+fails cleaning disappears from the table, with no fallback to an older delivery.
 """
 
 from __future__ import annotations
 
-import re
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,7 +33,7 @@ from pyspark.sql import types as T
 
 from turnstile.operators.deliveries import latest_per_key
 
-_MARK = re.compile(r"/commits/(batch|snapshot)-(\d+)(/|$)")
+_COMMITS = "kind string, name string, at long, covers array<string>"
 
 
 @dataclass
@@ -45,80 +44,57 @@ class CurrentTable:
     order_col: str
     raw_schema: T.StructType
     clean: Callable[[DataFrame], DataFrame]
-    compact_every: int = 16
 
-    # --- commit markers ----------------------------------------------------------
+    # --- commits ---------------------------------------------------------------------
 
-    def _commit(self, kind: str, n: int) -> None:
-        (self.spark.createDataFrame([(n,)], "version long").coalesce(1)
-         .write.mode("overwrite").json(f"{self.root}/commits/{kind}-{n:020d}"))
+    def _commit(self, kind: str, name: str, covers: list[str]) -> None:
+        self.spark.createDataFrame([(kind, name, time.time_ns(), covers)], _COMMITS).coalesce(1) \
+            .write.mode("append").json(f"{self.root}/commits")
 
-    def commits(self) -> dict[str, list[int]]:
-        """Committed batch and snapshot numbers (one tiny marker file each)."""
-        found: dict[str, set[int]] = {"batch": set(), "snapshot": set()}
+    def pending(self) -> tuple[str | None, list[str], list[str]]:
+        """The newest snapshot, the batches it covers and the committed batches it does not."""
         try:
-            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                     .option("pathGlobFilter", "*.json").load(f"{self.root}/commits").select("path").collect())
-        except AnalysisException:
-            files = []
-        for row in files:
-            m = _MARK.search(row.path)
-            if m:
-                found[m.group(1)].add(int(m.group(2)))
-        return {k: sorted(v) for k, v in found.items()}
-
-    def committed_versions(self) -> list[int]:
-        return self.commits()["batch"]
-
-    # --- paths -----------------------------------------------------------------------
-
-    def _batch(self, n: int) -> str:
-        return f"{self.root}/batches/{n:020d}"
-
-    def _snapshot(self, n: int) -> str:
-        return f"{self.root}/snapshots/{n:020d}"
-
-    def _rows(self, snapshot: int | None, batches: list[int]) -> DataFrame:
-        paths = ([f"{self._snapshot(snapshot)}/state"] if snapshot is not None else []) + \
-                [self._batch(b) for b in batches]
+            commits = self.spark.read.schema(_COMMITS).json(f"{self.root}/commits")
+        except AnalysisException:  # nothing has been merged yet
+            return None, [], []
+        newest = commits.where("kind = 'snapshot'").orderBy(F.desc("at")).first()
+        covered = newest.covers if newest else []
+        batches = {r.name for r in commits.where("kind = 'batch'").select("name").collect()}
+        return newest and newest.name, covered, sorted(batches - set(covered))
+
+    def _rows(self, snapshot: str | None, batches: list[str]) -> DataFrame:
+        paths = ([f"{self.root}/snapshots/{snapshot}/state"] if snapshot else []) + \
+                [f"{self.root}/batches/{b}" for b in batches]
         return self.spark.read.schema(self.raw_schema).parquet(*paths)
 
     # --- writing ---------------------------------------------------------------------
 
-    def merge(self, batch_raw: DataFrame, n: int) -> None:
-        """Record batch `n` of raw deliveries; fold into a new snapshot every `compact_every` batches."""
+    def merge(self, batch_raw: DataFrame) -> None:
+        """Add a batch of raw deliveries; the cost grows with the batch, not with the table."""
+        name = uuid.uuid4().hex
         batch = batch_raw.select(*[F.col(f.name).cast(f.dataType) for f in self.raw_schema.fields])
-        latest_per_key(batch, self.key, self.order_col).write.mode("overwrite").parquet(self._batch(n))
-        self._commit("batch", n)
-        if len(self._pending(self.commits())[1]) >= self.compact_every:
-            self.compact()
-
-    @staticmethod
-    def _pending(done: dict[str, list[int]]) -> tuple[int | None, list[int]]:
-        last = max(done["snapshot"], default=None)
-        return last, [b for b in done["batch"] if last is None or b > last]
-
-    def compact(self) -> int | None:
-        """Write a snapshot (full state and published table) covering every committed batch."""
-        last, pending = self._pending(self.commits())
-        if not pending:
-            return last
-        n = max(pending)
-        target = self._snapshot(n)
-        merged = latest_per_key(self._rows(last, pending), self.key, self.order_col)
-        merged.write.mode("overwrite").parquet(f"{target}/state")
+        latest_per_key(batch, self.key, self.order_col).write.parquet(f"{self.root}/batches/{name}")
+        self._commit("batch", name, [])
+
+    def compact(self) -> None:
+        """Write a snapshot of every committed batch. Run it on a schedule: it rewrites the whole table."""
+        last, covered, batches = self.pending()
+        if not batches:
+            return
+        name = uuid.uuid4().hex
+        target = f"{self.root}/snapshots/{name}"
+        latest_per_key(self._rows(last, batches), self.key, self.order_col).write.parquet(f"{target}/state")
         state = self.spark.read.schema(self.raw_schema).parquet(f"{target}/state")
-        self.clean(state).write.mode("overwrite").parquet(f"{target}/table")
-        self._commit("snapshot", n)
-        return n
+        self.clean(state).write.parquet(f"{target}/table")
+        self._commit("snapshot", name, covered + batches)
 
     # --- reading ---------------------------------------------------------------------
 
     def current(self) -> DataFrame:
-        """The current table: newest snapshot plus the batches committed after it."""
-        last, pending = self._pending(self.commits())
-        if not pending:
-            if last is None:
-                return self.clean(self.spark.createDataFrame([], self.raw_schema))
-            return self.spark.read.parquet(f"{self._snapshot(last)}/table")
-        return self.clean(latest_per_key(self._rows(last, pending), self.key, self.order_col))
+        """The current table: newest snapshot plus the batches it does not cover."""
+        last, _, batches = self.pending()
+        if batches:
+            return self.clean(latest_per_key(self._rows(last, batches), self.key, self.order_col))
+        if last is None:
+            return self.clean(self.spark.createDataFrame([], self.raw_schema))
+        return self.spark.read.parquet(f"{self.root}/snapshots/{last}/table")

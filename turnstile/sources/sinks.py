@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,18 +29,14 @@ _CSV_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
-                cluster_by: tuple[str, ...] = ()) -> None:
-    """Write `df` to `path`; rewriting replaces only the partitions present in `df`.
+def _gathered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows of one partition value in few tasks, so few files; adaptive execution splits a large value again."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
-    With `cluster_by`, rows are first range-partitioned by (partition_by,
-    cluster_by): each task then writes a few contiguous partition folders
-    instead of a file in every folder, and a partition value holding a large
-    share of the rows is split across tasks by the cluster columns.
-    """
-    if partition_by and cluster_by:
-        df = df.repartitionByRange(*partition_by, *cluster_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Write `df` to `path`; rewriting replaces only the partitions present in `df`."""
+    writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -51,16 +48,24 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
     Commas, quotes and newlines are quoted, leading and trailing blanks are
     kept, and an empty string stays distinct from NULL.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
+    writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a `write_csv` folder back by header name, converting each column to `schema`'s type."""
-    raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-           .option("emptyValue", EMPTY_MARK).option("inferSchema", "false").csv(path))
+    """Read a `write_csv` folder back by header name, converting each column to `schema`'s type.
+
+    A folder without files, as an empty partitioned table leaves it, is an empty table.
+    """
+    try:
+        raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+               .option("emptyValue", EMPTY_MARK).option("inferSchema", "false").csv(path))
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")

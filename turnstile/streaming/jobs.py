@@ -92,7 +92,7 @@ def current_games(spark: SparkSession, source: str, table_root: str, checkpoint:
     """Keep the current games table at `table_root` up to date from the delivery stream."""
     table = games_table(spark, table_root)
     return _start(_raw_games(spark, source, max_files_per_trigger), checkpoint,
-                  lambda batch, batch_id: table.merge(batch, batch_id), trigger_once=trigger_once)
+                  lambda batch, batch_id: table.merge(batch), trigger_once=trigger_once)
 
 
 def current_articles(spark: SparkSession, source: str, table_root: str, checkpoint: str,
@@ -100,7 +100,7 @@ def current_articles(spark: SparkSession, source: str, table_root: str, checkpoi
     """Keep the current articles table at `table_root` up to date from the article stream."""
     table = articles_table(spark, table_root)
     return _start(_raw_media(spark, source, max_files_per_trigger), checkpoint,
-                  lambda batch, batch_id: table.merge(batch, batch_id), trigger_once=trigger_once)
+                  lambda batch, batch_id: table.merge(batch), trigger_once=trigger_once)
 
 
 def _overwrite(path: str):
