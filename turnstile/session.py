@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
     Jobs that cut lineage or keep state write only below it. When the session
-    names none: in local mode (one machine, whose disk every task shares) a
-    fresh temporary folder is used; on a cluster this raises, since a
-    machine-local folder would not be seen by other executors.
+    names none: in local mode a folder below the session's warehouse is used; on
+    a cluster this raises, since the warehouse may not take temporary data.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -67,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-checkpoints-"))
+            sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         root = sc.getCheckpointDir()
