@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.session import reliable_checkpoint
+from turnstile.session import reliable_checkpoint, work_folder
 
 RECORD_SCHEMA = ("record_id string, url string, ip string, date string, http string, payload binary, "
                  "digest string, n_bytes long, key long")
@@ -123,6 +123,9 @@ def write_warc(records: DataFrame, folder: str, revisit_bytes: int = 100, file_b
     revisits = seen.where(F.col("n_bytes") >= revisit_bytes).join(firsts, "digest").where("record_id != first.record_id") \
         .select("record_id", F.col("first.record_id").alias("origin"), F.col("first.url").alias("origin_url"),
                 F.col("first.date").alias("origin_date"))
+    table = work_folder(records.sparkSession, "archive-revisits")
+    revisits.write.parquet(table)  # read back, its size is known, and payloads stay where they are if it is small
+    revisits = records.sparkSession.read.parquet(table)
 
     def iso(date: str):
         return F.date_format(F.try_to_timestamp(F.col(date), F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
