@@ -148,21 +148,28 @@ def test_media_overlays(feeds):
     assert got == {d("2024-05-01"): (6000.0, 1)}
 
 
-def test_dashboard_bundle_and_hiding_rules(spark, feeds):
+def test_dashboard_bundle_and_hiding_rules(spark, feeds, tmp_path):
     from turnstile.plans.dashboard import build_dashboard, dashboard_summary
 
     games, media, trends = feeds
     full = build_dashboard(spark, games, media, trends, DEFAULT, term="League")
     assert set(full.results) == {"key_metrics", "trend", "home_team_ranking", "weekday_profile", "month_profile",
                                  "search_overlay", "media_overlay", "game_detail", "media_detail", "trends_detail"}
-    summary = {(r.result, r.item, r.measure): r.value for r in dashboard_summary(full).collect()}
+    rows = dashboard_summary(spark, full, str(tmp_path)).collect()
+    summary = {(r.result, r.item, r.measure): r.value for r in rows}
     assert summary[("key_metrics", None, "total_games")] == 7
     assert summary[("trend", "2024", "avg_attendance")] == 5000.0
     assert summary[("game_detail", None, "rows")] == 7
     assert summary[("media_detail", None, "rows")] == 6
+    texts = {(r.result, r.measure): r.text for r in rows if r.text}
+    assert texts["key_metrics", "avg_label"] == "7,286"
+    for name in ("game_detail", "media_detail", "trends_detail"):
+        stored = spark.read.parquet(texts[name, "rows"])
+        assert sorted(map(str, stored.collect())) == sorted(map(str, full.results[name].collect()))
 
     empty = build_dashboard(spark, games, media, trends, sl.Selection(game_types=[], excluded_teams=STARS))
     assert empty.results == {} and empty.notices == ["no games match the selection"]
+    assert dashboard_summary(spark, empty, str(tmp_path)).count() == 0
 
     no_signal = build_dashboard(spark, games, media, trends, sl.Selection(years=(2023, 2023), excluded_teams=STARS),
                                 term="no such term")

@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_folder
 from turnstile.plans import catalog
+from turnstile.plans.feeds import Feeds
 
 
 def plan_text(df) -> str:
@@ -13,11 +14,10 @@ def plan_text(df) -> str:
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-PYTHON_ALLOWED = {"team_media_mentions", "team_coverage_vs_attendance", "interest_forecast"}
 LAZY_JOBS = [
     "search_overlay", "media_overlay", "key_metrics", "trend_monthly", "game_detail", "month_profile",
     "weekday_profile", "attendance_rollup", "team_month_matrix", "attendance_percentiles", "head_to_head",
-    "outlet_monthly_top", "term_peak_month", "load_quality_report", "corrections_audit",
+    "outlet_monthly_top", "team_media_mentions", "team_coverage_vs_attendance", "term_peak_month", "load_quality_report", "corrections_audit",
 ]
 
 
@@ -38,3 +38,18 @@ def test_overlay_aggregates_before_the_join(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join FullOuter")
     assert join_at >= 0 and plan.find("Aggregate", join_at) > join_at
+
+
+def test_current_games_read_only_what_the_job_needs(spark):
+    text = plan_text(catalog.JOBS["head_to_head"](spark, data_folder("sf0.001")))
+    read = text[text.index("ReadSchema"):]
+    assert "home_team" in read and not any(c in read for c in ("city", "state:", "arena", "game_type"))
+
+
+def test_clean_tables_replace_parsing_and_prune_years(spark, tmp_path):
+    raw = Feeds(spark, data_folder("odd"))
+    clean = raw.save_clean(str(tmp_path))
+    for a, b in ((raw.games(), clean.games()), (raw.media(), clean.media()), (raw.trends(), clean.trends())):
+        assert a.dtypes == b.dtypes and sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    text = plan_text(clean.games().where("year BETWEEN 2010 AND 2012"))
+    assert "PartitionFilters: [isnotnull(year" in text

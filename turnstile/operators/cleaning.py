@@ -9,6 +9,8 @@ and a filter: one stage, no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,10 @@ def game_parts() -> dict[str, Column]:
     return {"attendance": attendance, "game_date": game_date, "reason": reason}
 
 
-def clean_game_columns(game_date: Column, attendance: Column) -> list[Column]:
+GAME_DETAILS = ("game_type", "home_team", "away_team", "city", "state", "arena")
+
+
+def clean_game_columns(game_date: Column, attendance: Column, details: Sequence[str] = GAME_DETAILS) -> list[Column]:
     return [
         F.col("game_id"),
         F.year(game_date).alias("year"),
@@ -77,7 +82,7 @@ def clean_game_columns(game_date: Column, attendance: Column) -> list[Column]:
         cal.month_start(game_date).alias("month"),
         cal.weekday_name(game_date).alias("day_of_week"),
         cal.month_label(game_date).alias("month_name"),
-        *[F.col(c) for c in ("game_type", "home_team", "away_team", "city", "state", "arena")],
+        *[F.col(c) for c in details],
         attendance.alias("attendance"),
         F.col("ingested_at"),
     ]
@@ -88,14 +93,16 @@ def load_games(raw: DataFrame) -> DataFrame:
 
     Year and day are truncated toward zero; the month may be a number or an
     English name. Derived: game_date, year, month (first of month),
-    day_of_week, month_name. Other columns pass through untouched; repeated
-    rows and repeated game ids are kept.
+    day_of_week, month_name. Other columns pass through untouched, and those of
+    GAME_DETAILS that `raw` lacks stay out; repeated rows and repeated game ids
+    are kept.
     """
     parts = game_parts()
     staged = with_parsed(raw, {"_attendance": parts["attendance"], "_game_date": parts["game_date"]})
     # A real date implies numeric year and day and a valid month, so two tests suffice.
     keep = F.col("_attendance").isNotNull() & F.col("_game_date").isNotNull()
-    return staged.where(keep).select(*clean_game_columns(F.col("_game_date"), F.col("_attendance")))
+    return staged.where(keep).select(*clean_game_columns(
+        F.col("_game_date"), F.col("_attendance"), [c for c in GAME_DETAILS if c in raw.columns]))
 
 
 def quarantine_games(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ third of all rows still leaves each task with one partial row per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return first.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
-def first_delivered_games(raw_games: DataFrame) -> DataFrame:
+def first_delivered_games(raw_games: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """One clean row per game from its first delivery; absent when that delivery fails cleaning."""
-    return cleaning.load_games(earliest_per_key(raw_games, "game_id", "ingested_at"))
+    return cleaning.load_games(earliest_per_key(raw_games.drop(*without), "game_id", "ingested_at"))
 
 
 def delivery_impact(first: DataFrame, current: DataFrame) -> DataFrame:
@@ -51,9 +53,13 @@ def delivery_impact(first: DataFrame, current: DataFrame) -> DataFrame:
                       (F.col("current_avg") - F.col("first_avg")).alias("change"))
 
 
-def current_games(raw_games: DataFrame) -> DataFrame:
-    """One clean row per game from its latest delivery; a game whose latest delivery fails cleaning is absent."""
-    return cleaning.load_games(latest_per_key(raw_games, "game_id", "ingested_at"))
+def current_games(raw_games: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """One clean row per game from its latest delivery; a game whose latest delivery fails cleaning is absent.
+
+    Picking the latest delivery moves whole rows, so name in `without` the
+    columns of cleaning.GAME_DETAILS that are not needed: they are never read.
+    """
+    return cleaning.load_games(latest_per_key(raw_games.drop(*without), "game_id", "ingested_at"))
 
 
 def current_articles(raw_media: DataFrame) -> DataFrame:

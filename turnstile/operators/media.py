@@ -1,25 +1,18 @@
 """News-coverage analyses over clean articles: outlets, daily and monthly counts, team mentions.
 
-Counting is partial aggregation throughout. Finding which teams a headline
-names is a multi-pattern substring search: one Aho-Corasick automaton over
-all team names, built once per task, scans each headline in a single pass,
-so the cost grows with the text, not with texts x teams.
+Counting is partial aggregation throughout. Which teams a headline names is a
+substring search, done as a hash join on short substrings so that its cost
+grows with the text, not with texts x teams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from turnstile.functions.parsing import strip
 from turnstile.operators.ranking import global_rank
-
-# Team names shipped to each task at once; longer lists are scanned in several passes.
-TEAM_CHUNK = 50_000
+from turnstile.session import work_folder
 
 
 def outlet_ranking(media: DataFrame) -> DataFrame:
@@ -88,60 +81,31 @@ def approx_top_outlets(media: DataFrame, k: int = 10) -> DataFrame:
 
 # --- team mentions in headlines ---------------------------------------------------------
 
-_MATCH_SCHEMA = T.StructType([T.StructField("team", T.StringType()), T.StructField("month", T.DateType())])
-
-
-def _matcher(names: list[str]):
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        by_key: dict[str, list[str]] = {}
-        for name in names:
-            if name.lower():
-                by_key.setdefault(name.lower(), []).append(name)
-        if not by_key:
-            return
-        automaton = ahocorasick.Automaton()
-        for key, named in by_key.items():
-            automaton.add_word(key, named)
-        automaton.make_automaton()
-        for pdf in batches:
-            teams, months = [], []
-            for title, month in zip(pdf["title"], pdf["month"]):
-                found = set()
-                for _, named in automaton.iter(title.lower()):
-                    found.update(named)
-                for t in found:
-                    teams.append(t)
-                    months.append(month)
-            yield pd.DataFrame({"team": teams, "month": months})
-    return match
-
-
 def headline_team_matches(media: DataFrame, teams: DataFrame) -> DataFrame:
     """One row (team, month) per clean article and each team its headline names.
 
     A headline names a team when the lower-cased team name occurs in the
-    lower-cased headline; accents and inner spaces must match. The team list
-    is counted before it is shipped to tasks and is split into chunks of
-    TEAM_CHUNK names, each scanned in its own pass, so no task receives an
-    unbounded list.
+    lower-cased headline; accents and inner spaces must match. Every name is
+    looked up by its first characters, as many as the shortest name has, among
+    the headline's substrings of that length, and then compared in full. An
+    empty name occurs in every headline.
+
+    The distinct names are written out first: Spark then knows their size, and
+    joins them by broadcast only if they are few.
     """
-    articles = media.where(F.col("title").isNotNull()).select("title", "month")
-    names_df = teams.select(F.col("team").cast("string")).where(F.col("team").isNotNull()).distinct()
-    ordered = names_df.orderBy("team")
-    # One pass in the common case: fetch one name more than a chunk to learn whether more exist.
-    first = [r.team for r in ordered.limit(TEAM_CHUNK + 1).collect()]
-    chunks = [first[:TEAM_CHUNK]]
-    if len(first) > TEAM_CHUNK:
-        total = names_df.count()
-        chunks += [[r.team for r in ordered.offset(start).limit(TEAM_CHUNK).collect()]
-                   for start in range(TEAM_CHUNK, total, TEAM_CHUNK)]
-    out = None
-    for chunk in chunks:
-        part = articles.mapInPandas(_matcher(chunk), _MATCH_SCHEMA)
-        out = part if out is None else out.unionByName(part)
-    return out
+    spark = media.sparkSession
+    folder = work_folder(spark, "team-names")
+    names = teams.select(F.col("team").cast("string").alias("team")).where(F.col("team").isNotNull()).distinct()
+    names.withColumn("_name", F.lower("team")).write.parquet(folder)
+    names = spark.read.schema("team string, _name string").parquet(folder)
+    width = names.where("_name != ''").agg(F.min(F.char_length("_name"))).first()[0] or 1
+    title = F.lower("title")
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(title) - (width - 1), F.lit(1)))
+    parts = F.transform(starts, lambda at: title.substr(at, F.lit(width)))
+    looked_at = media.where(F.col("title").isNotNull()).select(
+        "month", title.alias("_title"), F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
+    return looked_at.join(names, (F.col("_part") == F.substring("_name", 1, width)) & F.col("_title").contains(F.col("_name"))) \
+        .select("team", "month")
 
 
 def team_media_mentions(matches: DataFrame) -> DataFrame:
@@ -170,3 +134,25 @@ def outlet_share_trend(media: DataFrame) -> DataFrame:
     out = per_outlet.where(F.col("media_name").isNotNull()).join(per_year, "year")
     return out.select("year", "media_name", "articles", "year_articles",
                       (F.col("articles") / F.col("year_articles")).alias("share"))
+
+
+def media_overlay_by_outlet(games: DataFrame, media: DataFrame, k: int = 10) -> DataFrame:
+    """Per month and outlet, the articles of the k largest outlets beside the month's mean attendance.
+
+    Tells one loud outlet from broad coverage. Months without games have no
+    attendance; months without articles have no row.
+    """
+    counts = media.groupBy("month", "media_name").agg(F.count(F.lit(1)).alias("mentions"))
+    top = counts.where(F.col("media_name").isNotNull()).groupBy("media_name").agg(F.sum("mentions").alias("_n")) \
+        .orderBy(F.desc("_n"), "media_name").limit(k).select("media_name")
+    attendance = games.groupBy("month").agg(F.avg("attendance").alias("avg_attendance"))
+    return counts.join(top, "media_name").join(attendance, "month", "left") \
+        .select("month", "media_name", "mentions", "avg_attendance")
+
+
+def team_coverage_share(matches: DataFrame) -> DataFrame:
+    """Each team's share of all headline mentions of its month; a headline naming two teams counts for each."""
+    per_team = team_media_mentions(matches)
+    per_month = per_team.groupBy("month").agg(F.sum("mentions").alias("month_mentions"))
+    return per_team.join(per_month, "month").select(
+        "team", "month", "mentions", "month_mentions", (F.col("mentions") / F.col("month_mentions")).alias("share"))

@@ -99,8 +99,9 @@ def team_search_vs_attendance(games: DataFrame, trends: DataFrame) -> DataFrame:
     teams = homes.select(F.col("home_team").alias("team")).distinct() \
         .withColumn("_key", F.lower("team"))
     att = homes.groupBy(F.col("home_team").alias("team"), "month").agg(F.avg("attendance").alias("avg_attendance"))
-    searches = trends.withColumn("_key", F.lower("term")).join(teams, "_key") \
-        .groupBy("team", F.col("period").alias("month")).agg(F.avg("interest").alias("avg_interest"))
+    # A team has one key, so the means can be taken before the join, and a hot term meets it as one row a month.
+    searches = trends.groupBy(F.lower("term").alias("_key"), F.col("period").alias("month")) \
+        .agg(F.avg("interest").alias("avg_interest")).join(teams, "_key")
     return att.join(searches, ["team", "month"], "full").select("team", "month", "avg_attendance", "avg_interest")
 
 

@@ -16,8 +16,9 @@ from turnstile.operators import search as se
 from turnstile.operators import selection as sl
 from turnstile.operators import teams as tm
 from turnstile.plans.dashboard import build_dashboard, dashboard_summary
-from turnstile.plans.feed_jobs import current_eligible_games
+from turnstile.plans.feed_jobs import VENUE_AND_TYPE, current_eligible_games
 from turnstile.plans.feeds import Feeds
+from turnstile.session import work_folder
 
 
 def _eligible(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,22 +106,22 @@ def approx_attendance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Meetings, home games and mean attendance per pair of teams (current games)."""
-    return tm.head_to_head(current_eligible_games(spark, folder))
+    return tm.head_to_head(current_eligible_games(spark, folder, VENUE_AND_TYPE))
 
 
 def attendance_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Games more than three standard deviations from their home team's mean attendance."""
-    return tm.attendance_outliers(current_eligible_games(spark, folder))
+    return tm.attendance_outliers(current_eligible_games(spark, folder, VENUE_AND_TYPE))
 
 
 def team_rolling_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Each home game's mean attendance over it and the team's four previous home games."""
-    return tm.team_rolling_attendance(current_eligible_games(spark, folder))
+    return tm.team_rolling_attendance(current_eligible_games(spark, folder, VENUE_AND_TYPE))
 
 
 def team_attendance_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares attendance trend per home team (spectators per year)."""
-    return tm.team_attendance_trend(current_eligible_games(spark, folder))
+    return tm.team_attendance_trend(current_eligible_games(spark, folder, VENUE_AND_TYPE))
 
 
 def team_matchup_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,14 +238,15 @@ def sampled_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return mo.sampled_key_metrics(sl.selected(Feeds(spark, folder).games(), sl.STANDARD_SELECTION))
 
 
-SUMMARY_SCHEMA = "result string, item string, measure string, value double"
-
-
 def attendance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dashboard result for the standard selection, flattened to (result, item, measure, value)."""
-    f = Feeds(spark, folder)
-    summary = dashboard_summary(build_dashboard(spark, f.games(), f.media(), f.trends(), sl.STANDARD_SELECTION))
-    return summary if summary is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+    """Every dashboard result for the standard selection, flattened to (result, item, measure, value, text).
+
+    The feeds are cleaned once and all results read the clean tables. The detail
+    tables are written in full; their rows here say where.
+    """
+    out = work_folder(spark, "attendance_dashboard")
+    f = Feeds(spark, folder).save_clean(f"{out}/clean")
+    return dashboard_summary(spark, build_dashboard(spark, f.games(), f.media(), f.trends(), sl.STANDARD_SELECTION), out)
 
 
 def outlet_share_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,3 +263,14 @@ def team_search_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per team, monthly home attendance against searches for the team's name shifted -3..3 months."""
     f = Feeds(spark, folder)
     return tm.team_search_lead_lag(tm.team_search_vs_attendance(sl.eligible(f.games()), f.trends()))
+
+
+def team_coverage_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's share of all headline mentions per month, to compare coverage with attendance rank."""
+    return md.team_coverage_share(_team_matches(Feeds(spark, folder)))
+
+
+def media_overlay_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly articles of the ten largest outlets beside mean attendance, to tell one loud outlet from broad coverage."""
+    f = Feeds(spark, folder)
+    return md.media_overlay_by_outlet(sl.eligible(f.games()), f.media())

@@ -94,6 +94,8 @@ JOBS: dict[str, Job] = {
     "outlet_share_trend": analysis_jobs.outlet_share_trend,
     "arena_utilisation": analysis_jobs.arena_utilisation,
     "team_search_lead_lag": analysis_jobs.team_search_lead_lag,
+    "team_coverage_share": analysis_jobs.team_coverage_share,
+    "media_overlay_by_outlet": analysis_jobs.media_overlay_by_outlet,
     "attendance_model": analysis_jobs.attendance_model,
     "interest_forecast": analysis_jobs.interest_forecast,
     "team_clusters": analysis_jobs.team_clusters,

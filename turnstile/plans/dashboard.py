@@ -4,13 +4,10 @@
 trend at the chosen grain, team / weekday / month breakdowns, both monthly
 overlays and the three detail tables. As on the dashboard, an empty selection
 hides every result, and an overlay whose signal is empty after the year and
-season filters is hidden. With `persist=True` the clean games are cached,
-since every result reads them.
+season filters is hidden.
 
-`dashboard_summary` flattens the aggregated results into one long table
-(result, item, measure, value), and reports only row counts for the detail
-tables, which are as large as the feeds and are meant to be written, not
-shown whole.
+`dashboard_summary` flattens the aggregated results into one long table and
+writes the detail tables, which are as large as the feeds, in full beside it.
 """
 
 from __future__ import annotations
@@ -32,11 +29,8 @@ class Dashboard:
 
 
 def build_dashboard(spark: SparkSession, games: DataFrame, media: DataFrame, trends: DataFrame,
-                    sel: sl.Selection = sl.STANDARD_SELECTION, grain: str = "yearly", term: str = ov.LEAGUE_TERM,
-                    persist: bool = False) -> Dashboard:
+                    sel: sl.Selection = sl.STANDARD_SELECTION, grain: str = "yearly", term: str = ov.LEAGUE_TERM) -> Dashboard:
     """All results for `sel` from clean games, articles and search rows."""
-    if persist:
-        games = games.persist()
     selected = sl.selected(games, sel)
     out = Dashboard()
     if selected.isEmpty():
@@ -73,24 +67,28 @@ ITEM_COLUMNS = {
 }
 
 
-def dashboard_summary(dash: Dashboard) -> DataFrame | None:
-    """All results in long form: result, item, measure, value (detail tables as row counts)."""
-    parts = []
+SUMMARY_SCHEMA = "result string, item string, measure string, value double, text string"
+
+
+def dashboard_summary(spark: SparkSession, dash: Dashboard, folder: str) -> DataFrame:
+    """All results in long form: result, item, measure, and a number (value) or a label (text).
+
+    Every detail table is written to a folder of its name below `folder`; it has
+    one row here, with its number of rows and, as text, its location.
+    """
+    out = spark.createDataFrame([], SUMMARY_SCHEMA)
     for name, df in dash.results.items():
         if name in DETAIL_RESULTS:
-            parts.append(df.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-                F.lit(name).alias("result"), F.lit(None).cast("string").alias("item"),
-                F.lit("rows").alias("measure"), "value"))
-            continue
-        item_col = ITEM_COLUMNS.get(name, df.columns[0])
-        item = F.lit(None).cast("string") if item_col is None else F.col(item_col).cast("string")
-        numeric = [c for c, t in df.dtypes if c != item_col and t in ("double", "bigint", "int")]
-        wide = df.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in numeric])
-        long = wide.unpivot(["item"], numeric, "measure", "value")
-        parts.append(long.select(F.lit(name).alias("result"), "item", "measure", "value"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            location = f"{folder}/{name}"
+            df.write.parquet(location)
+            long = spark.read.schema(df.schema).parquet(location).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+                F.lit(None).cast("string").alias("item"), F.lit("rows").alias("measure"), "value", F.lit(location).alias("text"))
+        else:
+            item_col = ITEM_COLUMNS.get(name, df.columns[0])
+            item = F.lit(None).cast("string") if item_col is None else F.col(item_col).cast("string")
+            measures = [F.struct(F.lit(c).alias("measure"), F.when(F.lit(t != "string"), F.col(c).try_cast("double")).alias("value"),
+                                 F.when(F.lit(t == "string"), F.col(c).cast("string")).alias("text"))
+                        for c, t in df.dtypes if c != item_col]
+            long = df.select(item.alias("item"), F.inline(F.array(*measures)))
+        out = out.unionByName(long.withColumn("result", F.lit(name)))
     return out

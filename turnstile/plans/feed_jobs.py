@@ -139,12 +139,17 @@ def export_clean_games(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_csv(spark, out, clean.schema)
 
 
-def current_eligible_games(spark: SparkSession, folder: str) -> DataFrame:
+# What analyses of teams and attendance alone need not read.
+VENUE_AND_TYPE = ("game_type", "city", "state", "arena")
+
+
+def current_eligible_games(spark: SparkSession, folder: str, without: tuple[str, ...] = ()) -> DataFrame:
     """Current games (latest delivery per game) without all-star sides; lazy, nothing written."""
-    return sl.eligible(dv.current_games(Feeds(spark, folder).games_raw()))
+    return sl.eligible(dv.current_games(Feeds(spark, folder).games_raw(), without))
 
 
 def late_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, eligible games' mean attendance as first delivered beside the current view."""
     raw = Feeds(spark, folder).games_raw()
-    return dv.delivery_impact(sl.eligible(dv.first_delivered_games(raw)), sl.eligible(dv.current_games(raw)))
+    return dv.delivery_impact(sl.eligible(dv.first_delivered_games(raw, VENUE_AND_TYPE)),
+                              sl.eligible(dv.current_games(raw, VENUE_AND_TYPE)))
