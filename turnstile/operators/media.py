@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import strip
+from turnstile.operators.cleaning import with_parsed
 from turnstile.operators.ranking import global_rank
 from turnstile.session import work_folder
 
@@ -99,11 +100,12 @@ def headline_team_matches(media: DataFrame, teams: DataFrame) -> DataFrame:
     names.withColumn("_name", F.lower("team")).write.parquet(folder)
     names = spark.read.schema("team string, _name string").parquet(folder)
     width = names.where("_name != ''").agg(F.min(F.char_length("_name"))).first()[0] or 1
-    title = F.lower("title")
+    titles = with_parsed(media.where(F.col("title").isNotNull()).select("month", "title"), {"_title": F.lower("title")})
+    title = F.col("_title")
     starts = F.sequence(F.lit(1), F.greatest(F.char_length(title) - (width - 1), F.lit(1)))
     parts = F.transform(starts, lambda at: title.substr(at, F.lit(width)))
-    looked_at = media.where(F.col("title").isNotNull()).select(
-        "month", title.alias("_title"), F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
+    looked_at = titles.select(
+        "month", "_title", F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
     return looked_at.join(names, (F.col("_part") == F.substring("_name", 1, width)) & F.col("_title").contains(F.col("_name"))) \
         .select("team", "month")
 
