@@ -1,8 +1,11 @@
-"""The command line lists every job with its purpose."""
+"""The command line lists every job with its purpose and takes a selection for the dashboard."""
 
 from __future__ import annotations
 
-from turnstile.__main__ import main
+import pytest
+
+from turnstile.__main__ import _parser, main, selection
+from turnstile.operators.selection import STANDARD_SELECTION, Selection
 from turnstile.plans.catalog import JOBS
 
 
@@ -11,3 +14,15 @@ def test_list_names_every_job(capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert sorted(line.split()[0] for line in lines) == sorted(JOBS)
     assert all(len(line.split()) > 1 for line in lines)
+
+
+def test_options_change_the_standard_selection():
+    args = _parser().parse_args(["attendance_dashboard", "data", "--years", "2015", "2016", "--home-teams", "Owls", "Red Foxes", "--in-season"])
+    assert selection(args) == Selection(years=(2015, 2016), game_types=STANDARD_SELECTION.game_types,
+                                        home_teams=["Owls", "Red Foxes"], include_offseason=False)
+    assert selection(_parser().parse_args(["attendance_dashboard", "data"])) == STANDARD_SELECTION
+
+
+def test_only_the_dashboard_takes_a_selection():
+    with pytest.raises(SystemExit):
+        main(["key_metrics", "data", "--years", "2015", "2016"])

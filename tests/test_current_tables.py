@@ -114,7 +114,7 @@ def test_streams_resume_from_checkpoint_and_apply_each_row_once(spark, tmp_path)
     rejected = sj.read_ingested(spark, f"{root}/ingest", "quarantine")
     assert [r.reason for r in rejected.collect()] == ["attendance"]
     assert attendance_by_game(games_table(spark, f"{root}/current").current()) == WANT
-    monthly = spark.read.parquet(f"{root}/monthly").collect()
+    monthly = sj.read_running(spark, f"{root}/monthly", ["month"], "games").collect()
     assert [(r.month, r.games) for r in monthly] == [(dt.date(2020, 6, 1), 8)]
 
 
@@ -155,5 +155,7 @@ def test_article_streams_resume_and_count_each_row_once(spark, tmp_path):
 
     current = {r.id: r.title for r in articles_table(spark, f"{root}/current").current().collect()}
     assert current == {10: "Opener (updated)", 12: "Archive"}
-    counts = {(str(r.month), r.media_name): r.mentions for r in spark.read.parquet(f"{root}/mentions").collect()}
+    counts = {(str(r.month), r.media_name): r.mentions for r in sj.read_running(spark, f"{root}/mentions", ["month", "media_name"], "mentions").collect()}
     assert counts == {("2021-05-01", "Daily A"): 2, ("2021-05-01", "Daily B"): 1, ("2019-06-01", None): 1}
+    # The second batch wrote only what it changed: two of the three counts.
+    assert spark.read.parquet(f"{root}/mentions").count() == 4

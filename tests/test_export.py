@@ -9,7 +9,7 @@ from turnstile.operators import cleaning
 from turnstile.sources import feeds as src, sinks
 
 # Made-up venues with the awkward text a CSV writer must survive.
-AWKWARD = ["Hall, North", 'The "Big" Dome', "Élstead Arena", "  padded  ", "", None, "two\nlines", "tab\there"]
+AWKWARD = ["Hall, North", 'The "Big" Dome', "Élstead Arena", "  padded  ", "", None, "two\nlines", "tab\there", "\u0001", "\u0001\u0001", "\u0001x"]
 
 
 def _games(spark, years):

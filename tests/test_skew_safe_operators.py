@@ -44,6 +44,21 @@ def test_rolling_attendance_matches_a_window(spark):
     assert all(abs(got[k][0] - want[k][0]) < 1e-6 and got[k][1] == want[k][1] for k in want)
 
 
+def test_rolling_attendance_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tm, "GAMES_PER_BLOCK", 7)
+    rows = [(n, "Owls" if n % 5 else "Bears", dt.date(2020, 1, 1) + dt.timedelta(days=n), float(n * n % 101)) for n in range(200)]
+    games = spark.createDataFrame(rows, "game_id long, home_team string, game_date date, attendance double")
+    for window in (1, 5, 12):
+        want = {}
+        for team in ("Owls", "Bears"):
+            crowds = [(r[0], r[3]) for r in rows if r[1] == team]
+            for at, (game, _) in enumerate(crowds):
+                part = [c for _, c in crowds[max(0, at - window + 1):at + 1]]
+                want[game] = (round(sum(part) / len(part), 6), len(part))
+        got = tm.team_rolling_attendance(games, window).collect()
+        assert len(got) == len(want) and {r.game_id: (round(r.rolling_avg, 6), r.window_games) for r in got} == want
+
+
 def test_running_total_within_groups_with_a_hot_group(spark):
     from turnstile.operators.ranking import running_total_within_groups
 

@@ -1,19 +1,46 @@
-"""Command line: `python -m turnstile JOB DATA_FOLDER [--rows N]` shows a job's result; `--list` lists jobs."""
+"""Command line: `python -m turnstile JOB DATA_FOLDER [--rows N]` shows a job's result; `--list` lists jobs.
+
+`attendance_dashboard` also takes a selection, for example
+`--years 2015 2018 --home-teams Owls Bears --in-season --grain monthly`.
+"""
 
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
+from turnstile.operators.selection import STANDARD_SELECTION, Selection
+from turnstile.plans.analysis_jobs import attendance_dashboard
 from turnstile.plans.catalog import JOBS
 from turnstile.session import build_session
 
+VALUE_LISTS = ("game_types", "home_teams", "away_teams", "cities", "states", "arenas")
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="turnstile", description=__doc__)
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="turnstile", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder with game_attendance, media_articles, search_interest")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    chosen = parser.add_argument_group("selection", "for attendance_dashboard; what is not given stays as in the standard selection")
+    chosen.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="year range, both included")
+    for name in VALUE_LISTS:
+        chosen.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="VALUE")
+    chosen.add_argument("--in-season", action="store_true", help="leave out the offseason months")
+    chosen.add_argument("--grain", choices=("daily", "monthly", "yearly"), help="steps of the attendance trend")
+    return parser
+
+
+def selection(args: argparse.Namespace) -> Selection:
+    """The standard selection with what the command line changes."""
+    lists = {name: getattr(args, name) for name in VALUE_LISTS if getattr(args, name)}
+    picked = replace(STANDARD_SELECTION, **lists, years=tuple(args.years or STANDARD_SELECTION.years))
+    return picked.in_season() if args.in_season else picked
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = _parser()
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name in sorted(JOBS):
@@ -22,8 +49,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in JOBS or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
+    picked, dashboard = selection(args), args.job == attendance_dashboard.__name__
+    if not dashboard and (picked != STANDARD_SELECTION or args.grain):
+        parser.error(f"{args.job} takes no selection")
     spark = build_session()
-    JOBS[args.job](spark, args.folder).show(args.rows, truncate=False)
+    result = attendance_dashboard(spark, args.folder, picked, args.grain or "yearly") if dashboard else JOBS[args.job](spark, args.folder)
+    result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -6,12 +6,14 @@ delivery) so a redelivered game counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators.components import connected_components
 from turnstile.operators.ranking import sequence_within_groups
 
+GAMES_PER_BLOCK = 1000
+
 
 def head_to_head(games: DataFrame) -> DataFrame:
     """Meetings per unordered pair of teams: games, games with the first-named team at home, mean attendance."""
@@ -46,17 +48,19 @@ def team_rolling_attendance(games: DataFrame, window: int = 5) -> DataFrame:
     """Mean attendance over each home game and the team's `window - 1` previous home games.
 
     Games are numbered within their team (date, then id) without a per-team
-    window; each game then sends its attendance to itself and the next
-    `window - 1` numbers of its team, and a group-by on (team, number), at
-    most `window` rows per key, forms every rolling mean.
+    window, and every team's games are cut into blocks by number. A block also
+    gets the `window - 1` games before it, so that its means need no other block
+    and a team with most of the games is spread over many tasks.
     """
     homes = games.where(F.col("home_team").isNotNull()).select("game_id", "home_team", "game_date", "attendance")
     numbered = sequence_within_groups(homes, ["home_team"], [F.col("game_date"), F.col("game_id")], "seq")
-    spread = numbered.select("home_team", F.explode(F.sequence(F.col("seq"), F.col("seq") + (window - 1)))
-                             .alias("seq"), "attendance")
-    rolled = spread.groupBy("home_team", "seq").agg(F.avg("attendance").alias("rolling_avg"),
-                                                    F.count(F.lit(1)).cast("int").alias("window_games"))
-    return numbered.join(rolled, ["home_team", "seq"]).select(
+    size = max(GAMES_PER_BLOCK, window)
+    own, last = F.floor(F.col("seq") / size), F.floor((F.col("seq") + window - 1) / size)
+    blocks = numbered.withColumn("_block", F.explode(F.array_distinct(F.array(own, last))))
+    recent = Window.partitionBy("home_team", "_block").orderBy("seq").rowsBetween(1 - window, 0)
+    rolled = blocks.withColumn("rolling_avg", F.avg("attendance").over(recent)) \
+        .withColumn("window_games", F.count(F.lit(1)).over(recent).cast("int"))
+    return rolled.where(F.col("_block") == own).select(
         "game_id", "home_team", "game_date", "attendance", "rolling_avg", "window_games")
 
 

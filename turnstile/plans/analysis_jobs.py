@@ -238,15 +238,16 @@ def sampled_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return mo.sampled_key_metrics(sl.selected(Feeds(spark, folder).games(), sl.STANDARD_SELECTION))
 
 
-def attendance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dashboard result for the standard selection, flattened to (result, item, measure, value, text).
+def attendance_dashboard(spark: SparkSession, folder: str, selection: sl.Selection = sl.STANDARD_SELECTION,
+                         grain: str = "yearly") -> DataFrame:
+    """Every dashboard result for one selection, flattened to (result, item, measure, value, text).
 
     The feeds are cleaned once and all results read the clean tables. The detail
     tables are written in full; their rows here say where.
     """
     out = work_folder(spark, "attendance_dashboard")
     f = Feeds(spark, folder).save_clean(f"{out}/clean")
-    return dashboard_summary(spark, build_dashboard(spark, f.games(), f.media(), f.trends(), sl.STANDARD_SELECTION), out)
+    return dashboard_summary(spark, build_dashboard(spark, f.games(), f.media(), f.trends(), selection, grain), out)
 
 
 def outlet_share_trend(spark: SparkSession, folder: str) -> DataFrame:

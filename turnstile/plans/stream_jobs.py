@@ -38,7 +38,7 @@ def stream_monthly_attendance(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "stream_monthly_attendance")
     sj.monthly_attendance(spark, table_path(folder, GAMES_TABLE), f"{root}/table",
                           f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/table").select("month", "games", "avg_attendance")
+    return sj.read_running(spark, f"{root}/table", ["month"], "games")
 
 
 def stream_monthly_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_monthly_mentions(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "stream_monthly_mentions")
     sj.monthly_mentions(spark, table_path(folder, MEDIA_TABLE), f"{root}/table",
                         f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/table").select("month", "media_name", "mentions")
+    return sj.read_running(spark, f"{root}/table", ["month", "media_name"], "mentions")
 
 
 def stream_current_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marks a quoted empty field while reading, so an empty string reads back as "" and an
-# unquoted empty field (how NULL is written) as NULL.
+# unquoted empty field (how NULL is written) as NULL. A cell that holds nothing but marks
+# is written with one more, which reading takes off again.
 EMPTY_MARK = "\u0001"
+_ONLY_MARKS = f"^{EMPTY_MARK}+$"
 
 # Timestamps are written with all six fraction digits so they read back exactly.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -48,7 +50,10 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
     Commas, quotes and newlines are quoted, leading and trailing blanks are
     kept, and an empty string stays distinct from NULL.
     """
-    writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
+    marked = {c: F.when(F.col(f"`{c}`").rlike(_ONLY_MARKS), F.concat(F.col(f"`{c}`"), F.lit(EMPTY_MARK))).otherwise(F.col(f"`{c}`"))
+              for c, t in df.dtypes if t == "string" and c not in partition_by}
+    writer = _gathered(df.withColumns(marked), partition_by).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").options(**_CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -70,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
         if raw.schema[field.name].dataType == T.StringType():
-            c = F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
+            c = F.when(c.rlike(_ONLY_MARKS), F.substring(c, 2, 2**31 - 1)).otherwise(c)
         if isinstance(field.dataType, T.TimestampNTZType):
             c = F.to_timestamp_ntz(c, F.lit(CSV_TIMESTAMP_FORMAT))
         elif raw.schema[field.name].dataType != field.dataType:

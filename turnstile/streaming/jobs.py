@@ -11,7 +11,7 @@ restarted job resumes where it stopped and every row is applied exactly once:
   delivery wins; see CurrentTable), version n per batch n.
 - `monthly_attendance`, `monthly_mentions`: running aggregates in Spark's
   state store (no watermark, so late deliveries still update their month);
-  each batch rewrites the small aggregate table.
+  each batch appends the groups it changed. Read them with `read_running`.
 
 `trigger_once=True` processes what is available and stops (a catch-up run);
 otherwise the query keeps running and the caller owns it.
@@ -103,23 +103,35 @@ def current_articles(spark: SparkSession, source: str, table_root: str, checkpoi
                   lambda batch, batch_id: table.merge(batch), trigger_once=trigger_once)
 
 
-def _overwrite(path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return handle
+def _keep_running(totals: DataFrame, table_path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    # Written up front, so that readers find a table before the first batch is done.
+    totals.sparkSession.createDataFrame([], totals.schema).write.mode("ignore").parquet(table_path)
+    return _start(totals, checkpoint, lambda batch, batch_id: batch.write.mode("append").parquet(table_path),
+                  "update", trigger_once)
+
+
+def read_running(spark: SparkSession, table_path: str, keys: list[str], count: str) -> DataFrame:
+    """The newest totals of every group in a table that a running aggregate appends to.
+
+    `count` only grows, so a group's newest row is the one where it is highest,
+    and rows that a repeated batch appends again change nothing.
+    """
+    rows = spark.read.parquet(table_path)
+    totals = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(totals, count).alias("_newest")).select(*keys, "_newest.*")
 
 
 def monthly_attendance(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger_once: bool = True) -> StreamingQuery:
-    """Running game count and mean attendance per month, written to `table_path` after each batch."""
+    """Running game count and mean attendance per month; each batch adds the months it changed to `table_path`."""
     clean = cleaning.load_games(_raw_games(spark, source, max_files_per_trigger))
     agg = clean.groupBy("month").agg(F.count(F.lit(1)).alias("games"), F.avg("attendance").alias("avg_attendance"))
-    return _start(agg, checkpoint, _overwrite(table_path), "complete", trigger_once)
+    return _keep_running(agg, table_path, checkpoint, trigger_once)
 
 
 def monthly_mentions(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, trigger_once: bool = True) -> StreamingQuery:
-    """Running article count per (publication month, outlet), written to `table_path` after each batch."""
+    """Running article count per (publication month, outlet); each batch adds the counts it changed to `table_path`."""
     clean = cleaning.load_media(_raw_media(spark, source, max_files_per_trigger))
     agg = clean.groupBy("month", "media_name").agg(F.count(F.lit(1)).alias("mentions"))
-    return _start(agg, checkpoint, _overwrite(table_path), "complete", trigger_once)
+    return _keep_running(agg, table_path, checkpoint, trigger_once)
