@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.words import find_words, mix, slices, text_bytes, windows
+from turnstile.session import work_folder
 
 WINDOW = 8
 SLICE_BYTES = 1 << 20  # small enough for the processor's cache
@@ -173,5 +174,7 @@ def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns; rows without an id all stay."""
-    leaks = benchmark_leaks(docs, benchmark, id_col, **options).select("doc_id").distinct()
+    spark, table = docs.sparkSession, work_folder(docs.sparkSession, "benchmark-leaks")
+    benchmark_leaks(docs, benchmark, id_col, **options).select("doc_id").distinct().write.parquet(table)
+    leaks = spark.read.schema("doc_id long").parquet(table)  # its size is known now: if it is small, the documents stay where they are
     return docs.join(leaks, docs[id_col] == leaks["doc_id"], "left_anti")
