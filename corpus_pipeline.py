@@ -23,8 +23,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, which are at least 80% alike.
+
+    Two texts exactly at that threshold agree on fewer than 37 of the 64 coordinates about once in 70,000 pairs.
+    """
+    return drop_near_duplicates(docs, percent=80, matches=37)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_each_stage_takes_effect(spark, folder):
     assert packed - {500, 501} == clean
 
 
+def test_documents_that_are_four_fifths_alike_are_near_duplicates(spark, folder):
+    words = [f"w{n}" for n in range(104)]  # 100 runs of five words; the longer copy has 21 more
+    copy = words + [f"x{n}" for n in range(21)]
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(copy))])
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, folder).collect()] == [1]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     docs = table(spark, [])
     for _, stage in corpus_pipeline.STAGES:
