@@ -117,6 +117,18 @@ def test_leaks_are_found_with_other_numbers_and_names_but_consistent_slots(spark
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks_of(spark, item, *texts):
+    """The numbers of the texts that hold the item, with the count of its changed slots."""
+    docs = spark.createDataFrame([(n, f"{prose(40)}. {text} {prose(40)}") for n, text in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    return {r.doc_id: r.changed_slots for r in found}
+
+
+def test_two_numbers_of_an_item_may_become_the_same(spark):
+    item = "On the table there are 3 apples and 5 pears, so how many pieces of fruit are on the table?"
+    assert leaks_of(spark, item, item.replace("3", "4").replace("5", "4")) == {0: 2}
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, docs, empty):
     many = spark.range(4000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
     rows = assign_shards(many, [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()

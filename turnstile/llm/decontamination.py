@@ -159,10 +159,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     lined_up = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("at")).agg(
         (F.count_distinct("at") / F.first(F.col("n_words") - F.col("size") + 1)).alias("coverage"),
         F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    one_to_one = (F.size(F.array_distinct("values.slots")) == F.size("values")) \
-        & (F.size(F.array_distinct("values.here")) == F.size("values"))
+    consistent = F.size(F.array_distinct("values.slots")) == F.size("values")
     changed = F.size(F.filter("values", lambda x: x["slots"] != x["here"]))
-    return lined_up.where((F.col("coverage") >= coverage) & one_to_one).groupBy("doc_id", "item_id") \
+    return lined_up.where((F.col("coverage") >= coverage) & consistent).groupBy("doc_id", "item_id") \
         .agg(F.max_by(F.struct("at", "coverage", changed.alias("changed_slots")), F.struct("coverage", -F.col("at"))).alias("best")) \
         .select("doc_id", "item_id", "best.*")
 
