@@ -129,6 +129,13 @@ def test_two_numbers_of_an_item_may_become_the_same(spark):
     assert leaks_of(spark, item, item.replace("3", "4").replace("5", "4")) == {0: 2}
 
 
+def test_a_word_more_or_other_does_not_hide_an_item(spark):
+    item = "the old farmer put red apples and green pears into a basket and took them all to the market in town"
+    short = "a farmer with red apples and green pears went to the market in town"
+    assert leaks_of(spark, item, item.replace("into a", "carefully into a"), item.replace("into", "inside"), item[:50]) == {0: 0, 1: 0}
+    assert leaks_of(spark, short, short.replace("pears", "plums"), short.replace("pears", "ripe pears"), short[:35]) == {0: 0, 1: 0}
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, docs, empty):
     many = spark.range(4000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
     rows = assign_shards(many, [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()

@@ -3,12 +3,16 @@
 Texts become templates: numbers, names in mid-sentence, and units after a number
 turn into typed placeholders, and everything else is compared without case and
 punctuation. Every item is cut into short windows of template words, which a
-hash join finds in the documents. Windows that line up must also agree on their
-slots: one value of the item always stands for one value in the document.
+hash join finds in the documents. Windows that lie close to where the item would
+put them are taken together, so a word more, less or other doesn't hide the rest.
+They must also agree on their slots: one value of the item always stands for one
+value in the document.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +26,7 @@ from turnstile.session import work_folder
 WINDOW = 8
 SLICE_BYTES = 1 << 20  # small enough for the processor's cache
 LEAST_WORDS = 5
+SHORT = range(2 * LEAST_WORDS + 1, 2 * WINDOW + 1)  # with one word changed, such a text may have room for small windows only
 FILTER_BITS = 1 << 24
 UNITS = ("mm cm m km in ft yd mi g kg mg lb oz t ml l cl s sec min h hr hours minutes seconds days weeks months years "
          "meters metres miles feet inches grams kilograms pounds ounces liters litres dollars euros cents percent usd eur "
@@ -92,32 +97,34 @@ def template_windows(kind: np.ndarray, value: np.ndarray, bounds: np.ndarray, si
 
 
 def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
-    """(id, n_words, size, key, at, slots) of the windows of all texts; with `wanted`, of those whose bit is set there.
+    """(id, row, n_words, size, key, at, slots) of the windows of all texts; with `wanted`, of those whose bit is set there.
 
-    Without `wanted`, a text's only windows are those of the largest size it can fill.
+    Without `wanted`, a text's only windows are those of the size that suits its length.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 kind, value, bounds = templates(part.column("text"))
                 length = np.diff(bounds)
+                suits = np.where((length >= SHORT.start) & (length < SHORT.stop), LEAST_WORDS, np.minimum(length, WINDOW))
                 for size in sizes:
                     key, at = template_windows(kind, value, bounds, size)
                     text = np.searchsorted(bounds, at, "right") - 1
                     if wanted is None:
-                        keep = np.minimum(length, sizes[-1])[text] == size
+                        keep = suits[text] == size
                     else:
                         bit = key % np.uint64(FILTER_BITS)
                         keep = (wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
                     key, at, text = key[keep], at[keep], text[keep]
                     slots = value[(at[:, None] + np.arange(size)).ravel()].view(np.int64)
                     yield pa.RecordBatch.from_arrays([
-                        part.column("id").take(pa.array(text)), pa.array(length[text]), pa.array(np.full(len(at), size)),
+                        part.column("id").take(pa.array(text)), part.column("row").take(pa.array(text)), pa.array(length[text]), pa.array(np.full(len(at), size)),
                         pa.array(key.view(np.int64)), pa.array(at - bounds[text]),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slots))],
-                        ["id", "n_words", "size", "key", "at", "slots"])
+                        ["id", "row", "n_words", "size", "key", "at", "slots"])
 
-    return texts.mapInArrow(cut, "id long, n_words long, size long, key long, at long, slots array<long>")
+    return texts.withColumn("row", F.monotonically_increasing_id()) \
+        .mapInArrow(cut, "id long, row long, n_words long, size long, key long, at long, slots array<long>")
 
 
 def _key_filter(items: DataFrame) -> np.ndarray:
@@ -131,12 +138,45 @@ def _key_filter(items: DataFrame) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def _relate(known: dict[int, int], pairs: list[tuple[int, int]]) -> dict[int, int] | None:
+    """`known` with the (item value, document value) pairs added, or None if an item value would stand for two."""
+    known = dict(known)
+    return known if all(known.setdefault(old, new) == new for old, new in pairs) else None
+
+
+def _best_copy(hits: list[tuple[int, int, list[int], list[int]]], size: int, n_words: int) -> tuple[int, float, int]:
+    """(at, coverage, changed slots) of the fullest copy of an item among its (at, place, slots, here) windows in a text."""
+    offsets = defaultdict(dict)
+    for at, place, slots, here in hits:
+        offsets[place - at][at] = [(old, new) for old, new in zip(slots, here) if old and new]
+    places, used, best = sorted(offsets), set(), (0, 0.0, 0)
+    for main in sorted(offsets, key=lambda x: (-len(offsets[x]), x)):
+        if main in used:
+            continue
+        # Two copies one after the other are a whole item apart, so half an item keeps them separate.
+        near = places[bisect_left(places, main - n_words // 2):bisect_right(places, main + n_words // 2)]
+        near = sorted(set(near) - used, key=lambda x: (x != main, -len(offsets[x]), abs(x - main), x))
+        values, begins = {}, {}
+        for offset in near:
+            fresh = {at: pairs for at, pairs in offsets[offset].items() if at not in begins}
+            related = _relate(values, [pair for pairs in fresh.values() for pair in pairs])
+            if related is not None:
+                values = related
+                begins |= dict.fromkeys(fresh, offset)
+        used.update(near)
+        if begins:
+            share = len({at + k for at in begins for k in range(size)}) / n_words
+            changed = sum(old != new for old, new in values.items())
+            best = max(best, (begins[min(begins)], share, changed), key=lambda x: (x[1], -x[0]))
+    return best
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text", coverage: float = 0.6) -> DataFrame:
     """(doc_id, item_id, at, coverage, changed_slots) for every benchmark item that a document holds.
 
-    A document holds an item if at least the share `coverage` of the item's
-    windows lie in it one after the other, with consistent slots. `at` is the
+    A document holds an item if at least the share `coverage` of the item's words
+    lie in it, in windows near each other and with consistent slots. `at` is the
     template word where the item would begin, and changed_slots counts the
     item's numbers, names and units that have other values in the document (0:
     a plain copy). In a text all in capitals names can't be told from other
@@ -147,22 +187,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Rows that repeat an id are looked at one by one and reported once. Other
     input columns are ignored.
     """
+    def fullest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(r["doc_id"], r["item_id"], *_best_copy([tuple(h.values()) for h in r["hits"]], r["size"], r["n_words"]))
+                    for r in batch.to_pylist()]
+            columns = list(zip(*[r for r in rows if r[3] >= coverage])) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64(), pa.int32()])],
+                ["doc_id", "item_id", "at", "coverage", "changed_slots"])
+
     sizes = list(range(LEAST_WORDS, WINDOW + 1))
     items = _window_table(benchmark.where(F.col(item_col).isNotNull())
                           .select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")), sizes, None)
     found = _window_table(docs.where(F.col(id_col).isNotNull())
                           .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                           [r["size"] for r in items.select("size").distinct().orderBy("size").collect()], _key_filter(items))
-    hits = found.select(F.col("id").alias("doc_id"), "size", "key", F.col("at").alias("place"), F.col("slots").alias("here")) \
+    hits = found.select(F.col("id").alias("doc_id"), F.col("row").alias("doc_row"), "size", "key", F.col("at").alias("place"),
+                        F.col("slots").alias("here")) \
         .join(items.withColumnRenamed("id", "item_id"), ["size", "key"])
-    values = F.filter(F.arrays_zip("slots", "here"), lambda x: x["slots"] != 0)
-    lined_up = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("at")).agg(
-        (F.count_distinct("at") / F.first(F.col("n_words") - F.col("size") + 1)).alias("coverage"),
-        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    consistent = F.size(F.array_distinct("values.slots")) == F.size("values")
-    changed = F.size(F.filter("values", lambda x: x["slots"] != x["here"]))
-    return lined_up.where((F.col("coverage") >= coverage) & consistent).groupBy("doc_id", "item_id") \
-        .agg(F.max_by(F.struct("at", "coverage", changed.alias("changed_slots")), F.struct("coverage", -F.col("at"))).alias("best")) \
+    copies = hits.groupBy("doc_id", "doc_row", "item_id", "row", "size", "n_words") \
+        .agg(F.collect_list(F.struct("at", "place", "slots", "here")).alias("hits")) \
+        .where(F.size("hits") * F.col("size") >= coverage * F.col("n_words")) \
+        .mapInArrow(fullest, "doc_id long, item_id long, at long, coverage double, changed_slots int")
+    return copies.groupBy("doc_id", "item_id") \
+        .agg(F.max_by(F.struct("at", "coverage", "changed_slots"), F.struct("coverage", -F.col("at"))).alias("best")) \
         .select("doc_id", "item_id", "best.*")
 
 
