@@ -136,6 +136,12 @@ def test_a_word_more_or_other_does_not_hide_an_item(spark):
     assert leaks_of(spark, short, short.replace("pears", "plums"), short.replace("pears", "ripe pears"), short[:35]) == {0: 0, 1: 0}
 
 
+def test_names_may_open_sentences(spark):
+    item = "Maria has 3 apples. Maria buys 4 more apples. How many apples does Maria have now?"
+    other = item.replace("Maria", "Peter")
+    assert leaks_of(spark, item, item, other, other.replace("Peter buys", "Oskar buys"), other.replace("How many", "So how many")) == {0: 0, 1: 1, 3: 1}
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, docs, empty):
     many = spark.range(4000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
     rows = assign_shards(many, [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()

@@ -1,8 +1,8 @@
 """Benchmark items inside documents, also when their numbers, names or units were changed.
 
-Texts become templates: numbers, names in mid-sentence, and units after a number
-turn into typed placeholders, and everything else is compared without case and
-punctuation. Every item is cut into short windows of template words, which a
+Texts become templates: numbers, names, and units after a number turn into typed
+placeholders, and everything else is compared without case and punctuation. A
+capitalised word that opens a sentence may be a name or not, so it is tried as both. Every item is cut into short windows of template words, which a
 hash join finds in the documents. Windows that lie close to where the item would
 put them are taken together, so a word more, less or other doesn't hide the rest.
 They must also agree on their slots: one value of the item always stands for one
@@ -49,7 +49,10 @@ UNIT_HASHES = np.sort(_hashes(UNITS))
 
 
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template word, value, bounds): the value is 0 for a literal word, else a hash of what the placeholder stands for."""
+    """(template word, value, bounds): the value is 0 for a literal word, else an odd hash of what the placeholder stands for.
+
+    A word that may be a name, as it opens a sentence, is a literal word with an even hash.
+    """
     data, offsets = text_bytes(column)
     data = data.copy()
     # Accented capitals of the Latin-1 range are two bytes, the second in 0x80-0x9E; their small forms lie 0x20 higher.
@@ -77,23 +80,42 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     unit[after] = np.isin(words.hashes[after], UNIT_HASHES)
     # One capital at the front; a text all in capitals has no names to tell.
     name = capital[words.begin] & (capitals[words.end] - capitals[words.begin] == 1) & (words.end - words.begin > 2)
-    name &= ~sentence & ~unit
+    name &= ~unit
+    maybe = name & sentence
+    name &= ~sentence
     kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, words.hashes)))
     # A name of several words is one slot.
     first = np.ones(len(name), bool)
     first[1:] = ~(name[1:] & name[:-1])
     at = np.flatnonzero(first)
-    value = np.where(number | unit | name, words.hashes | np.uint64(1), np.uint64(0))
+    value = np.add.reduceat(np.where(number | unit | name, words.hashes, np.uint64(0)), at)
+    value = np.where((number | unit | name)[at], value | np.uint64(1), np.where(maybe[at], words.hashes[at] & ~np.uint64(1), np.uint64(0)))
     before = np.concatenate([[0], np.cumsum(first)])
-    return kind[at], np.add.reduceat(value, at), before[words.bounds]
+    return kind[at], value, before[words.bounds]
 
 
 def template_windows(kind: np.ndarray, value: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, position) of every window; one with few literal words is keyed by its exact words instead of the template."""
-    key, at = windows(kind, bounds, size)
-    literal = np.concatenate([[0], np.cumsum(value == 0)])
-    exact, _ = windows(np.where(value == 0, kind, value), bounds, size)
-    return np.where(2 * (literal[at + size] - literal[at]) >= size, key, mix(exact)), at
+    """(key, position) of every window; one with few literal words is keyed by its exact words instead of the template.
+
+    A window with words that may be names comes twice, once with them as names.
+    """
+    slot = value & np.uint64(1) == 1
+    maybe = ~slot & (value != 0)
+    exact, at = windows(np.where(slot, value, kind), bounds, size)
+    keys, places = [], []
+    for name in (False, True):
+        key, _ = windows(np.where(maybe, NAME, kind) if name else kind, bounds, size)
+        literal = np.concatenate([[0], np.cumsum(~slot & ~maybe if name else ~slot)])
+        enough = 2 * (literal[at + size] - literal[at]) >= size
+        if name:
+            names = np.concatenate([[0], np.cumsum(maybe)])
+            picked = enough & (names[at + size] > names[at])
+            keys.append(key[picked])
+            places.append(at[picked])
+        else:
+            keys.append(np.where(enough, key, mix(exact)))
+            places.append(at)
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
@@ -138,10 +160,17 @@ def _key_filter(items: DataFrame) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _relate(known: dict[int, int], pairs: list[tuple[int, int]]) -> dict[int, int] | None:
-    """`known` with the (item value, document value) pairs added, or None if an item value would stand for two."""
+def _relate(known: dict[int, int], pairs: list[tuple[int, int]], names: set[int]) -> dict[int, int] | None:
+    """`known` with the (item value, document value) pairs added, or None if an item value would stand for two.
+
+    A word that only opens sentences and stays as it is may be no name, and then says nothing about its other places.
+    """
     known = dict(known)
-    return known if all(known.setdefault(old, new) == new for old, new in pairs) else None
+    for old, new in pairs:
+        old, new = old | 1, new | 1
+        if (old != new or old in names) and known.setdefault(old, new) != new:
+            return None
+    return known
 
 
 def _best_copy(hits: list[tuple[int, int, list[int], list[int]]], size: int, n_words: int) -> tuple[int, float, int]:
@@ -149,6 +178,7 @@ def _best_copy(hits: list[tuple[int, int, list[int], list[int]]], size: int, n_w
     offsets = defaultdict(dict)
     for at, place, slots, here in hits:
         offsets[place - at][at] = [(old, new) for old, new in zip(slots, here) if old and new]
+    names = {old for _, _, slots, _ in hits for old in slots if old & 1}
     places, used, best = sorted(offsets), set(), (0, 0.0, 0)
     for main in sorted(offsets, key=lambda x: (-len(offsets[x]), x)):
         if main in used:
@@ -159,7 +189,7 @@ def _best_copy(hits: list[tuple[int, int, list[int], list[int]]], size: int, n_w
         values, begins = {}, {}
         for offset in near:
             fresh = {at: pairs for at, pairs in offsets[offset].items() if at not in begins}
-            related = _relate(values, [pair for pairs in fresh.values() for pair in pairs])
+            related = _relate(values, [pair for pairs in fresh.values() for pair in pairs], names)
             if related is not None:
                 values = related
                 begins |= dict.fromkeys(fresh, offset)
