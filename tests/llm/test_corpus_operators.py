@@ -142,6 +142,13 @@ def test_names_may_open_sentences(spark):
     assert leaks_of(spark, item, item, other, other.replace("Peter buys", "Oskar buys"), other.replace("How many", "So how many")) == {0: 0, 1: 1, 3: 1}
 
 
+def test_items_dense_in_numbers_are_found_with_other_numbers(spark):
+    item = "Sort the numbers 4, 9, 1, 7, 3, 8 in order"
+    assert leaks_of(spark, item, item, "Sort the numbers 14, 2, 6, 5, 11, 13 in order", "Rows 14, 2, 6, 5, 11, 13, 17, 20, 21 in all") == {0: 0, 1: 6}
+    bare = "4 9 1 7 3 8 2 6 5"
+    assert leaks_of(spark, bare, bare, "14 2 6 5 11 13 12 16 15") == {0: 0}
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, docs, empty):
     many = spark.range(4000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
     rows = assign_shards(many, [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()

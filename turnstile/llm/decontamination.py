@@ -26,6 +26,7 @@ from turnstile.session import work_folder
 WINDOW = 8
 SLICE_BYTES = 1 << 20  # small enough for the processor's cache
 LEAST_WORDS = 5
+LEAST_LITERAL = 4  # in an item, to tell it from any row of numbers
 SHORT = range(2 * LEAST_WORDS + 1, 2 * WINDOW + 1)  # with one word changed, such a text may have room for small windows only
 FILTER_BITS = 1 << 24
 UNITS = ("mm cm m km in ft yd mi g kg mg lb oz t ml l cl s sec min h hr hours minutes seconds days weeks months years "
@@ -94,28 +95,43 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kind[at], value, before[words.bounds]
 
 
-def template_windows(kind: np.ndarray, value: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, position) of every window; one with few literal words is keyed by its exact words instead of the template.
+def _count(marks: np.ndarray, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """How many of the `size` words from each position on are marked."""
+    total = np.concatenate([[0], np.cumsum(marks)])
+    return total[at + size] - total[at]
+
+
+def template_windows(kind: np.ndarray, value: np.ndarray, bounds: np.ndarray, size: int,
+                     item: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, position) of every window, and how many words of each text can be found by them.
 
     A window with words that may be names comes twice, once with them as names.
+    One with few literal words says little, and one without any says nothing. An
+    item's windows are still keyed by their template if they hold LEAST_LITERAL
+    literal words together; those that say nothing are then left out, with the
+    words that only they hold. Otherwise such windows are keyed by their exact
+    words. A text that is no item has all these keys.
     """
     slot = value & np.uint64(1) == 1
     maybe = ~slot & (value != 0)
-    exact, at = windows(np.where(slot, value, kind), bounds, size)
-    keys, places = [], []
-    for name in (False, True):
-        key, _ = windows(np.where(maybe, NAME, kind) if name else kind, bounds, size)
-        literal = np.concatenate([[0], np.cumsum(~slot & ~maybe if name else ~slot)])
-        enough = 2 * (literal[at + size] - literal[at]) >= size
-        if name:
-            names = np.concatenate([[0], np.cumsum(maybe)])
-            picked = enough & (names[at + size] > names[at])
-            keys.append(key[picked])
-            places.append(at[picked])
-        else:
-            keys.append(np.where(enough, key, mix(exact)))
-            places.append(at)
-    return np.concatenate(keys), np.concatenate(places)
+    plain, at = windows(kind, bounds, size)
+    named, _ = windows(np.where(maybe, NAME, kind), bounds, size)
+    exact = mix(windows(np.where(slot, value, kind), bounds, size)[0])
+    most, least = _count(~slot, at, size), _count(~slot & ~maybe, at, size)
+    some, length = _count(maybe, at, size) > 0, np.diff(bounds)
+    if item:
+        text = np.searchsorted(bounds, at, "right") - 1
+        telling = (2 * most >= size) | (least > 0)
+        ends = np.bincount(at[telling], minlength=len(kind) + 1) - np.bincount(at[telling] + size, minlength=len(kind) + 1)
+        held = np.cumsum(ends)[:-1] > 0
+        enough = _count(held & ~slot, bounds[:-1], length) >= LEAST_LITERAL
+        length = np.where(enough, _count(held, bounds[:-1], length), length)
+        by_template = (2 * most >= size) | telling & enough[text]
+        picks = [by_template, some & ((2 * least >= size) | telling & enough[text]), ~by_template & ~enough[text]]
+    else:
+        picks = [np.ones(len(at), bool), some, 2 * most < size]
+    return (np.concatenate([key[pick] for key, pick in zip((plain, named, exact), picks)]),
+            np.concatenate([at[pick] for pick in picks]), length)
 
 
 def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
@@ -130,7 +146,7 @@ def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None)
                 length = np.diff(bounds)
                 suits = np.where((length >= SHORT.start) & (length < SHORT.stop), LEAST_WORDS, np.minimum(length, WINDOW))
                 for size in sizes:
-                    key, at = template_windows(kind, value, bounds, size)
+                    key, at, n_words = template_windows(kind, value, bounds, size, wanted is None)
                     text = np.searchsorted(bounds, at, "right") - 1
                     if wanted is None:
                         keep = suits[text] == size
@@ -140,7 +156,7 @@ def _window_table(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None)
                     key, at, text = key[keep], at[keep], text[keep]
                     slots = value[(at[:, None] + np.arange(size)).ravel()].view(np.int64)
                     yield pa.RecordBatch.from_arrays([
-                        part.column("id").take(pa.array(text)), part.column("row").take(pa.array(text)), pa.array(length[text]), pa.array(np.full(len(at), size)),
+                        part.column("id").take(pa.array(text)), part.column("row").take(pa.array(text)), pa.array(n_words[text]), pa.array(np.full(len(at), size)),
                         pa.array(key.view(np.int64)), pa.array(at - bounds[text]),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size), pa.array(slots))],
                         ["id", "row", "n_words", "size", "key", "at", "slots"])
