@@ -270,3 +270,15 @@ def test_every_speaker_gets_the_dialogue_as_assistant(spark):
     assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi <im_end><|im_end|>"]
     assert len(found[1, "unknown", 0].trained) == 2 and found[3, "ann", 1].n_turns == 36
     assert perspectives(turns.limit(0)).count() == 0
+
+
+def test_later_parts_repeat_instructions_and_the_turns_before_them(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "system", "Be kind"), *[(1, n, "ann" if n % 2 else "bob", f"turn {n}") for n in range(1, 10)]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.part: r for r in perspectives(turns, turns_per_example=4, context_turns=2).where("speaker = 'ann'").collect()}
+    assert [found[n].n_turns for n in range(3)] == [4, 4, 2]
+    assert found[2].text == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=bob\nturn 6<|im_end|>\n"
+                             "<|im_start|>assistant\nturn 7<|im_end|>\n<|im_start|>user name=bob\nturn 8<|im_end|>\n"
+                             "<|im_start|>assistant\nturn 9<|im_end|>\n")
+    assert [found[2].text[s.start:s.end] for s in found[2].trained] == ["turn 9<|im_end|>"]

@@ -21,13 +21,16 @@ def _plain(text: Column) -> Column:
 
 
 def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
-                 text_col: str = "text", narrator: str = "system", turns_per_example: int = 64) -> DataFrame:
+                 text_col: str = "text", narrator: str = "system", turns_per_example: int = 64,
+                 context_turns: int = 16) -> DataFrame:
     """(conv_id, speaker, part, n_turns, text, trained) for every dialogue and participant.
 
     A dialogue of more than `turns_per_example` turns continues in the next
-    part, so that no row grows without bound and no turn is lost. `trained` lists
-    the start and end (exclusive) of the assistant's words in characters of
-    `text`, together with the end marker that closes them.
+    part, so that no row grows without bound and no turn is lost. Every later part
+    first repeats the instructions that open the dialogue and the `context_turns`
+    turns before it, as context that is not trained on; `n_turns` leaves these
+    out. `trained` lists the start and end (exclusive) of the assistant's words in
+    characters of `text`, together with the end marker that closes them.
 
     `narrator` turns are instructions: they keep their role in every example and
     are nobody's perspective, so a dialogue of such turns alone gives no row. A
@@ -40,9 +43,18 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("name"),
         _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("said"))
     ordered = sequence_within_groups(said, ["conv_id"], [F.col("turn"), F.col("name"), F.col("said")], "seq")
-    parts = ordered.groupBy("conv_id", F.floor((F.col("seq") - 1) / turns_per_example).cast("int").alias("part")) \
-        .agg(F.sort_array(F.collect_list(F.struct("seq", "name", "said"))).alias("turns"))
-    speakers = said.where(F.col("name") != narrator).select("conv_id", F.col("name").alias("speaker")).distinct()
+    # The last turns of a part are also dealt to the next one, which exists only if it has turns of its own.
+    part = F.explode(F.expr(f"sequence(CAST(floor((seq - 1) / {turns_per_example}) AS INT), "
+                            f"CAST(floor((seq - 1 + {context_turns}) / {turns_per_example}) AS INT))"))
+    before = F.col("part") * turns_per_example
+    parts = ordered.withColumn("part", part).groupBy("conv_id", "part") \
+        .agg(F.sort_array(F.collect_list(F.struct("seq", "name", "said"))).alias("turns")) \
+        .where(F.element_at("turns", -1)["seq"] > before)
+    opening = F.array_position(F.transform("turns", lambda turn: turn["name"] != narrator), True)
+    opened = parts.where("part = 0").select("conv_id", F.when(opening == 0, F.col("turns")).otherwise(
+        F.slice("turns", F.lit(1), (opening - 1).cast("int"))).alias("opening"))
+    speakers = said.where(F.col("name") != narrator).select("conv_id", F.col("name").alias("speaker")).distinct() \
+        .join(opened, "conv_id")
 
     def add(done: Column, turn: Column) -> Column:
         own = turn["name"] == F.col("speaker")
@@ -51,12 +63,13 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         start = F.char_length(done["text"]) + F.char_length(head)
         span = F.struct(start.alias("start"), (start + F.char_length(turn["said"]) + len(END) - 1).alias("end"))
         return F.struct(F.concat(done["text"], head, turn["said"], F.lit(END)).alias("text"),
-                        F.when(own, F.concat(done["trained"], F.array(span))).otherwise(done["trained"]).alias("trained"))
+                        F.when(own & (turn["seq"] > before), F.concat(done["trained"], F.array(span))).otherwise(done["trained"]).alias("trained"))
 
     nothing = F.struct(F.lit("").alias("text"), F.expr("CAST(array() AS array<struct<start: int, end: int>>)").alias("trained"))
+    missing = F.filter("opening", lambda turn: turn["seq"] < F.col("turns")[0]["seq"])
     return parts.join(speakers, "conv_id") \
-        .withColumn("example", F.aggregate("turns", nothing, add)) \
-        .select("conv_id", "speaker", "part", F.size("turns").alias("n_turns"), "example.text", "example.trained")
+        .withColumn("example", F.aggregate(F.concat(missing, "turns"), nothing, add)) \
+        .select("conv_id", "speaker", "part", F.size(F.filter("turns", lambda turn: turn["seq"] > before)).alias("n_turns"), "example.text", "example.trained")
 
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
