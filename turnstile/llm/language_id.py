@@ -126,9 +126,13 @@ def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS, id_col: str = "doc_id
 
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
         .where("id is not null and lang is not null")
-    each = math.ceil(most / max(known.select("lang").distinct().count(), 1))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select("id", "lang").withColumn("place", place).where(F.col("place") <= each).select("id").distinct()
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    each = math.ceil(most / max(sizes.count(), 1))
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    # Four times as many as are needed, whatever the number of tasks.
+    few = known.select("id", "lang").join(F.broadcast(sizes), "lang").where(draw * F.col("size").cast("double") <= F.lit(4 * each << 30))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "id"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= each).select("id").distinct()
     rows = known.join(F.broadcast(chosen), "id").where(F.col("text").rlike(HAS_LETTER)) \
         .groupBy("id").agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*") \
         .mapInArrow(measure, "lang string, features binary").toArrow()
