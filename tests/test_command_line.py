@@ -23,6 +23,12 @@ def test_options_change_the_standard_selection():
     assert selection(_parser().parse_args(["attendance_dashboard", "data"])) == STANDARD_SELECTION
 
 
-def test_only_the_dashboard_takes_a_selection():
+    args = _parser().parse_args(["selection_options", "data", "--states", "--cities", "Alton"])
+    assert selection(args) == Selection(years=STANDARD_SELECTION.years, game_types=STANDARD_SELECTION.game_types, cities=["Alton"])
+
+
+@pytest.mark.parametrize("wrong", [["key_metrics", "data", "--years", "2015", "2016"], ["selection_options", "data", "--grain", "daily"],
+                                   ["attendance_dashboard", "data", "--clean", "x"]])
+def test_options_of_other_jobs_are_refused(wrong):
     with pytest.raises(SystemExit):
-        main(["key_metrics", "data", "--years", "2015", "2016"])
+        main(wrong)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.parsing import parse_number
 from turnstile.operators.models import interest_forecast
 from turnstile.operators.teams import team_matchup_components
-from turnstile.plans import feed_jobs
+from turnstile.plans import feed_jobs, stream_jobs
 from turnstile.sources import feeds as src
 
 
@@ -18,6 +18,26 @@ def test_loads_of_a_missing_feed_are_empty_and_typed(spark, tmp_path, job):
     assert found.count() == 0 and len(found.columns) >= 8
 
 
+@pytest.mark.parametrize("job, table", [(feed_jobs.load_games, "game_attendance"), (feed_jobs.load_media, "media_articles"),
+                                        (feed_jobs.load_search_trends, "search_interest")])
+def test_loads_of_a_broken_file_are_empty_and_typed(spark, tmp_path, job, table):
+    (tmp_path / f"{table}.parquet").write_bytes(b"PAR1 cut off, made up for the test")
+    with pytest.warns(UserWarning, match="could not read"):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_ingest_before_the_first_file_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "game_attendance.parquet").mkdir()
+    assert stream_jobs.stream_game_ingest(spark, str(tmp_path)).count() == 0
+
+
+def test_missing_cells_of_a_csv_export_are_null(spark, tmp_path):
+    cells = ["None", "nan", "NaN", "n/a", "#N/A", "Owls", "none"]
+    (tmp_path / "games.csv").write_text("year,month,day,attendance,home_team\n" + "".join(f"2020,5,1,10,{c}\n" for c in cells))
+    found = src.read_games(spark, str(tmp_path / "games.csv")).collect()
+    assert [r.home_team for r in found] == [None] * 5 + ["Owls", "none"]
+
+
 def test_loads_of_rejected_rows_alone_are_empty(spark, tmp_path):
     row = (1, "TBD", None, "x", *[None] * 6, "n/a", dt.datetime(2020, 1, 1))
     spark.createDataFrame([row], src.GAMES_RAW_SCHEMA).write.parquet(str(tmp_path / "game_attendance.parquet"))

@@ -88,6 +88,16 @@ def clean_game_columns(game_date: Column, attendance: Column, details: Sequence[
     ]
 
 
+def mark_games(raw: DataFrame) -> DataFrame:
+    """Every raw game row with the columns of `load_games`, and whether that keeps it (usable)."""
+    parts = game_parts()
+    staged = with_parsed(raw, {"_attendance": parts["attendance"], "_game_date": parts["game_date"]})
+    # A real date implies numeric year and day and a valid month, so two tests suffice.
+    usable = F.col("_attendance").isNotNull() & F.col("_game_date").isNotNull()
+    return staged.select(*clean_game_columns(F.col("_game_date"), F.col("_attendance"),
+                                             [c for c in GAME_DETAILS if c in raw.columns]), usable.alias("usable"))
+
+
 def load_games(raw: DataFrame) -> DataFrame:
     """Clean games: rows with a numeric attendance and a real calendar date.
 
@@ -97,12 +107,7 @@ def load_games(raw: DataFrame) -> DataFrame:
     GAME_DETAILS that `raw` lacks stay out; repeated rows and repeated game ids
     are kept.
     """
-    parts = game_parts()
-    staged = with_parsed(raw, {"_attendance": parts["attendance"], "_game_date": parts["game_date"]})
-    # A real date implies numeric year and day and a valid month, so two tests suffice.
-    keep = F.col("_attendance").isNotNull() & F.col("_game_date").isNotNull()
-    return staged.where(keep).select(*clean_game_columns(
-        F.col("_game_date"), F.col("_attendance"), [c for c in GAME_DETAILS if c in raw.columns]))
+    return mark_games(raw).where("usable").drop("usable")
 
 
 def quarantine_games(raw: DataFrame) -> DataFrame:

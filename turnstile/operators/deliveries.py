@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators import cleaning
+from turnstile.operators.ranking import previous_within_groups
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -122,3 +123,23 @@ def late_articles(clean_media: DataFrame, days: int = 30) -> DataFrame:
     return (clean_media.where(F.col("fetched_at") > F.col("published_at") + F.make_dt_interval(F.lit(days)))
             .select("id", "media_name", "published_at", "fetched_at",
                     days_between(F.col("published_at"), F.col("fetched_at")).alias("delay_days")))
+
+
+def game_history(raw_games: DataFrame) -> DataFrame:
+    """Every version of each game with the time span it held.
+
+    A game's state changes with each delivery that says something else; one that
+    fails cleaning makes the game absent. Deliveries that change nothing extend the
+    version before. One row per version: valid_from is the time of its first delivery,
+    valid_to that of the next change, NULL while it holds. Neither the order in which
+    deliveries arrive nor copies matter, and a game's deliveries may fill many tasks.
+    """
+    state = [c for c in cleaning.GAME_COLUMNS if c != "ingested_at"]
+    at = F.col("ingested_at")
+    deliveries = cleaning.mark_games(raw_games.dropDuplicates(["game_id", "ingested_at"]))
+    deliveries = deliveries.select("game_id", "ingested_at", F.when(F.col("usable"), F.struct(*state)).alias("state"))
+    seen = previous_within_groups(deliveries, ["game_id"], [at], ["state"])
+    changes = seen.where(F.col("previous").isNull() | ~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
+    spans = previous_within_groups(changes, ["game_id"], [at.desc()], ["ingested_at"])
+    return spans.where(F.col("state").isNotNull()).select(
+        *[F.col("state")[c].alias(c) for c in state], at.alias("valid_from"), F.col("previous.ingested_at").alias("valid_to"))

@@ -7,11 +7,10 @@ grows with the text, not with texts x teams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import strip
-from turnstile.operators.cleaning import with_parsed
 from turnstile.operators.ranking import global_rank
 from turnstile.session import work_folder
 
@@ -82,36 +81,36 @@ def approx_top_outlets(media: DataFrame, k: int = 10) -> DataFrame:
 
 # --- team mentions in headlines ---------------------------------------------------------
 
-def headline_team_matches(media: DataFrame, teams: DataFrame) -> DataFrame:
-    """One row (team, month) per clean article and each team its headline names.
+def headline_team_matches(media: DataFrame, teams: DataFrame, when: str = "month") -> DataFrame:
+    """(team, `when`, mentions): how many headlines of each month, or other column `when`, name each team.
 
     A headline names a team when the lower-cased team name occurs in the
-    lower-cased headline; accents and inner spaces must match. Every name is
-    looked up by its first characters, as many as the shortest name has, among
-    the headline's substrings of that length, and then compared in full. An
-    empty name occurs in every headline.
-
-    The distinct names are written out first: Spark then knows their size, and
-    joins them by broadcast only if they are few.
+    lower-cased headline; accents and inner spaces must match. Many articles share
+    a headline, so articles are counted per headline first, and every distinct
+    headline is searched once. Every name is looked up by its first characters, as
+    many as the shortest name has, among the headline's substrings of that length,
+    and then compared in full. An empty name occurs in every headline.
+
+    The distinct names and the counted headlines are written out first: Spark then
+    knows their sizes, and joins the names by broadcast only if they are few.
     """
     spark = media.sparkSession
-    folder = work_folder(spark, "team-names")
+    folder = work_folder(spark, "headlines")
     names = teams.select(F.col("team").cast("string").alias("team")).where(F.col("team").isNotNull()).distinct()
-    names.withColumn("_name", F.lower("team")).write.parquet(folder)
-    names = spark.read.schema("team string, _name string").parquet(folder)
+    names.withColumn("_name", F.lower("team")).write.parquet(f"{folder}/names")
+    names = spark.read.schema("team string, _name string").parquet(f"{folder}/names")
+    counted = media.where(F.col("title").isNotNull()).groupBy(F.lower("title").alias("_title"), when).agg(F.count(F.lit(1)).alias("mentions"))
+    counted.write.parquet(f"{folder}/counted")
+    counted = spark.read.schema(counted.schema).parquet(f"{folder}/counted")
     width = names.where("_name != ''").agg(F.min(F.char_length("_name"))).first()[0] or 1
-    titles = with_parsed(media.where(F.col("title").isNotNull()).select("month", "title"), {"_title": F.lower("title")})
     title = F.col("_title")
     starts = F.sequence(F.lit(1), F.greatest(F.char_length(title) - (width - 1), F.lit(1)))
     parts = F.transform(starts, lambda at: title.substr(at, F.lit(width)))
-    looked_at = titles.select(
-        "month", "_title", F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
-    return looked_at.join(names, (F.col("_part") == F.substring("_name", 1, width)) & F.col("_title").contains(F.col("_name"))) \
-        .select("team", "month")
-
-
-def team_media_mentions(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("team", "month").agg(F.count(F.lit(1)).alias("mentions"))
+    looked_at = counted.select("_title").distinct().select(
+        "_title", F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
+    naming = looked_at.join(names, (F.col("_part") == F.substring("_name", 1, width)) & title.contains(F.col("_name"))) \
+        .select("_title", "team")
+    return counted.join(naming, "_title").groupBy("team", when).agg(F.sum("mentions").alias("mentions"))
 
 
 def team_coverage_vs_attendance(games: DataFrame, matches: DataFrame) -> DataFrame:
@@ -119,12 +118,80 @@ def team_coverage_vs_attendance(games: DataFrame, matches: DataFrame) -> DataFra
     homes = games.where(F.col("home_team").isNotNull())
     game_side = homes.groupBy(F.col("home_team").alias("team"), "year").agg(
         F.count(F.lit(1)).alias("home_games"), F.avg("attendance").alias("avg_attendance"))
-    media_side = matches.groupBy("team", F.year("month").alias("year")).agg(F.count(F.lit(1)).alias("mentions"))
+    media_side = matches.groupBy("team", F.year("month").alias("year")).agg(F.sum("mentions").alias("mentions"))
     out = game_side.join(media_side, ["team", "year"], "full")
     return out.select("team", "year", F.coalesce("home_games", F.lit(0)).cast("long").alias("home_games"),
                       "avg_attendance", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"))
 
 
+def team_coverage_share(games: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each team's share of its month's headline mentions beside its attendance rank among that month's home teams.
+
+    A headline naming two teams counts for each. Teams with home games but no
+    mention have 0 mentions; teams that are only mentioned have no rank.
+    """
+    homes = games.where(F.col("home_team").isNotNull()).groupBy(F.col("home_team").alias("team"), "month") \
+        .agg(F.avg("attendance").alias("_mean"))
+    # Both windows run over one row per team and month.
+    place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("_mean"), "team"))
+    both = homes.select("team", "month", place.alias("attendance_rank")).join(matches, ["team", "month"], "full") \
+        .withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
+    total = F.sum("mentions").over(Window.partitionBy("month"))
+    return both.withColumn("month_mentions", total).select(
+        "team", "month", "mentions", "month_mentions",
+        F.when(F.col("month_mentions") > 0, F.col("mentions") / F.col("month_mentions")).alias("share"), "attendance_rank")
+
+
+def pregame_coverage(games: DataFrame, articles: DataFrame, days: int = 7) -> DataFrame:
+    """Every game with a home team, its attendance, and the headlines that named that team in the `days` days before.
+
+    `articles` holds each article once. Mentions are counted per team and day, and each
+    day's count goes to the game days it comes before, so no article meets a game.
+    """
+    games = games.where(F.col("home_team").isNotNull())
+    dated = articles.select("title", F.col("published_at").cast("date").alias("day"))
+    daily = headline_team_matches(dated, games.select(F.col("home_team").alias("team")), "day")
+    ahead = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("game_date")
+    week = daily.select(F.col("team").alias("home_team"), ahead, "mentions").groupBy("home_team", "game_date").agg(F.sum("mentions").alias("mentions"))
+    return games.join(week, ["home_team", "game_date"], "left").select(
+        "game_id", "game_date", "home_team", "attendance", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"))
+
+
+# --- stories and outlets ------------------------------------------------------------------
+
+def story_headline(title: Column) -> Column:
+    """A headline as its copies share it: lower case, single spaces, without a closing '(updated)'."""
+    spaced = F.btrim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
+    return F.regexp_replace(spaced, r" ?\(updated\)$", "")
+
+
+def syndicated_stories(articles: DataFrame, gap_hours: int = 48) -> DataFrame:
+    """Stories that at least two outlets ran under one headline: how far each spread, and who ran it first.
+
+    A headline's articles belong to one story until none appears for more than
+    `gap_hours` (24 at least). Articles of one day can't be further apart, so they are
+    counted per day first: what is left of a headline is one row per day it ran, however
+    many articles it has.
+    """
+    if gap_hours < 24:
+        raise ValueError("a story lasts a day at least")
+    outlet = F.lower(strip(F.col("media_name")))
+    ran = articles.select(story_headline(F.col("title")).alias("headline"), "published_at", F.col("published_at").cast("date").alias("_day"),
+                          outlet.alias("_outlet"), "media_name", "id").where("headline != ''")
+    first = F.min(F.when(F.col("media_name").isNotNull(), F.struct("published_at", "id", "media_name")))
+    daily = ran.groupBy("headline", "_day", "_outlet").agg(
+        F.min("published_at").alias("_first"), F.max("published_at").alias("_last"), F.count(F.lit(1)).alias("_n"), first.alias("_by"))
+    days = daily.groupBy("headline", "_day").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    in_order = Window.partitionBy("headline").orderBy("_day")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_order), F.col("_first"))
+    opens = days.withColumn("_opens", F.coalesce(silence > gap_hours * 3_600_000_000, F.lit(True)).cast("int"))
+    stories = opens.select("headline", "_day", F.sum("_opens").over(in_order).alias("_story"))
+    spread = daily.join(stories, ["headline", "_day"]).groupBy("headline", "_story").agg(
+        F.min("_first").alias("first_published"), F.max("_last").alias("last_published"), F.sum("_n").alias("articles"),
+        F.count_distinct("_outlet").alias("outlets"), F.min("_by")["media_name"].alias("first_outlet"))
+    return spread.where("outlets >= 2").drop("_story")
+
+
 def outlet_share_trend(media: DataFrame) -> DataFrame:
     """Each outlet's share of all clean articles per publication year (NULL outlets count in the total).
 
@@ -136,25 +203,3 @@ def outlet_share_trend(media: DataFrame) -> DataFrame:
     out = per_outlet.where(F.col("media_name").isNotNull()).join(per_year, "year")
     return out.select("year", "media_name", "articles", "year_articles",
                       (F.col("articles") / F.col("year_articles")).alias("share"))
-
-
-def media_overlay_by_outlet(games: DataFrame, media: DataFrame, k: int = 10) -> DataFrame:
-    """Per month and outlet, the articles of the k largest outlets beside the month's mean attendance.
-
-    Tells one loud outlet from broad coverage. Months without games have no
-    attendance; months without articles have no row.
-    """
-    counts = media.groupBy("month", "media_name").agg(F.count(F.lit(1)).alias("mentions"))
-    top = counts.where(F.col("media_name").isNotNull()).groupBy("media_name").agg(F.sum("mentions").alias("_n")) \
-        .orderBy(F.desc("_n"), "media_name").limit(k).select("media_name")
-    attendance = games.groupBy("month").agg(F.avg("attendance").alias("avg_attendance"))
-    return counts.join(top, "media_name").join(attendance, "month", "left") \
-        .select("month", "media_name", "mentions", "avg_attendance")
-
-
-def team_coverage_share(matches: DataFrame) -> DataFrame:
-    """Each team's share of all headline mentions of its month; a headline naming two teams counts for each."""
-    per_team = team_media_mentions(matches)
-    per_month = per_team.groupBy("month").agg(F.sum("mentions").alias("month_mentions"))
-    return per_team.join(per_month, "month").select(
-        "team", "month", "mentions", "month_mentions", (F.col("mentions") / F.col("month_mentions")).alias("share"))

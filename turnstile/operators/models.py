@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions import calendar as cal
 from turnstile.operators.overlay import LEAGUE_TERM
+from turnstile.session import reliable_checkpoint
 
 # Stand-in label for a missing category, so NULL is a value of its own.
 MISSING = "∅"
@@ -152,7 +153,7 @@ def team_clusters(games: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     """k-means on month-of-year attendance profiles: home_team, games, cluster, distance to its centre."""
     prof = team_month_profiles(games)
     feats = VectorAssembler(inputCols=[f"m{m}" for m in range(1, 13)], outputCol="features").transform(prof)
-    feats = feats.persist()  # one row per team, read by every k-means pass
+    feats = reliable_checkpoint(feats)  # one row per team, read by every k-means pass
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = model.clusterCenters()
     scored = model.transform(feats).withColumn("_v", vector_to_array("features"))
@@ -162,6 +163,59 @@ def team_clusters(games: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     return scored.select("home_team", "games", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
 
 
+# --- what goes along with attendance ---------------------------------------------------------
+
+NOTHING_LEFT = 1e-9  # a remainder this small, relative to what it is left of, is rounding
+
+
+def _remainder(values: np.ndarray, terms: np.ndarray) -> np.ndarray | None:
+    """What a least-squares fit on `terms` leaves of `values`; None if that is nothing."""
+    spread = np.linalg.norm(terms, axis=0)
+    left, sizes, _ = np.linalg.svd(terms[:, spread > 0] / spread[spread > 0], full_matrices=False)
+    basis = left[:, sizes > NOTHING_LEFT * sizes.max(initial=0)]
+    for _ in range(2):  # once more, to remove what rounding left
+        rest = values - basis @ (basis.T @ values)
+        values, size = rest, np.linalg.norm(values)
+        if np.linalg.norm(rest) <= NOTHING_LEFT * size:
+            return None
+    return rest
+
+
+def driver_effects(months: np.ndarray, attendance: np.ndarray, signals: dict[str, np.ndarray]) -> list[tuple]:
+    """(signal, months, coefficient, partial correlation) of every signal; `months` counts calendar months.
+
+    Attendance is fitted by least squares on all signals, a level for each month of the
+    year and a straight line in time. A signal's coefficient follows from what all other
+    terms leave of it and of attendance. Both values are None if nothing is left of the
+    signal, since then other coefficients fit as well.
+    """
+    season = (months[:, None] % 12 == np.arange(12)).astype(float)
+    base = [season, (months - months.mean())[:, None] if len(months) else months[:, None]]
+    found = []
+    for name, signal in signals.items():
+        others = np.hstack([*base, *[(x - x.mean())[:, None] for n, x in signals.items() if n != name and len(x)]])
+        own = _remainder(signal, others) if len(months) else None
+        rest = _remainder(attendance, others) if own is not None else None
+        coefficient = None if own is None else 0.0 if rest is None else float(own @ rest / (own @ own))
+        partial = None if rest is None else float(np.clip(own @ rest / (np.linalg.norm(own) * np.linalg.norm(rest)), -1, 1))
+        found.append((name, len(months), coefficient, partial))
+    return found
+
+
+def attendance_drivers(search: DataFrame, media: DataFrame) -> DataFrame:
+    """How far search interest and media coverage each go along with attendance, season, growth and the other one aside.
+
+    Takes the two monthly overlays and uses the months in which all three series have a
+    value: one row per calendar month, so the fit needs no cluster.
+    """
+    both = search.join(media.select("month", "total_mentions"), "month").dropna()
+    rows = both.select((F.year("month") * 12 + F.month("month") - 1).cast("double"), "avg_attendance", "avg_interest",
+                       F.col("total_mentions").cast("double")).orderBy("month").collect()
+    months, attendance, interest, mentions = np.array(rows, float).reshape(-1, 4).T
+    return search.sparkSession.createDataFrame(driver_effects(months, attendance, {"search": interest, "media": mentions}),
+                                               "signal string, months long, coefficient double, partial_correlation double")
+
+
 # --- sampling ----------------------------------------------------------------------------------
 
 def sampled_key_metrics(selected: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

@@ -93,6 +93,20 @@ def media_overlay(games: DataFrame, media: DataFrame, sel: sl.Selection = sl.Sel
     return att.join(sig, "month", "full").select("month", "avg_attendance", "total_mentions")
 
 
+def media_overlay_by_outlet(games: DataFrame, media: DataFrame, sel: sl.Selection = sl.Selection()) -> DataFrame:
+    """The media overlay with each month's articles split by outlet (as written; NULL is an outlet of its own).
+
+    A month with games but no articles has one row without an outlet.
+    """
+    clipped = _signal_filter(F.col("published_at"), _any_year() if sel.years is None else sl.year_bounds(games, sel), sel)
+    outlets = media.where(clipped).groupBy("month", "media_name").agg(F.count(F.lit(1)).alias("mentions"))
+    total = outlets.groupBy("month").agg(F.sum("mentions").alias("month_mentions"))
+    months = _overlay_with_game_years(games, sel, total, "month_mentions") if sel.years is None else \
+        monthly_attendance(sl.scoped(games, sel)).join(total, "month", "full")
+    return months.join(outlets, "month", "left").select(
+        "month", "media_name", "avg_attendance", "mentions", "month_mentions", (F.col("mentions") / F.col("month_mentions")).alias("share"))
+
+
 def _pearson(x: Column, y: Column) -> Column:
     """Pearson correlation; NULL when fewer than two pairs or either side is constant."""
     both = x.isNotNull() & y.isNotNull()

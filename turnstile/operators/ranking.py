@@ -13,6 +13,7 @@ same places, even if an executor is lost in between.
 - `global_rank`: 1..n over the whole table.
 - `sequence_within_groups`: 1..n within each group.
 - `running_total_within_groups`: cumulative sum within each group.
+- `previous_within_groups`: values of the row before within each group.
 """
 
 from __future__ import annotations
@@ -95,3 +96,24 @@ def running_total_within_groups(df: DataFrame, group_cols: list[str], order: lis
     pieces = pieces.select("_part", *group_cols, F.coalesce(F.sum("_piece").over(before), F.lit(0)).alias("_before"))
     out = staged.join(pieces, ["_part", *group_cols])
     return out.withColumn(total_col, F.col("_before") + F.col("_inside")).drop("_part", "_rid", "_inside", "_before")
+
+
+def previous_within_groups(df: DataFrame, group_cols: list[str], order: list[Column], values: list[str],
+                           previous_col: str = "previous") -> DataFrame:
+    """Append `previous_col`: a struct of `values` from the row before in the same group, NULL for a group's first row.
+
+    The rows of a hot group are spread over partitions, as in `running_total_within_groups`;
+    the first row of a partition's slice takes its values from the last row of the slice before.
+    """
+    keys, packed = [F.col(c) for c in group_cols], F.struct(*values)
+    sorted_df = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+                 .withColumn("_rid", F.monotonically_increasing_id()))
+    sorted_df = reliable_checkpoint(sorted_df)
+    staged = sorted_df.withColumn("_part", F.shiftright(F.col("_rid"), _PARTITION_SHIFT))
+    inside = Window.partitionBy("_part", *group_cols).orderBy("_rid")
+    pieces = staged.groupBy("_part", *group_cols).agg(F.max_by(packed, "_rid").alias("_last"))
+    # Over (partition, group) pieces, one row each.
+    earlier = F.lag("_last").over(Window.partitionBy(*group_cols).orderBy("_part"))
+    out = staged.withColumn("_before", F.lag(packed).over(inside)) \
+        .join(pieces.select("_part", *group_cols, earlier.alias("_earlier")), ["_part", *group_cols])
+    return out.withColumn(previous_col, F.coalesce("_before", "_earlier")).drop("_part", "_rid", "_before", "_earlier")

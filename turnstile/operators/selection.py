@@ -103,17 +103,21 @@ def _and(preds: list[Column | None]) -> Column | None:
     return out
 
 
+def selector_conditions(sel: Selection) -> dict[str, Column | None]:
+    """The condition of every selector by column name; None where the selection leaves it open."""
+    return {
+        "year": F.col("year").between(*sel.years) if sel.years is not None else None,
+        "game_type": value_filter(F.col("game_type"), sel.game_types),
+        "home_team": value_filter(F.col("home_team"), sel.home_teams),
+        "away_team": value_filter(F.col("away_team"), sel.away_teams),
+        "city": value_filter(F.col("city"), sel.cities),
+        "state": value_filter(F.col("state"), sel.states),
+        "arena": value_filter(F.col("arena"), sel.arenas),
+    }
+
+
 def selection_predicate(sel: Selection) -> Column | None:
-    year_pred = F.col("year").between(*sel.years) if sel.years is not None else None
-    return _and([
-        year_pred,
-        value_filter(F.col("game_type"), sel.game_types),
-        value_filter(F.col("home_team"), sel.home_teams),
-        value_filter(F.col("away_team"), sel.away_teams),
-        value_filter(F.col("city"), sel.cities),
-        value_filter(F.col("state"), sel.states),
-        value_filter(F.col("arena"), sel.arenas),
-    ])
+    return _and(list(selector_conditions(sel).values()))
 
 
 def selected(games: DataFrame, sel: Selection) -> DataFrame:
@@ -177,3 +181,20 @@ def dimension_domains(games: DataFrame) -> DataFrame:
     stacked = games.select(*DIMENSIONS).unpivot([], list(DIMENSIONS), "dimension", "value")
     return stacked.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(F.lit(1).alias("_one")) \
         .select("dimension", "value")
+
+
+def selection_options(games: DataFrame, sel: Selection) -> DataFrame:
+    """For every value of every selector, the games it would lead to while all other selectors stay as they are.
+
+    One pass: each game is marked with the selectors it fails, and counts for a
+    selector if it fails none but that one. Values without such games have 0. The
+    values are those of `year_domain`, `game_type_domain` and `dimension_domains`.
+    """
+    conditions = selector_conditions(sel)
+    failed = F.filter(F.array(*[F.when(~F.coalesce(met, F.lit(False)), F.lit(name)) for name, met in conditions.items() if met is not None]
+                              or [F.lit(None).cast("string")]), lambda x: x.isNotNull())
+    marked = games.select(*[F.col(c).cast("string").alias(c) for c in conditions], eligible_predicate(sel).alias("_eligible"), failed.alias("_failed"))
+    stacked = marked.unpivot(["_eligible", "_failed"], list(conditions), "selector", "value")
+    counts = F.col("_eligible") & (F.size(F.array_remove("_failed", F.col("selector"))) == 0)
+    return stacked.where(F.col("value").isNotNull() | (F.col("selector") == "game_type")) \
+        .groupBy("selector", "value").agg(F.count(F.when(counts, F.lit(1))).alias("games"))

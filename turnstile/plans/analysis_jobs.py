@@ -6,12 +6,17 @@ cut lineage with checkpoints first, in the shared checkpoint folder).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import breakdowns as bd
+from turnstile.operators import deliveries as dv
 from turnstile.operators import media as md
 from turnstile.operators import models as mo
+from turnstile.operators import names as nm
+from turnstile.operators import overlay as ov
 from turnstile.operators import search as se
 from turnstile.operators import selection as sl
 from turnstile.operators import teams as tm
@@ -179,7 +184,7 @@ def _team_matches(f: Feeds) -> DataFrame:
 
 def team_media_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly number of headlines naming each team."""
-    return md.team_media_mentions(_team_matches(Feeds(spark, folder)))
+    return _team_matches(Feeds(spark, folder))
 
 
 def team_coverage_vs_attendance(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,11 +272,48 @@ def team_search_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_coverage_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's share of all headline mentions per month, to compare coverage with attendance rank."""
-    return md.team_coverage_share(_team_matches(Feeds(spark, folder)))
+    """Each team's share of all headline mentions per month beside its attendance rank."""
+    f = Feeds(spark, folder)
+    return md.team_coverage_share(sl.eligible(f.games()), _team_matches(f))
 
 
 def media_overlay_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly articles of the ten largest outlets beside mean attendance, to tell one loud outlet from broad coverage."""
+    """The media overlay split by outlet, to tell one loud outlet from broad coverage."""
+    f = Feeds(spark, folder)
+    return ov.media_overlay_by_outlet(f.games(), f.media())
+
+
+def pregame_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's attendance beside the headlines that named the home team in the week before."""
+    return md.pregame_coverage(current_eligible_games(spark, folder, VENUE_AND_TYPE), dv.current_articles(Feeds(spark, folder).media_raw()))
+
+
+def syndicated_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories that several outlets ran under one headline, with their spread and who ran them first."""
+    return md.syndicated_stories(dv.current_articles(Feeds(spark, folder).media_raw()))
+
+
+def attendance_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far search interest and coverage each go along with attendance once season, growth and the other are accounted for."""
     f = Feeds(spark, folder)
-    return md.media_overlay_by_outlet(sl.eligible(f.games()), f.media())
+    return mo.attendance_drivers(ov.search_overlay(f.games(), f.trends()), ov.media_overlay(f.games(), f.media()))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that the feeds spell in several ways, with the usual spelling of each."""
+    f = Feeds(spark, folder)
+    return nm.name_variants(f.games(), f.media())
+
+
+# The view whose selector counts are shown when the user names none: four states of the standard selection.
+FOUR_STATES = replace(sl.STANDARD_SELECTION, states=("AV", "BK", "CQ", "DX"))
+
+
+def selection_options(spark: SparkSession, folder: str, selection: sl.Selection = FOUR_STATES, clean: str | None = None) -> DataFrame:
+    """For one selection, the games behind every selector value, so that users see which choices lead to data.
+
+    `clean` names a folder for the clean games: the first call cleans the feed and
+    writes them there, and further selections are answered from that table.
+    """
+    clean = clean or f"{work_folder(spark, 'selection_options')}/clean"
+    return sl.selection_options(Feeds(spark, folder).cleaned_games(clean), selection)

@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "upsert_articles": feed_jobs.upsert_articles,
     "export_clean_games": feed_jobs.export_clean_games,
     "late_delivery_impact": feed_jobs.late_delivery_impact,
+    "game_history": feed_jobs.game_history,
     # breakdowns, team and coverage analyses, search series, models
     "weekday_by_game_type": analysis_jobs.weekday_by_game_type,
     "season_calendar": analysis_jobs.season_calendar,
@@ -96,6 +97,11 @@ JOBS: dict[str, Job] = {
     "team_search_lead_lag": analysis_jobs.team_search_lead_lag,
     "team_coverage_share": analysis_jobs.team_coverage_share,
     "media_overlay_by_outlet": analysis_jobs.media_overlay_by_outlet,
+    "pregame_coverage": analysis_jobs.pregame_coverage,
+    "syndicated_stories": analysis_jobs.syndicated_stories,
+    "attendance_drivers": analysis_jobs.attendance_drivers,
+    "selection_options": analysis_jobs.selection_options,
+    "name_variants": analysis_jobs.name_variants,
     "attendance_model": analysis_jobs.attendance_model,
     "interest_forecast": analysis_jobs.interest_forecast,
     "team_clusters": analysis_jobs.team_clusters,

@@ -103,6 +103,14 @@ def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
     return dv.corrections_audit(Feeds(spark, folder).games())
 
 
+def game_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each game with the time span it held, written as the history table."""
+    out = f"{work_folder(spark, 'game_history')}/history"
+    history = dv.game_history(Feeds(spark, folder).games_raw())
+    sinks.write_table(history, out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
 # --- current tables ------------------------------------------------------------------
 
 def games_table(spark: SparkSession, root: str) -> CurrentTable:

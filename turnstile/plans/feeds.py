@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,17 @@ class Feeds:
         sinks.write_table(self.trends(), f"{target}/trends")
         return Feeds(self.spark, self.folder, target)
 
+    def cleaned_games(self, target: str) -> DataFrame:
+        """The clean games below `target`, which the first call writes."""
+        stored = Feeds(self.spark, self.folder, target)
+        try:
+            return stored.games()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        sinks.write_table(self.games(), f"{target}/games", ("year",))
+        return stored.games()
+
     def _stored(self, name: str, raw: StructType, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         schema = clean(self.spark.createDataFrame([], raw)).schema  # an empty table has no file to take it from
         return self.spark.read.schema(schema).parquet(f"{self.clean}/{name}").select(*schema.names)

@@ -18,7 +18,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 SHARED_RELATIONS = (
     "game_parts", "media_parts", "trend_parts",
     "clean_games", "clean_media", "clean_trends", "eligible_games", "standard_selection",
-    "current_games", "current_eligible_games", "team_headline_matches",
+    "current_games", "current_eligible_games", "current_articles", "team_headline_matches",
 )
 
 

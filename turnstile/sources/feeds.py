@@ -13,6 +13,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,11 @@ DASHBOARD_GAME_HEADERS = {
     "State": "state", "Arena": "arena", "Attendance": "attendance",
 }
 
-# Tokens a spreadsheet export writes for a missing cell; read as NULL from CSV.
-CSV_MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "#N/A", "<NA>")
+# Tokens that exports write for a missing cell; read as NULL from CSV.
+CSV_MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 class MissingColumnError(ValueError):
@@ -126,9 +130,11 @@ def read_feed(
     fmt = _format_of(path, fmt)
     try:
         df = _read(spark, path, fmt, multi_line)
-        # Touch the schema now so a missing path surfaces here, not at the first action.
+        # Touch the schema now so a missing path or a broken file surfaces here, not at the first action.
         _ = df.columns
-    except AnalysisException as exc:
+    except (AnalysisException, Py4JJavaError) as exc:
+        if isinstance(exc, Py4JJavaError) and "CANNOT_READ_FILE_FOOTER" not in str(exc):
+            raise  # the cluster failed, not the file
         warnings.warn(f"could not read {path!r}: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}",
                       stacklevel=2)
         return spark.createDataFrame([], schema)

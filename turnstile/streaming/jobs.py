@@ -77,6 +77,10 @@ def ingest_games(spark: SparkSession, source: str, out_root: str, checkpoint: st
         finally:
             batch.unpersist()
 
+    # Written up front, so that readers find both tables before the first file arrives.
+    nothing = spark.createDataFrame([], src.GAMES_RAW_SCHEMA)
+    cleaning.load_games(nothing).write.mode("ignore").parquet(f"{out_root}/clean/batch=-1")
+    cleaning.quarantine_games(nothing).write.mode("ignore").parquet(f"{out_root}/quarantine/batch=-1")
     return _start(_raw_games(spark, source, max_files_per_trigger), checkpoint, handle, trigger_once=trigger_once)
 
 
