@@ -104,8 +104,7 @@ def headline_team_matches(media: DataFrame, teams: DataFrame, when: str = "month
     counted = spark.read.schema(counted.schema).parquet(f"{folder}/counted")
     width = names.where("_name != ''").agg(F.min(F.char_length("_name"))).first()[0] or 1
     title = F.col("_title")
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(title) - (width - 1), F.lit(1)))
-    parts = F.transform(starts, lambda at: title.substr(at, F.lit(width)))
+    parts = F.regexp_extract_all(title, F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1))  # one from every place in the headline
     looked_at = counted.select("_title").distinct().select(
         "_title", F.explode(F.array_union(F.array(F.lit("")), parts)).alias("_part"))
     naming = looked_at.join(names, (F.col("_part") == F.substring("_name", 1, width)) & title.contains(F.col("_name"))) \
