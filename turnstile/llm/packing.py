@@ -1,35 +1,103 @@
 """Packing of documents into training sequences that hold related texts.
 
-The corpus is cut into shards of bounded size, each with its own BM25 inverted
-index. A window opens with a seed document; the index returns the seed's nearest
-documents that are still unused, best first, and they fill the window. The last
-one is cut at the window's end and its rest opens, as seed, the next window.
-So no token is lost and no window but a task's last has room left.
+Words are weighted by how many documents of the whole corpus hold them. A rare word
+that a document shares with others decides its shard, so related texts meet wherever
+they were stored, and no word gathers more than a bounded number of documents. Every
+shard has a BM25 inverted index. A window opens with a seed document; the index returns
+the seed's nearest documents that are still unused, best first, and they fill the window.
+The last one is cut at the window's end and its rest opens, as seed, the next window.
+So no token is lost and no window but a shard's last has room left.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.tokenizers import load_encoder
-from turnstile.llm.words import find_words, slices, text_bytes
+from turnstile.llm.words import find_words, mix, slices, text_bytes
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 4 << 20
+BUCKET_BITS = 21  # word statistics take 8 MB, whatever the corpus
+RARE = 100
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+@dataclass
+class WordStatistics:
+    """The corpus as a whole: documents, words, bytes, and for every bucket of words the documents that hold one."""
+
+    documents: int
+    words: int
+    bytes: int
+    held: np.ndarray
+
+    def weights(self, hashes: np.ndarray) -> np.ndarray:
+        held = self.held[_buckets(hashes)].astype(float)
+        return np.log(np.maximum(self.documents - held + 0.5, 0.5) / (held + 0.5))
+
+
+def word_statistics(docs: DataFrame, text_col: str = "text") -> WordStatistics:
+    """Count over all documents. Words that share a bucket count together, so a word is never taken for rarer than it is."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, totals = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(3, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                data, offsets = text_bytes(part.column("text"))
+                words = find_words(data, offsets)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(words.bounds)) << BUCKET_BITS
+                once = np.sort(owner | _buckets(words.hashes))
+                once = once[np.concatenate([[True], once[1:] != once[:-1]])[:len(once)]]
+                held += np.bincount(once & ((1 << BUCKET_BITS) - 1), minlength=len(held))
+                totals += part.num_rows, len(words.hashes), len(data)
+        found = np.flatnonzero(held)
+        for at in range(0, len(found), 1 << 16):
+            some = found[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(held[some])], ["bucket", "held"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.array([-3, -2, -1], np.int32)), pa.array(totals)], ["bucket", "held"])
+
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "bucket int, held long") \
+        .groupBy("bucket").agg(F.sum("held").alias("held")).toArrow()
+    held = np.zeros((1 << BUCKET_BITS) + 3, np.int64)
+    held[found["bucket"].to_numpy() + 3] = found["held"].to_numpy()
+    return WordStatistics(*held[:3].tolist(), np.minimum(held[3:], np.iinfo(np.uint32).max).astype(np.uint32))
+
+
+def _routes(part: pa.RecordBatch, corpus: WordStatistics) -> np.ndarray:
+    """For every text, one of the rare words it shares with others, drawn by hash, so that related texts draw alike.
+
+    Words are drawn in proportion to the square of their BM25 weight. A text without
+    such a word goes by its id, and one without an id by its place.
+    """
+    words = find_words(*text_bytes(part.column("text")))
+    shared = corpus.held[_buckets(words.hashes)]
+    at = np.flatnonzero((shared >= 2) & (shared <= RARE))
+    rare = words.hashes[at]
+    chance = ((mix(rare) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+    drawn = np.full(len(shared) + 1, np.inf)
+    drawn[at] = -np.log(chance) / np.maximum(corpus.weights(rare), 0.1) ** 2
+    route = np.minimum.reduceat(drawn, words.bounds[:-1]) if part.num_rows else drawn[:0]
+    alone = np.isinf(route) | (np.diff(words.bounds) == 0)
+    ids = part.column("doc_id")
+    own = np.where(ids.is_null(), np.arange(part.num_rows), ids.fill_null(0)).astype(np.int64).view(np.uint64)
+    return (mix(np.where(alone, own + np.uint64(1), route.view(np.uint64))) >> np.uint64(1)).astype(np.int64)
+
+
 class Bm25Index:
-    """An inverted index over the texts of one shard; words that more than half of them hold carry no weight."""
+    """An inverted index over the texts of one shard; words that more than half of the corpus holds carry no weight."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, corpus: WordStatistics):
         words = find_words(*text_bytes(column))
         n, length = len(column), np.diff(words.bounds)
         bits = np.uint64(max(n, 1).bit_length())  # a word's hash with the document in its lowest bits: one sort orders both
@@ -37,13 +105,13 @@ class Bm25Index:
         fresh = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)])
         times, pairs = np.diff(fresh, append=len(pairs)), pairs[fresh]
         hashes, doc = pairs >> bits, (pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        term = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]])[:len(pairs)])
-        held = np.bincount(term, minlength=1)
-        weight = np.log((n - held + 0.5) / (held + 0.5))
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(pairs)]
+        term = np.cumsum(new) - 1
+        held, weight = np.bincount(term), corpus.weights(hashes[new] << bits)
         useful = (held > 1) & (weight > 0)
         picked = useful[term]
         term, doc, times = term[picked], doc[picked], times[picked]
-        norm = K1 * (1 - B + B * length / max(length.mean(), 1)) if n else length
+        norm = K1 * (1 - B + B * length * corpus.documents / max(corpus.words, 1))
         self.docs, self.scores = doc, (weight[term] * times * (K1 + 1) / (times + norm[doc])).astype(np.float32)
         self.starts = np.searchsorted(term, np.arange(len(held) + 1))
         order = np.argsort(doc.astype(np.uint16) if n < 1 << 16 else doc, kind="stable")
@@ -115,7 +183,7 @@ class Windows:
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
-         text_col: str = "text") -> DataFrame:
+         text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Pack every document into sequences of at most `window` tokens (a power of two); one row per piece.
 
     Returns doc_id, start (tokens of the document before the piece), length, ids
@@ -123,12 +191,26 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, i
     closes every document), sequence_id and offset (tokens of the sequence before
     the piece). `tokenizer` is a file every executor can open.
 
+    `docs` is read twice; how its rows are dealt to files changes nothing, unless ids are null.
+
     A null or empty text is `end_id` alone. Null and repeated ids are packed as
     they come. Other input columns are ignored.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    corpus = word_statistics(docs)
+    shards = max(1, round(corpus.bytes / shard_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                route = _routes(part, shared.value)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(route % shards), pa.array(route)],
+                                                 ["doc_id", "text", "shard", "route"])
+
+    def run(key: tuple, shard: pa.Table) -> pa.Table:
         encode = load_encoder(tokenizer)
-        room = Windows(window, TaskContext.get().partitionId() << 32)
+        room = Windows(window, key[0].as_py() << 32)
         end = np.array([end_id], "<u4")
 
         def table(pieces: list[list]) -> pa.RecordBatch:
@@ -138,19 +220,15 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, i
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
                                               [x.split()[0] for x in PIECES.split(", ")])
 
-        for batch in batches:
-            for part in slices(batch, "text", SHARD_BYTES):
-                texts, names = part.column("text"), part.column("doc_id").to_pylist()
-                ids = [np.concatenate([encode(x.as_py() or "").astype("<u4"), end]) for x in texts]
-                pieces = []
-                for doc in Bm25Index(texts).order(room, np.array([len(x) for x in ids])):
-                    pieces += room.add(names[doc], ids[doc])
-                if pieces:
-                    yield table(pieces)
-        if room.tail:
-            yield table(list(room.close()))
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, PIECES)
+        shard = shard.sort_by([("route", "ascending"), ("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        texts, names = shard["text"].combine_chunks(), shard["doc_id"].to_pylist()
+        ids = [np.concatenate([encode(x.as_py() or "").astype("<u4"), end]) for x in texts]
+        pieces = []
+        for doc in Bm25Index(texts, shared.value).order(room, np.array([len(x) for x in ids])):
+            pieces += room.add(names[doc], ids[doc])
+        return pa.Table.from_batches([table(pieces + list(room.close()))])
+
+    return docs.mapInArrow(deal, "doc_id long, text string, shard long, route long").groupBy("shard").applyInArrow(run, PIECES)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
@@ -22,7 +23,8 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids as the tokenizers library gives them, without added special tokens.
 
     A file whose ids follow the order of its merges is read as ranks for
-    tiktoken, which returns the same ids several times faster.
+    tiktoken, which returns the same ids several times faster. Its pattern gives up on runs
+    of millions of blanks; texts that hold one go to the tokenizers library itself.
     """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -37,7 +39,18 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(names[c] for c in word): i for word, i in model["vocab"].items() if word not in special}
         encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return _library_encoder(path)(text)
+        return encode
+    return _library_encoder(path)
+
+
+@cache
+def _library_encoder(path: str) -> Callable[[str], np.ndarray]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
