@@ -26,6 +26,7 @@ from turnstile.llm.words import find_words, mix, slices, text_bytes
 K1, B = 1.2, 0.75
 SHARD_BYTES = 4 << 20
 BUCKET_BITS = 21  # word statistics take 8 MB, whatever the corpus
+STRETCH = 1 << 11  # buckets that are summed together
 RARE = 100
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -62,16 +63,28 @@ def word_statistics(docs: DataFrame, text_col: str = "text") -> WordStatistics:
                 held += np.bincount(once & ((1 << BUCKET_BITS) - 1), minlength=len(held))
                 totals += part.num_rows, len(words.hashes), len(data)
         found = np.flatnonzero(held)
-        for at in range(0, len(found), 1 << 16):
-            some = found[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(held[some])], ["bucket", "held"])
-        yield pa.RecordBatch.from_arrays([pa.array(np.array([-3, -2, -1], np.int32)), pa.array(totals)], ["bucket", "held"])
-
-    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "bucket int, held long") \
-        .groupBy("bucket").agg(F.sum("held").alias("held")).toArrow()
-    held = np.zeros((1 << BUCKET_BITS) + 3, np.int64)
-    held[found["bucket"].to_numpy() + 3] = found["held"].to_numpy()
-    return WordStatistics(*held[:3].tolist(), np.minimum(held[3:], np.iinfo(np.uint32).max).astype(np.uint32))
+        cuts = np.searchsorted(found, np.arange(0, len(held) + 1, STRETCH))
+        full = np.flatnonzero(np.diff(cuts))
+        rows = [(n, (found[cuts[n]:cuts[n + 1]] % STRETCH).astype("<u2").tobytes(), held[found[cuts[n]:cuts[n + 1]]].tobytes()) for n in full.tolist()]
+        rows.append((-1, np.arange(3, dtype="<u2").tobytes(), totals.tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["stretch", "buckets", "held"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, stretch = np.zeros(STRETCH, np.int64), None
+        for batch in batches:
+            stretch = batch["stretch"][0].as_py()
+            for buckets, held in zip(batch["buckets"].to_pylist(), batch["held"].to_pylist()):
+                total[np.frombuffer(buckets, "<u2")] += np.frombuffer(held, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([stretch], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["stretch", "held"])
+
+    # One row per task and stretch of buckets, and the sums are taken stretch by stretch.
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "stretch int, buckets binary, held binary") \
+        .groupBy("stretch").applyInArrow(add, "stretch int, held binary").toArrow()
+    stretches = {n: np.frombuffer(x, np.int64) for n, x in zip(found["stretch"].to_pylist(), found["held"].to_pylist())}
+    held, totals = np.zeros(1 << BUCKET_BITS, np.int64), stretches.pop(-1, np.zeros(3, np.int64))
+    for n, counts in stretches.items():
+        held[n * STRETCH:(n + 1) * STRETCH] = counts
+    return WordStatistics(*totals[:3].tolist(), np.minimum(held, np.iinfo(np.uint32).max).astype(np.uint32))
 
 
 def _routes(part: pa.RecordBatch, corpus: WordStatistics) -> np.ndarray:
