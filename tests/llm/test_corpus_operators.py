@@ -19,7 +19,7 @@ from turnstile.llm.legacy_archives import read_arc, read_warc, write_warc
 from turnstile.llm.line_quality import keep_quality, score_quality, train
 from turnstile.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from turnstile.llm.nearest_vectors import nearest_vectors
-from turnstile.llm.ngram_trie import EliasFano
+from turnstile.llm.ngram_trie import DECODED, EliasFano, quantise
 from turnstile.llm.packing import pack
 from turnstile.llm.sharding import assign_shards
 from turnstile.llm.token_counts import token_counts
@@ -226,17 +226,31 @@ def test_language_model_counts_and_gain(docs, empty):
     held = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(True))
     counts = Counter(w for i, words in rows if i % 4 for w in words)
     total, types = sum(counts.values()), len(counts)
+    seen = Counter(pair for i, words in rows if i % 4 for pair in zip([0] + words[:-1], words))
+    assert Counter(b for b, _ in seen.elements()) == counts  # so that the probabilities after a word add up to 1
     found = {r.doc_id: r for r in score_texts(docs, held).collect()}
     for i, words in rows:
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words), rel_tol=1e-9)
-        assert r.score <= 0
+        pairs, before = Counter(), 0
+        for w in words:
+            pairs[before, w] += 1
+            before = w
+        own = {w: counts[w] - 0.75 if counts[w] else 0.75 * types for w in words}
+        assert math.isclose(r.score, sum(n * math.log10((seen[b, w] + 300 * own[w] / total) / (counts[b] + 300)) for (b, w), n in pairs.items()), rel_tol=1e-9)
     unseen = [r for i, r in found.items() if i is not None and i % 4 == 0]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert score_texts(empty, held).count() == 0
 
 
+def test_counts_survive_their_codes():
+    counts = np.unique(np.logspace(0, 15, 3000).astype(np.int64))
+    found = DECODED[quantise(np.append(counts, 0))]
+    assert found[-1] == 0 and (found[:-1][counts < 4096] == counts[counts < 4096]).all()
+    assert (found[:-1] <= counts * (1 + 1e-9)).all() and (found[:-1] > counts * 0.9995).all()
+
+
 def test_elias_fano_returns_every_value():
     values = np.sort(np.random.default_rng(1).integers(0, 10**7, 5000))
     assert (EliasFano(values)[np.arange(5000)] == values).all()

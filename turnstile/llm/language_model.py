@@ -4,7 +4,8 @@
    numbers into its own list of distinct words.
 2. Each block sends its distinct words and word pairs, with their counts in
    training documents, to shards; the contexts decide the shard, and a context's
-   successors are spread over several, so a frequent word burdens no single one.
+   successors are spread over several, the more the more frequent it is, so that no
+   word burdens a single shard. A shard of which a block has nothing gets no message.
 3. Every shard builds a trie of its part of the corpus and looks up in it what
    each block asked about.
 4. The answers go back to the blocks, which add up their documents' scores.
@@ -31,12 +32,13 @@ from turnstile.session import reliable_checkpoint
 BLOCK_BYTES = 12 << 20
 SHARD_WORDS = 2_000_000
 SPREAD = 4
+FREQUENT = 1000  # a word that makes up more than one in so many tokens has its share of the shards counted
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 DISCOUNT = 0.75
 ADDED = 0.1
 
 BLOCKS = ("block long, n_tokens long, doc_id array<long>, held_out array<boolean>, sizes array<int>, "
-          "ids binary, words binary")
+          "ids binary, words binary, frequent array<struct<word: long, times: long>>")
 Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -66,23 +68,49 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text", BLOCK_BYTES):
                 hashes, bounds = word_hashes(*text_bytes(part.column("text")))
                 hashes = np.insert(hashes, bounds[1:], END)
-                words, ids = np.unique(hashes, return_inverse=True)
+                words, ids, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                frequent = np.flatnonzero(times * 2 * FREQUENT >= len(ids))
                 yield pa.RecordBatch.from_pylist([{
                     "block": block, "n_tokens": len(ids), "doc_id": part.column("doc_id").to_pylist(),
                     "held_out": part.column("held_out").to_pylist(), "sizes": (np.diff(bounds) + 1).tolist(),
-                    "ids": _pack(ids.astype(np.uint32)), "words": words.tobytes()}], schema)
+                    "ids": _pack(ids.astype(np.uint32)), "words": words.tobytes(),
+                    "frequent": [{"word": w, "times": n} for w, n in zip(words[frequent].view(np.int64).tolist(), times[frequent].tolist())]}], schema)
                 block += 1
 
     schema = pa.schema([("block", pa.int64()), ("n_tokens", pa.int64()), ("doc_id", pa.list_(pa.int64())),
                         ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int32())), ("ids", pa.binary()),
-                        ("words", pa.binary())])
+                        ("words", pa.binary()), ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())])))])
     return docs.mapInArrow(encode, BLOCKS)
 
 
+class Shards:
+    """How many shards there are, and over how many of them each frequent word's successors are spread."""
+
+    def __init__(self, blocks: DataFrame):
+        tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+        self.number = math.ceil(tokens / SHARD_WORDS) or 1
+        frequent = blocks.select(F.inline("frequent")).groupBy("word").agg(F.sum("times").alias("times")) \
+            .where(F.col("times") * FREQUENT >= tokens).collect()  # FREQUENT words at most
+        found = sorted((r.word & 0xFFFFFFFFFFFFFFFF, max(SPREAD, math.ceil(2 * self.number * r.times / tokens))) for r in frequent)
+        self.words = np.array([w for w, _ in found] + [0xFFFFFFFFFFFFFFFF], np.uint64)
+        self.spread = np.array([n for _, n in found] + [SPREAD], np.uint64)
+
+    def spread_of(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.words, words)
+        return np.where(self.words[at] == words, self.spread[at], np.uint64(SPREAD))
+
+
+def _by_shard(shard: np.ndarray) -> dict[int, np.ndarray]:
+    """The places of every shard that occurs, each in order."""
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, starts[1:])))
+
+
 class Block:
-    """A block's distinct words and pairs, the shards they belong to, and where each token finds its own."""
+    """A block's distinct words and pairs, by the shard they belong to, and where each token finds its own."""
 
-    def __init__(self, row: dict, shards: int):
+    def __init__(self, row: dict, shards: Shards):
         self.sizes = np.array(row["sizes"], np.int64)
         self.words = np.frombuffer(row["words"], np.uint64)
         self.ids = _unpack(row["ids"], np.uint32, row["n_tokens"]).astype(np.int64)
@@ -94,12 +122,13 @@ class Block:
         self.pairs = self.pairs[np.concatenate([[True], self.pairs[1:] != self.pairs[:-1]])]
         context, successor = self.words[self.pairs >> 32], mix(self.words[self.pairs & 0xFFFFFFFF])
         self.context, self.successor = context, (successor >> np.uint64(32)).astype(np.uint32)
-        self.word_shard = (mix(self.words) % np.uint64(shards)).astype(np.int64)
-        spread = mix(context) + (successor % np.uint64(SPREAD)) * np.uint64(0x9E3779B97F4A7C15)
-        self.pair_shard = (mix(spread) % np.uint64(shards)).astype(np.int64)
+        self.words_of = _by_shard((mix(self.words) % np.uint64(shards.number)).astype(np.uint32))
+        spread = shards.spread_of(self.words)[self.pairs >> 32]
+        self.pairs_of = _by_shard((mix(mix(context) + successor % spread * np.uint64(0x9E3779B97F4A7C15))
+                                   % np.uint64(shards.number)).astype(np.uint32))
 
 
-def _requests(blocks: DataFrame, shards: int) -> DataFrame:
+def _requests(blocks: DataFrame, shards: Shards) -> DataFrame:
     """What each block asks of each shard: words and pairs with their counts in the block's training documents."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,9 +137,9 @@ def _requests(blocks: DataFrame, shards: int) -> DataFrame:
                 counts = np.bincount(block.ids[block.trained], minlength=len(block.words)).astype(np.uint32)
                 places = np.searchsorted(block.pairs, np.sort(block.tokens[block.trained]))
                 pair_counts = np.bincount(places, minlength=len(block.pairs)).astype(np.uint32)
-                out = []
-                for shard in range(shards):
-                    own, pair = np.flatnonzero(block.word_shard == shard), np.flatnonzero(block.pair_shard == shard)
+                out, nothing = [], np.zeros(0, np.int64)
+                for shard in block.words_of.keys() | block.pairs_of.keys():
+                    own, pair = block.words_of.get(shard, nothing), block.pairs_of.get(shard, nothing)
                     context = block.context[pair]
                     first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])[:len(pair)])
                     out.append({
@@ -167,20 +196,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     blocks = reliable_checkpoint(_blocks(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_col).alias("text"))))
-    shards = math.ceil((blocks.agg(F.sum("n_tokens")).first()[0] or 0) / SHARD_WORDS) or 1
+    shards = Shards(blocks)
     answers = reliable_checkpoint(_requests(blocks, shards).groupBy("shard").applyInArrow(
         _answer, "block long, shard long, word_counts binary, pair_codes binary, tokens long, types long"))
     total, types = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros(0, np.int64)
         for batch in batches:
             for row in _rows(batch):
                 block = Block(row, shards)
-                counts, codes = np.zeros(len(block.words), np.uint64), np.zeros(len(block.pairs), np.uint8)
+                counts, codes = np.zeros(len(block.words), np.uint64), np.zeros(len(block.pairs), np.uint16)
                 for part in row["answers"]:
-                    own, pair = block.word_shard == part["shard"], block.pair_shard == part["shard"]
-                    counts[own] = _unpack(part["word_counts"], np.uint64, own.sum())
-                    codes[pair] = _unpack(part["pair_codes"], np.uint8, pair.sum())
+                    own, pair = block.words_of.get(part["shard"], nothing), block.pairs_of.get(part["shard"], nothing)
+                    counts[own] = _unpack(part["word_counts"], np.uint64, len(own))
+                    codes[pair] = _unpack(part["pair_codes"], np.uint16, len(pair))
                 counts = counts.astype(float)
                 alone = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types) / total if total else np.ones(len(counts))
                 base = np.log10((counts + ADDED) / (total + ADDED * (types + 1)))

@@ -4,8 +4,8 @@ Level one holds the contexts in order, level two every context's successors side
 by side. The places where a context's successors begin only rise, so they are
 Elias-Fano coded: the low byte of each is stored as it is, the rest as the gaps
 between set bits. Successors are kept as 32-bit hashes, which only have to be
-told apart within one context, and counts as 8-bit logarithms. Every level lies
-in an unnamed temporary file that is mapped into memory.
+told apart within one context, and counts as 16-bit codes. Every level lies in an
+unnamed temporary file that is mapped into memory.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import tempfile
 
 import numpy as np
 
-STEPS = 8  # code steps per doubling of a count
+EXACT = 1 << 12  # smaller counts are their own codes
+STEPS = 1500  # code steps per doubling of a larger count
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -28,12 +29,12 @@ def mapped(values: np.ndarray) -> np.ndarray:
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """Counts as 8-bit codes: 0 for 0, else the logarithm rounded down, so that decoded counts never add up to more."""
-    codes = 1 + np.floor(STEPS * np.log2(np.maximum(counts, 1)) + 1e-9)
-    return np.where(counts > 0, np.minimum(codes, 255), 0).astype(np.uint8)
+    """Counts as 16-bit codes: themselves up to EXACT, then logarithms rounded down, less than 0.05% off."""
+    codes = EXACT + np.floor(STEPS * np.log2(np.maximum(counts, EXACT) / EXACT) + 1e-9)
+    return np.where(counts < EXACT, counts, np.minimum(codes, 0xFFFF)).astype(np.uint16)
 
 
-DECODED = np.concatenate([[0.0], 2.0 ** (np.arange(255) / STEPS)])
+DECODED = np.concatenate([np.arange(EXACT), EXACT * 2.0 ** (np.arange((1 << 16) - EXACT) / STEPS)])
 
 
 class EliasFano:
@@ -78,7 +79,7 @@ class SuccessorTrie:
 
     def codes_of(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """Count codes of `successors`, of which sizes[i] in turn follow contexts[i]; 0 where a pair is unknown."""
-        out = np.zeros(len(successors), np.uint8)
+        out = np.zeros(len(successors), np.uint16)
         if not len(self.contexts):
             return out
         root = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
