@@ -296,3 +296,12 @@ def test_later_parts_repeat_instructions_and_the_turns_before_them(spark):
                              "<|im_start|>assistant\nturn 7<|im_end|>\n<|im_start|>user name=bob\nturn 8<|im_end|>\n"
                              "<|im_start|>assistant\nturn 9<|im_end|>\n")
     assert [found[2].text[s.start:s.end] for s in found[2].trained] == ["turn 9<|im_end|>"]
+
+
+def test_parts_go_to_their_speakers_and_names_stay_in_one_line(spark):
+    # Made-up chat turns: a hundred people say one thing each.
+    rows = [(1, n, f"p{n}", "x") for n in range(100)] + [(2, 0, "a\nb\r\nc", "hi"), (2, 1, "d", "yes")]
+    found = perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.speaker, r.part) for r in found if r.conv_id == 1) == sorted((f"p{n}", n // 64) for n in range(100))
+    assert all(len(r.trained) == 1 for r in found)
+    assert "user name=a b c\nhi" in next(r.text for r in found if r.speaker == "d")

@@ -23,7 +23,7 @@ def _plain(text: Column) -> Column:
 def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
                  text_col: str = "text", narrator: str = "system", turns_per_example: int = 64,
                  context_turns: int = 16) -> DataFrame:
-    """(conv_id, speaker, part, n_turns, text, trained) for every dialogue and participant.
+    """(conv_id, speaker, part, n_turns, text, trained) for every part of a dialogue and everyone who speaks in it.
 
     A dialogue of more than `turns_per_example` turns continues in the next
     part, so that no row grows without bound and no turn is lost. Every later part
@@ -34,7 +34,8 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
 
     `narrator` turns are instructions: they keep their role in every example and
     are nobody's perspective, so a dialogue of such turns alone gives no row. A
-    null speaker is the participant "unknown" and a null text is an empty turn.
+    null speaker is the participant "unknown" and a null text is an empty turn. Line
+    breaks in a name become spaces, as a name stands in the first line of a turn.
     Turns that repeat a turn number are all kept, ordered by speaker and text;
     turns without a dialogue id are left out. Other input columns are ignored.
     """
@@ -53,13 +54,13 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     opening = F.array_position(F.transform("turns", lambda turn: turn["name"] != narrator), True)
     opened = parts.where("part = 0").select("conv_id", F.when(opening == 0, F.col("turns")).otherwise(
         F.slice("turns", F.lit(1), (opening - 1).cast("int"))).alias("opening"))
-    speakers = said.where(F.col("name") != narrator).select("conv_id", F.col("name").alias("speaker")).distinct() \
-        .join(opened, "conv_id")
+    own_turns = F.filter("turns", lambda turn: (turn["seq"] > before) & (turn["name"] != narrator))
+    examples = parts.withColumn("speaker", F.explode(F.array_distinct(F.transform(own_turns, lambda turn: turn["name"]))))
 
     def add(done: Column, turn: Column) -> Column:
         own = turn["name"] == F.col("speaker")
         head = F.concat(F.lit(START), F.when(own, F.lit("assistant")).when(turn["name"] == narrator, F.lit("system"))
-                        .otherwise(F.concat(F.lit("user name="), _plain(turn["name"]))), F.lit("\n"))
+                        .otherwise(F.concat(F.lit("user name="), _plain(F.regexp_replace(turn["name"], r"\R+", " ")))), F.lit("\n"))
         start = F.char_length(done["text"]) + F.char_length(head)
         span = F.struct(start.alias("start"), (start + F.char_length(turn["said"]) + len(END) - 1).alias("end"))
         return F.struct(F.concat(done["text"], head, turn["said"], F.lit(END)).alias("text"),
@@ -67,7 +68,7 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
 
     nothing = F.struct(F.lit("").alias("text"), F.expr("CAST(array() AS array<struct<start: int, end: int>>)").alias("trained"))
     missing = F.filter("opening", lambda turn: turn["seq"] < F.col("turns")[0]["seq"])
-    return parts.join(speakers, "conv_id") \
+    return examples.join(opened, "conv_id") \
         .withColumn("example", F.aggregate(F.concat(missing, "turns"), nothing, add)) \
         .select("conv_id", "speaker", "part", F.size(F.filter("turns", lambda turn: turn["seq"] > before)).alias("n_turns"), "example.text", "example.trained")
 
