@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes the documents the one before it kept and is written out before
-the next begins, so a stopped run resumes at a stage and lineage stays short.
+the next begins, so an executor lost in one stage repeats no work of another.
+
+Null and empty texts, repeated rows, null ids and further columns pass through as the
+stages' operators describe; an empty table gives an empty result.
 """
 
 from __future__ import annotations
