@@ -5,14 +5,17 @@ every record's header line, so both versions of the format (5 and 10 fields)
 parse alike; the last field is the record's length. The converter makes what
 WARC wants and ARC lacks: record ids, ISO timestamps, record types and digests.
 Records with equal payloads become one response and revisits that refer to it.
+
+Old archives are often damaged. What can't be read becomes a row that says so,
+and reading goes on at the next record header.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import math
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,22 +25,27 @@ from pyspark.sql import functions as F
 from turnstile.session import reliable_checkpoint, work_folder
 
 RECORD_SCHEMA = ("record_id string, url string, ip string, date string, http string, payload binary, "
-                 "digest string, n_bytes long, key long")
+                 "digest string, n_bytes long, key long, mime string, problem string")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+VERSION_1_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
+RECORD_HEADER = re.compile(rb"^[A-Za-z][\w+.-]*:[^\n]* \d{8,14} [^\n]*\d\r?\n", re.MULTILINE)
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+SIZE_CLASSES = (0, 1 << 20, 1 << 25, 1 << 31)
+LARGEST_FILE = 1 << 30
+
+
 def _http_parts(block: memoryview) -> tuple[bytes, memoryview]:
-    """The HTTP head, with its blank line, and the payload; a block without a head is all payload."""
+    """The HTTP head, with its blank line, and the payload; a block without a head is all payload.
+
+    Old servers often ended lines with a bare line feed.
+    """
     if bytes(block[:5]) != b"HTTP/":
         return b"", block
-    step = 4096
-    while True:
-        end = bytes(block[:step]).find(b"\r\n\r\n")
-        if end >= 0:
-            return bytes(block[:end + 4]), block[end + 4:]
-        if step >= len(block):
-            return bytes(block), block[len(block):]
-        step *= 4
+    blank = BLANK_LINE.search(block)
+    end = blank.end() if blank else len(block)
+    return bytes(block[:end]), block[end:]
 
 
 def header_value(head: str, name: str) -> str | None:
@@ -49,50 +57,82 @@ def header_value(head: str, name: str) -> str | None:
     return None
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
-    """(offset, header fields by name, block) of each record after the version block; plain or gzipped files."""
+def _unpack(content: bytes) -> tuple[bytes, list[tuple[int, str]]]:
+    """The content of a gzip file and what was wrong at which byte; a damaged member is left out whole."""
+    view, out, problems, at = memoryview(content), [], [], 0
+    while at >= 0 and content.startswith(b"\x1f\x8b", at):
+        member, parts, start = zlib.decompressobj(31), [], at
+        try:
+            while not member.eof and at < len(content):
+                parts.append(member.decompress(view[at:at + 65536]))
+                at = min(at + 65536, len(content)) - len(member.unused_data)
+            if not member.eof:
+                raise zlib.error("cut short")
+            out += parts
+        except zlib.error as e:
+            problems.append((start, f"unreadable gzip member: {e}"))
+            at = content.find(b"\x1f\x8b\x08", start + 1)
+    return b"".join(out), problems
+
+
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], memoryview, str | None]]:
+    """(offset, header fields by name, block, problem) of each record after the version block; plain or gzipped files.
+
+    A place that can't be read gives no fields, an empty block and its problem.
+    """
+    empty = memoryview(b"")
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+        content, problems = _unpack(content)
+        for at, problem in problems:
+            yield -1 - at, {}, empty, problem  # below 0, as offsets of records count unpacked bytes
     view, at, names = memoryview(content), 0, None
     while at < len(content):
         end = content.find(b"\n", at)
-        if end < 0:
-            break
-        line = content[at:end].decode("utf-8", "replace").strip("\r")
+        end = len(content) if end < 0 else end
+        line = content[at:min(end, at + 65536)].decode("utf-8", "replace").strip("\r")
         if not line:  # records are parted by a line break
             at = end + 1
             continue
         count = len(names) if names else 5 if len(line.split(" ")) < 10 else 10
         values = line.rsplit(" ", count - 1)
-        if len(values) != count or not values[-1].isdigit():
-            raise ValueError(f"no ARC record header at byte {at}: {line[:80]!r}")
-        start, size = end + 1, int(values[-1])
-        if start + size > len(content):
-            raise ValueError(f"the record at byte {at} is cut short")
-        block = view[start:start + size]
-        if names is None:
-            names = bytes(block).decode("utf-8", "replace").strip().splitlines()[1].split(" ")
+        start, problem = end + 1, None
+        if len(values) != count or not re.fullmatch("[0-9]{1,18}", values[-1]):
+            problem = f"no record header: {line[:80]!r}"
+        elif start + int(values[-1]) > len(content):
+            problem = f"record cut short: {line[:80]!r}"
+        if problem:
+            yield at, {}, empty, problem
+            following = RECORD_HEADER.search(content, start)
+            at = following.start() if following else len(content)
+            continue
+        block = view[start:start + int(values[-1])]
+        if values[0].startswith("filedesc:"):
+            about = bytes(block).decode("utf-8", "replace").splitlines()
+            names = about[1].strip().split(" ") if len(about) > 1 else None
         else:
-            yield at, dict(zip(names, values)), block
-        at = start + size
+            yield at, dict(zip(names or VERSION_1_FIELDS, values)), block, None
+        at = start + len(block)
 
 
 def read_arc(files: DataFrame, key_header: str) -> DataFrame:
     """The records of ARC files given as (path, content) rows, as Spark's binaryFile source returns them.
 
-    `key` is the integer in the HTTP header `key_header`, or null.
+    `key` is the integer in the HTTP header `key_header`, or null. Places that
+    can't be read are rows with a `problem`, which is null for records.
+    A file without records gives no rows.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 rows, size = [], 0
-                for at, fields, block in arc_records(content.as_py()):
+                for at, fields, block, problem in arc_records(content.as_py()):
                     http, payload = _http_parts(block)
                     head = http.decode("latin-1")
                     key = header_value(head, key_header) or ""
                     rows.append({
-                        "record_id": str(uuid.uuid5(uuid.NAMESPACE_URL, f"{path.as_py()}#{at}")), "url": fields["URL"],
-                        "ip": fields["IP-address"], "date": fields["Archive-date"], "http": head, "payload": bytes(payload),
+                        "record_id": str(uuid.uuid5(uuid.NAMESPACE_URL, f"{path.as_py()}#{at}")), "url": fields.get("URL"),
+                        "ip": fields.get("IP-address"), "date": fields.get("Archive-date"),
+                        "mime": fields.get("Content-type"), "problem": problem, "http": head, "payload": bytes(payload),
                         "digest": hashlib.sha256(payload).hexdigest(), "n_bytes": len(payload),
                         "key": int(key) if key.lstrip("-").isdigit() else None})
                     size += len(block)
@@ -113,12 +153,17 @@ def write_warc(records: DataFrame, folder: str, revisit_bytes: int = 100, file_b
     Of records with equal payloads of at least `revisit_bytes`, the one with the
     smallest key is the response (records without a key come last, then the
     record id decides); the others are revisits, which keep their HTTP head but
-    not the payload.
+    not the payload. A record without an HTTP head keeps the content type of its
+    ARC header, and is a resource unless it is a DNS answer. Rows with a problem
+    are left out. Large records go to files of their own, so that no file outgrows
+    what Spark can read.
     """
-    seen = reliable_checkpoint(records.select("record_id", "digest", "n_bytes", "key"))
-    mean = seen.agg(F.avg("n_bytes")).first()[0] or 0
+    records = records.where("problem IS NULL")
+    size = F.col("n_bytes") + F.length("http")
+    seen = reliable_checkpoint(records.select("record_id", "digest", "n_bytes", "key", "url", "date", size.alias("size")))
+    mean, largest = seen.agg(F.coalesce(F.avg("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     order = F.struct(F.col("key").isNull(), "key", "record_id", "url", "date")
-    firsts = records.where(F.col("n_bytes") >= revisit_bytes).groupBy("digest") \
+    firsts = seen.where(F.col("n_bytes") >= revisit_bytes).groupBy("digest") \
         .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = seen.where(F.col("n_bytes") >= revisit_bytes).join(firsts, "digest").where("record_id != first.record_id") \
         .select("record_id", F.col("first.record_id").alias("origin"), F.col("first.url").alias("origin_url"),
@@ -137,18 +182,27 @@ def write_warc(records: DataFrame, folder: str, revisit_bytes: int = 100, file_b
         return F.concat(F.lit("<urn:uuid:"), F.col(column), F.lit(">"))
 
     again, http = F.col("origin").isNotNull(), F.encode("http", "ISO-8859-1")
+    headed = F.col("http") != ""
+    known = headed | F.coalesce(F.col("url").startswith("dns:"), F.lit(False))
     block = F.when(again, http).otherwise(F.concat(http, F.col("payload")))
     head = F.concat_ws(
-        "", F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
+        "", F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, F.lit("revisit")).when(known, F.lit("response"))
+                                  .otherwise(F.lit("resource"))),
         line("WARC-Record-ID", urn("record_id")), line("WARC-Target-URI", F.col("url")), line("WARC-Date", iso("date")),
         line("WARC-IP-Address", F.col("ip")), line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("WARC-Refers-To", urn("origin")), line("WARC-Refers-To-Target-URI", F.col("origin_url")),
         line("WARC-Refers-To-Date", iso("origin_date")), line("WARC-Profile", F.when(again, F.lit(REVISIT_PROFILE))),
-        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Type", F.when(headed, F.lit("application/http; msgtype=response")).otherwise(F.col("mime"))),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    records.join(revisits, "record_id", "left") \
-        .select(F.concat(F.encode(head, "UTF-8"), block).cast("string").alias("value")) \
-        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", math.ceil(file_bytes / (mean + 1000))).text(folder)  # two line breaks end every record
+    lines = records.join(revisits, "record_id", "left") \
+        .select(size.alias("size"), F.concat(F.encode(head, "UTF-8"), block).cast("string").alias("value"))
+    for above, most in zip(SIZE_CLASSES, SIZE_CLASSES[1:]):
+        if above and largest < above:
+            break
+        per_file = min(file_bytes / (mean + 1000), LARGEST_FILE / (min(most, largest) + 1000))
+        lines.where((F.col("size") >= above) & (F.col("size") < most)).select("value") \
+            .write.mode("append" if above else "error").option("maxRecordsPerFile", max(1, int(per_file))) \
+            .option("lineSep", "\r\n\r\n").text(folder)  # two line breaks end every record
 
 
 def warc_records(content: bytes) -> Iterator[tuple[str, memoryview]]:
