@@ -62,17 +62,18 @@ def test_batch_split_order_and_replay_do_not_matter(spark, tmp_path):
         assert current.columns == list(cleaning.GAME_COLUMNS)
 
 
-def test_batches_merged_after_a_snapshot_count(spark, tmp_path):
+def test_batches_merged_into_a_condensed_table_count(spark, tmp_path):
     table = games_table(spark, str(tmp_path / "t"))
     assert table.current().count() == 0
     table.merge(raw(spark, B2))
-    table.compact()
+    table.merge(raw(spark, B2))
+    table = table.condensed(str(tmp_path / "condensed"))
+    assert spark.read.parquet(table.root).count() == len(B2)
     late = (6, *ROW, "600", t(1))  # an old delivery of a game not seen so far
     table.merge(raw(spark, B1 + [late]))
     assert attendance_by_game(table.current()) == WANT | {6: 600.0}
-    table.compact()
-    table.compact()
-    assert table.pending()[2] == [] and attendance_by_game(table.current()) == WANT | {6: 600.0}
+    table = table.condensed(str(tmp_path / "again"))
+    assert spark.read.parquet(table.root).count() == 6 and attendance_by_game(table.current()) == WANT | {6: 600.0}
 
 
 def test_a_stream_with_a_new_checkpoint_adds_to_the_table(spark, tmp_path):
@@ -82,7 +83,6 @@ def test_a_stream_with_a_new_checkpoint_adds_to_the_table(spark, tmp_path):
         os.makedirs(source)
         _write_file(spark, rows, source / "part.parquet")
         sj.current_games(spark, str(source), root, str(tmp_path / f"checkpoint-{n}")).awaitTermination()
-        games_table(spark, root).compact()
     assert attendance_by_game(games_table(spark, root).current()) == WANT
 
 

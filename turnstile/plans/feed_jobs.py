@@ -127,7 +127,6 @@ def upsert_games(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered game records into a fresh current games table; returns that table."""
     table = games_table(spark, work_folder(spark, "upsert_games"))
     table.merge(Feeds(spark, folder).games_raw())
-    table.compact()
     return _reorder(table.current(), cleaning.GAME_COLUMNS)
 
 
@@ -135,7 +134,6 @@ def upsert_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the fetched articles into a fresh current articles table; returns that table."""
     table = articles_table(spark, work_folder(spark, "upsert_articles"))
     table.merge(Feeds(spark, folder).media_raw())
-    table.compact()
     return _reorder(table.current(), cleaning.MEDIA_COLUMNS)
 
 

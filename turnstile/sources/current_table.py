@@ -1,30 +1,17 @@
-"""A keyed table kept current by merging batches of deliveries, latest delivery winning.
-
-Layout under the table's root folder:
-
-    batches/<name>           latest raw delivery per key within one merge (Parquet)
-    snapshots/<name>/state   latest raw delivery per key over the batches it covers
-    snapshots/<name>/table   the published table: that state, cleaned
-    commits                  one JSON row per finished batch or snapshot
-
-Every merge and snapshot writes a folder of its own and counts only once its
-row is in commits, so a stopped or repeated attempt never harms what is there.
-A snapshot's row names the batches it covers. Whatever else is committed is
-pending, and the current table is the newest snapshot plus all pending batches.
-
-"Latest per key" is an aggregate that is commutative and idempotent, so the
-result does not depend on how deliveries are split into batches or in what
-order batches arrive, and merging a batch again changes nothing. Keeping the
-raw latest delivery (not only clean rows) means a key whose newest delivery
-fails cleaning disappears from the table, with no fallback to an older delivery.
+"""A keyed table kept current by adding batches of deliveries, latest delivery winning.
+
+The table is one Parquet folder of raw deliveries that merges append to. "Latest
+per key" is an aggregate that is commutative and idempotent, so the current table
+does not depend on how deliveries are split into batches or in what order these
+arrive, and adding a batch again, as a repeated streaming batch does, changes
+nothing. Keeping the raw delivery (not only clean rows) means a key whose newest
+delivery fails cleaning disappears from the table, with no fallback to an older one.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +20,6 @@ from pyspark.sql import types as T
 
 from turnstile.operators.deliveries import latest_per_key
 
-_COMMITS = "kind string, name string, at long, covers array<string>"
-
 
 @dataclass
 class CurrentTable:
@@ -45,56 +30,26 @@ class CurrentTable:
     raw_schema: T.StructType
     clean: Callable[[DataFrame], DataFrame]
 
-    # --- commits ---------------------------------------------------------------------
-
-    def _commit(self, kind: str, name: str, covers: list[str]) -> None:
-        self.spark.createDataFrame([(kind, name, time.time_ns(), covers)], _COMMITS).coalesce(1) \
-            .write.mode("append").json(f"{self.root}/commits")
-
-    def pending(self) -> tuple[str | None, list[str], list[str]]:
-        """The newest snapshot, the batches it covers and the committed batches it does not."""
-        try:
-            commits = self.spark.read.schema(_COMMITS).json(f"{self.root}/commits")
-        except AnalysisException:  # nothing has been merged yet
-            return None, [], []
-        newest = commits.where("kind = 'snapshot'").orderBy(F.desc("at")).first()
-        covered = newest.covers if newest else []
-        batches = {r.name for r in commits.where("kind = 'batch'").select("name").collect()}
-        return newest and newest.name, covered, sorted(batches - set(covered))
-
-    def _rows(self, snapshot: str | None, batches: list[str]) -> DataFrame:
-        paths = ([f"{self.root}/snapshots/{snapshot}/state"] if snapshot else []) + \
-                [f"{self.root}/batches/{b}" for b in batches]
-        return self.spark.read.schema(self.raw_schema).parquet(*paths)
-
-    # --- writing ---------------------------------------------------------------------
-
     def merge(self, batch_raw: DataFrame) -> None:
         """Add a batch of raw deliveries; the cost grows with the batch, not with the table."""
-        name = uuid.uuid4().hex
         batch = batch_raw.select(*[F.col(f.name).cast(f.dataType) for f in self.raw_schema.fields])
-        latest_per_key(batch, self.key, self.order_col).write.parquet(f"{self.root}/batches/{name}")
-        self._commit("batch", name, [])
+        latest_per_key(batch, self.key, self.order_col).write.mode("append").parquet(self.root)
 
-    def compact(self) -> None:
-        """Write a snapshot of every committed batch. Run it on a schedule: it rewrites the whole table."""
-        last, covered, batches = self.pending()
-        if not batches:
-            return
-        name = uuid.uuid4().hex
-        target = f"{self.root}/snapshots/{name}"
-        latest_per_key(self._rows(last, batches), self.key, self.order_col).write.parquet(f"{target}/state")
-        state = self.spark.read.schema(self.raw_schema).parquet(f"{target}/state")
-        self.clean(state).write.parquet(f"{target}/table")
-        self._commit("snapshot", name, covered + batches)
-
-    # --- reading ---------------------------------------------------------------------
+    def latest(self) -> DataFrame:
+        """The latest raw delivery of every key; empty before the first merge."""
+        try:
+            deliveries = self.spark.read.schema(self.raw_schema).parquet(self.root)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.raw_schema)
+        return latest_per_key(deliveries, self.key, self.order_col)
 
     def current(self) -> DataFrame:
-        """The current table: newest snapshot plus the batches it does not cover."""
-        last, _, batches = self.pending()
-        if batches:
-            return self.clean(latest_per_key(self._rows(last, batches), self.key, self.order_col))
-        if last is None:
-            return self.clean(self.spark.createDataFrame([], self.raw_schema))
-        return self.spark.read.parquet(f"{self.root}/snapshots/{last}/table")
+        """The current table: every key's latest delivery, cleaned."""
+        return self.clean(self.latest())
+
+    def condensed(self, root: str) -> CurrentTable:
+        """A copy at the new folder `root` without outdated deliveries, for a table that has seen many corrections."""
+        self.latest().write.parquet(root)
+        return replace(self, root=root)

@@ -7,8 +7,8 @@ restarted job resumes where it stopped and every row is applied exactly once:
 - `ingest_games`: append clean rows to the clean table and rejects, with
   their reason, to a quarantine table. Batch n writes folder batch=n of each
   table with overwrite, so a replayed batch replaces its own output.
-- `current_games`: merge each batch into a keyed current table (latest
-  delivery wins; see CurrentTable), version n per batch n.
+- `current_games`, `current_articles`: add each batch to a keyed current table
+  (latest delivery wins; see CurrentTable). A replayed batch changes nothing.
 - `monthly_attendance`, `monthly_mentions`: running aggregates in Spark's
   state store (no watermark, so late deliveries still update their month);
   each batch appends the groups it changed. Read them with `read_running`.
