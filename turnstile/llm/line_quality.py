@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.words import find_words, slices, text_bytes
+from turnstile.llm.words import find_words, mix, slices, text_bytes
 
 TRAINING_DOCUMENTS = 6000
+TRAINING_LINES = 64
 FEATURES = 14
 
 
@@ -126,21 +127,34 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rounds: in
     return field
 
 
+def stretches(bounds: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(lines, bounds): of each text at most `most` lines in a row, from a place that the text's length draws."""
+    length = np.diff(bounds)
+    kept = np.minimum(length, most)
+    start = bounds[:-1] + (mix(np.add.reduceat(sizes, bounds[:-1]).astype(np.uint64)) % (length - kept + 1).astype(np.uint64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(kept)])
+    return np.repeat(start - ends[:-1], kept) + np.arange(ends[-1]), ends
+
+
 def remainder(id_col: str, parts: int) -> Column:
     """CRC-32 of the id as text, modulo `parts`: the fold a document belongs to."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          most: int = TRAINING_DOCUMENTS) -> LineField:
-    """Fit on at most `most` labelled documents, chosen by a hash of their ids; only their line features reach this process.
+          most: int = TRAINING_DOCUMENTS, most_lines: int = TRAINING_LINES) -> LineField:
+    """Fit on at most `most` labelled documents, chosen by a hash of their ids, and at most `most_lines` lines in a row of each.
+
+    Only the features of these lines reach this process, so its memory is bounded.
 
     Without any labelled document the field knows nothing and gives 0.5.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                features, _, bounds = line_features(part.column("text"))
+                features, sizes, bounds = line_features(part.column("text"))
+                lines, bounds = stretches(bounds, sizes, most_lines)
+                features = features[lines]
                 flat = pa.array(features.astype(np.float32).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("label"), pa.ListArray.from_arrays(pa.array((bounds * FEATURES).astype(np.int32)), flat)],
