@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.frequent_keys import join_frequent
 from turnstile.llm.words import find_words, slices, text_bytes
-from turnstile.session import work_folder
+from turnstile.session import reliable_checkpoint, work_folder
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 WORDS_REMEMBERED = 2_000_000
@@ -103,11 +104,13 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
         return spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == key) \
             .groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
-    missing = texts.join(stored(), "content", "left_anti").select("content", "text").dropDuplicates(["content"])
+    # Repeated texts shrink to one before they are shuffled, however many there are of one.
+    missing = texts.select("content", "text").dropDuplicates(["content"]).join(stored(), "content", "left_anti")
     encode = partial(_encode_words if words_apart else _encode_texts, path=tokenizer)
     missing.mapInArrow(encode, "content binary, n_tokens long") \
         .select("content", F.lit(key).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
-    return texts.drop("text").join(stored(), "content").select("doc_id", "n_bytes", "n_tokens")
+    digests = reliable_checkpoint(texts.drop("text"))
+    return join_frequent(digests, stored(), "content", "doc_id").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None,
