@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.frequent_keys import join_frequent
 from turnstile.llm.words import mix, shingle_sets, slices, text_bytes, word_hashes
 from turnstile.operators.components import connected_components
 from turnstile.session import reliable_checkpoint
@@ -159,19 +160,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("a", F.col("set_id").alias("b")).distinct()
     links = _confirm(led, shared, texts, shingle, matches, percent)
 
-    sketches = full.join(shared.select("set_id"), "set_id", "left_semi").select("set_id", "n_shingles", "sketch") \
+    sketches = full.join(shared.select("set_id", "doc_id"), ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", "sketch") \
         .dropDuplicates(["set_id"])
     rest = _across_components(prefix, connected_components(links, "a", "b"), sketches, percent).join(
         led.select("a", "b"), ["a", "b"], "left_anti")
     links = links.unionByName(_confirm(rest, shared, texts, shingle, matches, percent))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component"))
-    labels = full.select("doc_id", "set_id").join(groups, "set_id", "left") \
-        .groupBy(F.coalesce("component", "set_id").alias("component")).agg(F.min("doc_id").alias("component_id"))
+    sets = reliable_checkpoint(
+        full.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(groups, "set_id", "left")
+        .select("set_id", "first", F.coalesce("component", "set_id").alias("component")))
+    labels = sets.groupBy("component").agg(F.min("first").alias("component_id"))
+    labelled = join_frequent(sets, labels, "component", "set_id").select("set_id", "component_id")
     alone = F.col("n_shingles") == 0
-    return signed.select("doc_id", "n_shingles", F.when(~alone, F.col("set_id")).alias("set_id")) \
-        .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")) \
-        .join(labels, "component", "left") \
+    rows = signed.select("doc_id", "n_shingles", F.when(~alone, F.col("set_id")).alias("set_id"))
+    return join_frequent(rows, labelled, "set_id", "doc_id", "left") \
         .select("doc_id", "n_shingles", _own(alone).alias("component_id"),
                 F.col("doc_id").eqNullSafe(_own(alone)).alias("kept"))
 
