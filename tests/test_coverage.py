@@ -101,6 +101,15 @@ def test_stories_end_after_two_days_of_silence(spark):
     assert {tuple(r) for r in found.collect()} == stories(rows)
 
 
+def test_a_story_lasts_while_any_outlet_runs_it(spark):
+    day = dt.datetime(2023, 5, 1)
+    # A's second article keeps the story open for C, though B came in between and fell silent.
+    rows = [(n, day + dt.timedelta(hours=h), "owls win", o) for n, (h, o) in enumerate([(1, "A"), (2, "B"), (23, "A"), (70, "C"), (119, "B"), (120, "C")])]
+    found = md.syndicated_stories(spark.createDataFrame(rows, "id long, published_at timestamp_ntz, title string, media_name string"))
+    assert {tuple(r) for r in found.collect()} == stories(rows) == {
+        ("owls win", rows[0][1], rows[3][1], 4, 3, "A"), ("owls win", rows[4][1], rows[5][1], 2, 2, "B")}
+
+
 def test_searches_for_a_team_in_any_case_are_averaged(spark):
     games = spark.createDataFrame([("Owls", MAY, 100.0), ("OWLS", MAY, 50.0)], "home_team string, month date, attendance double")
     trends = spark.createDataFrame([("owls", MAY, 10.0), ("Owls", MAY, 20.0), ("owls", MAY, 60.0), ("owls tickets", MAY, 90.0),

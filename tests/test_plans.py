@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_folder
+from turnstile.operators import deliveries as dv
 from turnstile.plans import catalog
 from turnstile.plans.feeds import Feeds
 
@@ -46,6 +47,19 @@ def test_current_games_read_only_what_the_job_needs(spark):
     assert "home_team" in read and not any(c in read for c in ("city", "state:", "arena", "game_type"))
 
 
+def test_stories_move_articles_by_id_then_by_headline(spark):
+    text = plan_text(catalog.JOBS["syndicated_stories"](spark, data_folder("sf0.001")))
+    assert text.count("Exchange ") == 3  # latest fetches, articles counted per day and outlet, those rows by headline
+    assert text.count("ReadSchema") == 1 and "url" not in text
+
+
+def test_coverage_before_games_reads_only_headlines(spark):
+    seen = dv.current_articles(Feeds(spark, data_folder("sf0.001")).media_raw(), without=("media_name", "url"))
+    assert seen.columns == ["id", "published_at", "title", "mentions", "month", "fetched_at"]
+    text = plan_text(seen)
+    assert "title" in text and not any(c in text for c in ("media_name", "url"))
+
+
 def test_clean_tables_replace_parsing_and_prune_years(spark, tmp_path):
     raw = Feeds(spark, data_folder("odd"))
     clean = raw.save_clean(str(tmp_path))

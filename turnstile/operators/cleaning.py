@@ -118,18 +118,22 @@ def quarantine_games(raw: DataFrame) -> DataFrame:
 
 # --- articles ----------------------------------------------------------------
 
+ARTICLE_DETAILS = ("title", "media_name", "url")
+
+
 def load_media(raw: DataFrame) -> DataFrame:
     """Clean articles: rows with a valid publication time, each counted as one mention.
 
     published_at is the wall-clock time as written (offsets ignored); month is
-    the first day of its month. Other columns pass through untouched.
+    the first day of its month. Other columns pass through untouched, and those
+    of ARTICLE_DETAILS that `raw` lacks stay out.
     """
     staged = with_parsed(raw, {"_published": p.parse_timestamp(F.col("publish_date"))})
     published = F.col("_published")
     return staged.where(published.isNotNull()).select(
         "id",
         published.alias("published_at"),
-        "title", "media_name", "url",
+        *[c for c in ARTICLE_DETAILS if c in raw.columns],
         F.lit(1).alias("mentions"),
         cal.month_start(published).alias("month"),
         "fetched_at",

@@ -63,9 +63,12 @@ def current_games(raw_games: DataFrame, without: Sequence[str] = ()) -> DataFram
     return cleaning.load_games(latest_per_key(raw_games.drop(*without), "game_id", "ingested_at"))
 
 
-def current_articles(raw_media: DataFrame) -> DataFrame:
-    """One clean row per article id from its latest fetch; absent if that fetch has no usable time."""
-    return cleaning.load_media(latest_per_key(raw_media, "id", "fetched_at"))
+def current_articles(raw_media: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """One clean row per article id from its latest fetch; absent if that fetch has no usable time.
+
+    As with `current_games`, columns of cleaning.ARTICLE_DETAILS named in `without` are never read.
+    """
+    return cleaning.load_media(latest_per_key(raw_media.drop(*without), "id", "fetched_at"))
 
 
 def duplicate_deliveries_report(raw_games: DataFrame) -> DataFrame:

@@ -169,25 +169,25 @@ def syndicated_stories(articles: DataFrame, gap_hours: int = 48) -> DataFrame:
 
     A headline's articles belong to one story until none appears for more than
     `gap_hours` (24 at least). Articles of one day can't be further apart, so they are
-    counted per day first: what is left of a headline is one row per day it ran, however
-    many articles it has.
+    counted per day and outlet first: what is left of a headline is one row per day and
+    outlet that ran it, however many articles it has. Those rows are brought together by
+    headline once, and everything after that happens where they are.
     """
     if gap_hours < 24:
         raise ValueError("a story lasts a day at least")
-    outlet = F.lower(strip(F.col("media_name")))
     ran = articles.select(story_headline(F.col("title")).alias("headline"), "published_at", F.col("published_at").cast("date").alias("_day"),
-                          outlet.alias("_outlet"), "media_name", "id").where("headline != ''")
-    first = F.min(F.when(F.col("media_name").isNotNull(), F.struct("published_at", "id", "media_name")))
-    daily = ran.groupBy("headline", "_day", "_outlet").agg(
-        F.min("published_at").alias("_first"), F.max("published_at").alias("_last"), F.count(F.lit(1)).alias("_n"), first.alias("_by"))
-    days = daily.groupBy("headline", "_day").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    in_order = Window.partitionBy("headline").orderBy("_day")
-    silence = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_order), F.col("_first"))
-    opens = days.withColumn("_opens", F.coalesce(silence > gap_hours * 3_600_000_000, F.lit(True)).cast("int"))
-    stories = opens.select("headline", "_day", F.sum("_opens").over(in_order).alias("_story"))
-    spread = daily.join(stories, ["headline", "_day"]).groupBy("headline", "_story").agg(
+                          "media_name", "id").where("headline != ''")
+    daily = ran.groupBy("headline", "_day", "media_name").agg(
+        F.min(F.struct("published_at", "id")).alias("_by"), F.max("published_at").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    daily = daily.select("headline", "media_name", F.col("_by.published_at").alias("_first"), "_last", "_n", F.col("_by.id").alias("_id"))
+    in_order = Window.partitionBy("headline").orderBy("_first")
+    heard = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))  # a row's last article may be later than the next row's
+    silence = F.timestamp_diff("MICROSECOND", heard, F.col("_first"))
+    opens = daily.withColumn("_opens", F.coalesce(silence > gap_hours * 3_600_000_000, F.lit(True)).cast("int"))
+    first = F.min(F.when(F.col("media_name").isNotNull(), F.struct("_first", "_id", "media_name")))
+    spread = opens.withColumn("_story", F.sum("_opens").over(in_order)).groupBy("headline", "_story").agg(
         F.min("_first").alias("first_published"), F.max("_last").alias("last_published"), F.sum("_n").alias("articles"),
-        F.count_distinct("_outlet").alias("outlets"), F.min("_by")["media_name"].alias("first_outlet"))
+        F.count_distinct(F.lower(strip(F.col("media_name")))).alias("outlets"), first["media_name"].alias("first_outlet"))
     return spread.where("outlets >= 2").drop("_story")
 
 

@@ -285,12 +285,13 @@ def media_overlay_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
 
 def pregame_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's attendance beside the headlines that named the home team in the week before."""
-    return md.pregame_coverage(current_eligible_games(spark, folder, VENUE_AND_TYPE), dv.current_articles(Feeds(spark, folder).media_raw()))
+    return md.pregame_coverage(current_eligible_games(spark, folder, VENUE_AND_TYPE),
+                               dv.current_articles(Feeds(spark, folder).media_raw(), without=("media_name", "url")))
 
 
 def syndicated_stories(spark: SparkSession, folder: str) -> DataFrame:
     """Stories that several outlets ran under one headline, with their spread and who ran them first."""
-    return md.syndicated_stories(dv.current_articles(Feeds(spark, folder).media_raw()))
+    return md.syndicated_stories(dv.current_articles(Feeds(spark, folder).media_raw(), without=("url",)))
 
 
 def attendance_drivers(spark: SparkSession, folder: str) -> DataFrame:
