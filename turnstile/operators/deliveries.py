game_history: deliveries move to their game once instead of at every step

Symptom: game_history wrote 492 MB of shuffle data and read 638 MB for 14 MB of game deliveries.
Evidence: Removing copies, finding the state before and finding the next change each sorted and exchanged whole rows across the cluster, although nearly every game has a handful of deliveries.
Fix: Deliveries are partitioned by game once, and all steps run on those partitions with one sort. Games with very many deliveries are found by a count first and still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 424 s, shuffle 5.08 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 3593 -> 1326 s, shuffle 30.57 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.06 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 893 -> 437 s, shuffle 5.08 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators import cleaning
-from turnstile.operators.ranking import previous_within_groups
+from turnstile.operators.ranking import large_groups, previous_within_groups
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -135,14 +135,31 @@ def game_history(raw_games: DataFrame) -> DataFrame:
     fails cleaning makes the game absent. Deliveries that change nothing extend the
     version before. One row per version: valid_from is the time of its first delivery,
     valid_to that of the next change, NULL while it holds. Neither the order in which
-    deliveries arrive nor copies matter, and a game's deliveries may fill many tasks.
+    deliveries arrive nor copies matter. Deliveries without a game id are left out.
+
+    Deliveries are brought together by game once, and all steps happen there. Only the
+    deliveries of `large_groups` are spread over many tasks at every step.
     """
-    state = [c for c in cleaning.GAME_COLUMNS if c != "ingested_at"]
+    # The other columns of a clean game follow from its date.
+    state = F.when(F.col("usable"), F.struct("game_date", *cleaning.GAME_DETAILS, "attendance")).alias("state")
+    large = large_groups(raw_games, "game_id")
+    in_large = F.col("game_id").isin(large)
+
+    def deliveries(raw: DataFrame) -> DataFrame:
+        return cleaning.mark_games(raw).select("game_id", "ingested_at", state)
+
+    spans = _spans(deliveries(raw_games.where(~in_large)).repartition("game_id"), spread=False)
+    if large:
+        spans = spans.unionByName(_spans(deliveries(raw_games.where(in_large)), spread=True))
+    versions = spans.where(F.col("state").isNotNull()).select("game_id", "state.*", "ingested_at", "valid_to")
+    return versions.select(*cleaning.clean_game_columns(F.col("game_date"), F.col("attendance")), "valid_to") \
+        .withColumnRenamed("ingested_at", "valid_from")
+
+
+def _spans(deliveries: DataFrame, spread: bool) -> DataFrame:
+    """The deliveries (game_id, ingested_at, state) that change a game's state, each with the time of the next change (valid_to)."""
     at = F.col("ingested_at")
-    deliveries = cleaning.mark_games(raw_games.dropDuplicates(["game_id", "ingested_at"]))
-    deliveries = deliveries.select("game_id", "ingested_at", F.when(F.col("usable"), F.struct(*state)).alias("state"))
-    seen = previous_within_groups(deliveries, ["game_id"], [at], ["state"])
+    seen = previous_within_groups(deliveries.dropDuplicates(["game_id", "ingested_at"]), ["game_id"], [at], ["state"], spread=spread)
     changes = seen.where(F.col("previous").isNull() | ~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
-    spans = previous_within_groups(changes, ["game_id"], [at.desc()], ["ingested_at"])
-    return spans.where(F.col("state").isNotNull()).select(
-        *[F.col("state")[c].alias(c) for c in state], at.alias("valid_from"), F.col("previous.ingested_at").alias("valid_to"))
+    followed = previous_within_groups(changes, ["game_id"], [at], ["ingested_at"], "next", following=True, spread=spread)
+    return followed.select("game_id", "ingested_at", "state", F.col("next.ingested_at").alias("valid_to"))

@@ -14,6 +14,7 @@ same places, even if an executor is lost in between.
 - `sequence_within_groups`: 1..n within each group.
 - `running_total_within_groups`: cumulative sum within each group.
 - `previous_within_groups`: values of the row before within each group.
+- `large_groups`: the groups that need any of this; for all others a plain window does.
 """
 
 from __future__ import annotations
@@ -24,6 +25,16 @@ from pyspark.sql import functions as F
 from turnstile.session import reliable_checkpoint
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
+LARGE_GROUP = 10_000  # rows; also how many large groups are told apart at most
+
+
+def large_groups(df: DataFrame, group_col: str) -> list:
+    """Groups with too many rows for one task: the 10,000 largest of those with more than 10,000 rows.
+
+    Any other group has at most 10,000 rows or a ten-thousandth of the table. Rows without a group don't count.
+    """
+    counts = df.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_GROUP)
+    return [r[0] for r in counts.orderBy(F.desc("_n")).limit(LARGE_GROUP).collect()]
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
@@ -99,21 +110,30 @@ def running_total_within_groups(df: DataFrame, group_cols: list[str], order: lis
 
 
 def previous_within_groups(df: DataFrame, group_cols: list[str], order: list[Column], values: list[str],
-                           previous_col: str = "previous") -> DataFrame:
+                           previous_col: str = "previous", following: bool = False, spread: bool = True) -> DataFrame:
     """Append `previous_col`: a struct of `values` from the row before in the same group, NULL for a group's first row.
 
+    With `following`, the values are those of the row after, without another sort.
+    Rows without a group, NULL in one of `group_cols`, are left out.
     The rows of a hot group are spread over partitions, as in `running_total_within_groups`;
     the first row of a partition's slice takes its values from the last row of the slice before.
+    That moves every row several times. Without `spread`, for a `df` that has no `large_groups`,
+    each group is brought into one task, and rows that are partitioned by group already stay where they are.
     """
     keys, packed = [F.col(c) for c in group_cols], F.struct(*values)
+    beside, nearest = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    if not spread:
+        for key in keys:
+            df = df.where(key.isNotNull())
+        return df.withColumn(previous_col, beside(packed).over(Window.partitionBy(*keys).orderBy(*order)))
     sorted_df = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
                  .withColumn("_rid", F.monotonically_increasing_id()))
     sorted_df = reliable_checkpoint(sorted_df)
     staged = sorted_df.withColumn("_part", F.shiftright(F.col("_rid"), _PARTITION_SHIFT))
     inside = Window.partitionBy("_part", *group_cols).orderBy("_rid")
-    pieces = staged.groupBy("_part", *group_cols).agg(F.max_by(packed, "_rid").alias("_last"))
+    pieces = staged.groupBy("_part", *group_cols).agg(nearest(packed, "_rid").alias("_edge"))
     # Over (partition, group) pieces, one row each.
-    earlier = F.lag("_last").over(Window.partitionBy(*group_cols).orderBy("_part"))
-    out = staged.withColumn("_before", F.lag(packed).over(inside)) \
-        .join(pieces.select("_part", *group_cols, earlier.alias("_earlier")), ["_part", *group_cols])
-    return out.withColumn(previous_col, F.coalesce("_before", "_earlier")).drop("_part", "_rid", "_before", "_earlier")
+    across = beside("_edge").over(Window.partitionBy(*group_cols).orderBy("_part"))
+    out = staged.withColumn("_inside", beside(packed).over(inside)) \
+        .join(pieces.select("_part", *group_cols, across.alias("_across")), ["_part", *group_cols])
+    return out.withColumn(previous_col, F.coalesce("_inside", "_across")).drop("_part", "_rid", "_inside", "_across")
