@@ -159,3 +159,13 @@ def test_article_streams_resume_and_count_each_row_once(spark, tmp_path):
     assert counts == {("2021-05-01", "Daily A"): 2, ("2021-05-01", "Daily B"): 1, ("2019-06-01", None): 1}
     # The second batch wrote only what it changed: two of the three counts.
     assert spark.read.parquet(f"{root}/mentions").count() == 4
+
+
+def test_latest_fetch_of_articles_without_id_time_or_texts(spark):
+    # Made-up fetches.
+    rows = [(1, "2023-05-01", "old", "A", None, t(1)), (1, "2023-05-02", None, None, None, t(2)), (1, "2023-05-03", "untimed", "A", None, None),
+            (2, "2023-05-01", "good", "B", None, t(1)), (2, "TBD", "no time", "B", None, t(2)), (3, "2023-05-01", "never fetched", "C", None, None),
+            (None, "2023-05-04", "first", "D", None, t(1)), (None, "2023-05-05", "second", "D", None, t(3)), (4, None, "x", "E", None, t(1))]
+    found = dv.current_articles(spark.createDataFrame(rows + rows[:2], src.MEDIA_RAW_SCHEMA))
+    assert found.columns == list(cleaning.MEDIA_COLUMNS)
+    assert {(r.id, r.published_at.day, r.title, r.media_name, r.fetched_at) for r in found.collect()} == {(1, 2, None, None, t(2)), (None, 5, "second", "D", t(3))}

@@ -60,6 +60,12 @@ def test_coverage_before_games_reads_only_headlines(spark):
     assert "title" in text and not any(c in text for c in ("media_name", "url"))
 
 
+def test_articles_move_with_parsed_times(spark):
+    text = plan_text(catalog.JOBS["syndicated_stories"](spark, data_folder("sf0.001")))
+    moved, read = text[:text.rindex("Exchange ")], text[text.rindex("Exchange "):]
+    assert "publish_date" in read and "publish_date" not in moved
+
+
 def test_clean_tables_replace_parsing_and_prune_years(spark, tmp_path):
     raw = Feeds(spark, data_folder("odd"))
     clean = raw.save_clean(str(tmp_path))

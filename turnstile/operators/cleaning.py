@@ -121,18 +121,23 @@ def quarantine_games(raw: DataFrame) -> DataFrame:
 ARTICLE_DETAILS = ("title", "media_name", "url")
 
 
+def parse_media(raw: DataFrame) -> DataFrame:
+    """Raw articles with their publication time, `published_at`, in place of its text; NULL if that is unusable."""
+    return with_parsed(raw, {"published_at": p.parse_timestamp(F.col("publish_date"))}).drop("publish_date")
+
+
 def load_media(raw: DataFrame) -> DataFrame:
     """Clean articles: rows with a valid publication time, each counted as one mention.
 
     published_at is the wall-clock time as written (offsets ignored); month is
     the first day of its month. Other columns pass through untouched, and those
-    of ARTICLE_DETAILS that `raw` lacks stay out.
+    of ARTICLE_DETAILS that `raw` lacks stay out. `raw` may also come from `parse_media`.
     """
-    staged = with_parsed(raw, {"_published": p.parse_timestamp(F.col("publish_date"))})
-    published = F.col("_published")
-    return staged.where(published.isNotNull()).select(
+    parsed = raw if "published_at" in raw.columns else parse_media(raw)
+    published = F.col("published_at")
+    return parsed.where(published.isNotNull()).select(
         "id",
-        published.alias("published_at"),
+        published,
         *[c for c in ARTICLE_DETAILS if c in raw.columns],
         F.lit(1).alias("mentions"),
         cal.month_start(published).alias("month"),

@@ -22,12 +22,12 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
     Rows equal in key and order column must be identical (true of both
     feeds), so the pick is deterministic. NULL order values never win over a
-    non-NULL one.
+    non-NULL one. The row is picked without `key` and `order_col`, which the groups
+    have anyway; `order_col` moves a second time only if it is used later.
     """
-    cols = [c for c in df.columns]
-    packed = F.struct(*[F.col(c) for c in cols])
-    latest = df.groupBy(key).agg(F.max_by(packed, F.col(order_col)).alias("_row"))
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+    packed = F.struct(*[c for c in df.columns if c not in (key, order_col)])
+    latest = df.groupBy(key).agg(F.max_by(packed, F.col(order_col)).alias("_row"), F.max(order_col).alias(order_col))
+    return latest.select(key, "_row.*", order_col).select(*df.columns)
 
 
 def earliest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -67,8 +67,9 @@ def current_articles(raw_media: DataFrame, without: Sequence[str] = ()) -> DataF
     """One clean row per article id from its latest fetch; absent if that fetch has no usable time.
 
     As with `current_games`, columns of cleaning.ARTICLE_DETAILS named in `without` are never read.
+    Times are parsed before the pick, since they are smaller than their texts.
     """
-    return cleaning.load_media(latest_per_key(raw_media.drop(*without), "id", "fetched_at"))
+    return cleaning.load_media(latest_per_key(cleaning.parse_media(raw_media.drop(*without)), "id", "fetched_at"))
 
 
 def duplicate_deliveries_report(raw_games: DataFrame) -> DataFrame:
