@@ -66,6 +66,11 @@ def test_articles_move_with_parsed_times(spark):
     assert "publish_date" in read and "publish_date" not in moved
 
 
+def test_coverage_before_games_finds_current_games_once(spark):
+    text = plan_text(catalog.JOBS["pregame_coverage"](spark, data_folder("sf0.001")))
+    assert "max_by" not in text and "game_attendance" not in text  # the result reads the games that the names came from
+
+
 def test_clean_tables_replace_parsing_and_prune_years(spark, tmp_path):
     raw = Feeds(spark, data_folder("odd"))
     clean = raw.save_clean(str(tmp_path))
